@@ -98,11 +98,6 @@ def field_warning(raw: Column, data_type: T.DataType) -> Column:
     raise TypeError(f"no raw coercion for {data_type.simpleString()}")
 
 
-_WARNING = T.StructType.fromDDL(
-    "field_no INT, column_name STRING, reason STRING, raw_value STRING"
-)
-
-
 def line_warnings(fields: ColumnOrName, schema: T.StructType) -> Column:
     """An array of (field_no, column_name, reason, raw_value) for one split line.
 

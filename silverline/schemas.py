@@ -17,37 +17,79 @@ AUDIT_COLUMN = "dwh_create_date"
 LAYERS = ("bronze", "silver", "gold")
 
 
-def _struct(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
+def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
+    return T.StructType([T.StructField(name, data_type) for name, data_type in fields])
 
 
 BRONZE = {
     "crm_cust_info": _struct(
-        "cst_id BIGINT, cst_key STRING, cst_firstname STRING, cst_lastname STRING, "
-        "cst_marital_status STRING, cst_gndr STRING, cst_create_date DATE"
+        ("cst_id", T.LongType()),
+        ("cst_key", T.StringType()),
+        ("cst_firstname", T.StringType()),
+        ("cst_lastname", T.StringType()),
+        ("cst_marital_status", T.StringType()),
+        ("cst_gndr", T.StringType()),
+        ("cst_create_date", T.DateType()),
     ),
     "crm_prd_info": _struct(
-        "prd_id BIGINT, prd_key STRING, prd_nm STRING, prd_cost INT, prd_line STRING, "
-        "prd_start_dt DATE, prd_end_dt DATE"
+        ("prd_id", T.LongType()),
+        ("prd_key", T.StringType()),
+        ("prd_nm", T.StringType()),
+        ("prd_cost", T.IntegerType()),
+        ("prd_line", T.StringType()),
+        ("prd_start_dt", T.DateType()),
+        ("prd_end_dt", T.DateType()),
     ),
     "crm_sales_details": _struct(
-        "sls_ord_num STRING, sls_prd_key STRING, sls_cust_id BIGINT, sls_order_dt INT, "
-        "sls_ship_dt INT, sls_due_dt INT, sls_sales INT, sls_quantity INT, sls_price INT"
+        ("sls_ord_num", T.StringType()),
+        ("sls_prd_key", T.StringType()),
+        ("sls_cust_id", T.LongType()),
+        ("sls_order_dt", T.IntegerType()),
+        ("sls_ship_dt", T.IntegerType()),
+        ("sls_due_dt", T.IntegerType()),
+        ("sls_sales", T.IntegerType()),
+        ("sls_quantity", T.IntegerType()),
+        ("sls_price", T.IntegerType()),
+    ),
+    "erp_cust_az12": _struct(
+        ("cid", T.StringType()),
+        ("bdate", T.DateType()),
+        ("gen", T.StringType()),
+    ),
+    "erp_loc_a101": _struct(
+        ("cid", T.StringType()),
+        ("cntry", T.StringType()),
+    ),
+    "erp_px_cat_g1v2": _struct(
+        ("id", T.StringType()),
+        ("cat", T.StringType()),
+        ("subcat", T.StringType()),
+        ("maintenance", T.StringType()),
     ),
-    "erp_cust_az12": _struct("cid STRING, bdate DATE, gen STRING"),
-    "erp_loc_a101": _struct("cid STRING, cntry STRING"),
-    "erp_px_cat_g1v2": _struct("id STRING, cat STRING, subcat STRING, maintenance STRING"),
 }
 
 SILVER = {
     "crm_cust_info": BRONZE["crm_cust_info"],
     "crm_prd_info": _struct(
-        "prd_id BIGINT, cat_key STRING, prd_key STRING, prd_nm STRING, prd_cost INT, "
-        "prd_line STRING, prd_start_dt DATE, prd_end_dt DATE"
+        ("prd_id", T.LongType()),
+        ("cat_key", T.StringType()),
+        ("prd_key", T.StringType()),
+        ("prd_nm", T.StringType()),
+        ("prd_cost", T.IntegerType()),
+        ("prd_line", T.StringType()),
+        ("prd_start_dt", T.DateType()),
+        ("prd_end_dt", T.DateType()),
     ),
     "crm_sales_details": _struct(
-        "sls_ord_num STRING, sls_prd_key STRING, sls_cust_id BIGINT, sls_order_dt DATE, "
-        "sls_ship_dt DATE, sls_due_dt DATE, sls_sales INT, sls_quantity INT, sls_price INT"
+        ("sls_ord_num", T.StringType()),
+        ("sls_prd_key", T.StringType()),
+        ("sls_cust_id", T.LongType()),
+        ("sls_order_dt", T.DateType()),
+        ("sls_ship_dt", T.DateType()),
+        ("sls_due_dt", T.DateType()),
+        ("sls_sales", T.IntegerType()),
+        ("sls_quantity", T.IntegerType()),
+        ("sls_price", T.IntegerType()),
     ),
     "erp_cust_az12": BRONZE["erp_cust_az12"],
     "erp_loc_a101": BRONZE["erp_loc_a101"],
@@ -92,4 +134,9 @@ SOURCES = (
 SOURCE_BY_NAME = {s.name: s for s in SOURCES}
 SOURCE_BY_TABLE = {s.table: s for s in SOURCES}
 
-EXTRACT_LINES = _struct("file_path STRING, line_no BIGINT, line STRING, landed_at TIMESTAMP")
+EXTRACT_LINES = _struct(
+        ("file_path", T.StringType()),
+        ("line_no", T.LongType()),
+        ("line", T.StringType()),
+        ("landed_at", T.TimestampType()),
+    )
