@@ -28,11 +28,14 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     the null-safe key.  Unlike a ranking window, which must hold a whole key
     in one task, the join lets adaptive execution split a hot key's rows.
     """
-    newest = df.groupBy(*keys).agg(F.max(order).alias("__newest"))
-    cond = [df[k].eqNullSafe(newest[k]) for k in keys]
+    renamed = [f"__key{i}" for i in range(len(keys))]
+    newest = df.groupBy(*[F.col(k).alias(r) for k, r in zip(keys, renamed)]).agg(
+        F.max(order).alias("__newest")
+    )
+    cond = [F.col(k).eqNullSafe(F.col(r)) for k, r in zip(keys, renamed)]
     joined = df.join(newest, cond, "inner")
     keep = F.col(order).eqNullSafe(F.col("__newest"))
-    return joined.where(keep).select(*[df[c] for c in df.columns])
+    return joined.where(keep).select(*df.columns)
 
 
 def close_intervals(
