@@ -67,21 +67,17 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def approx_distinct(tables: Mapping[str, DataFrame], rsd: float = 0.01) -> DataFrame:
-    """Per table column: estimated distinct non-NULL values (HyperLogLog++, relative error ``rsd``)."""
-    out = None
+    """Per table column: estimated distinct non-NULL values (HyperLogLog++, relative error ``rsd``).
+
+    Cells are grouped by (table, column), so each task builds one sketch per
+    column and the shuffle carries only those sketches.  One narrow sketch per
+    group keeps the aggregation buffer small; a single aggregate with one
+    sketch per column would carry all of them in every buffer.
+    """
+    cells = None
     for name, df in tables.items():
-        sketch = df.agg(
-            *[F.approx_count_distinct(F.col(c), rsd).alias(c) for c in df.columns]
-        )
-        rows = sketch.select(
-            F.explode(
-                F.array(
-                    *[
-                        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("approx_distinct"))
-                        for c in df.columns
-                    ]
-                )
-            ).alias("r")
-        ).select(F.lit(name).alias("table_name"), "r.column_name", "r.approx_distinct")
-        out = rows if out is None else out.unionByName(rows)
-    return out
+        part = _cells(name, df)
+        cells = part if cells is None else cells.unionByName(part)
+    return cells.groupBy("table_name", "column_name").agg(
+        F.approx_count_distinct("value", rsd).cast("double").alias("approx_distinct")
+    )
