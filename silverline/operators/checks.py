@@ -24,8 +24,12 @@ from ..functions.text import ColumnOrName, _col, category_key, is_padded, produc
 
 
 def flagged(df: DataFrame, condition: Column) -> DataFrame:
-    """Rows whose condition is true; an unknown (NULL) condition does not flag."""
-    return df.where(F.coalesce(condition, F.lit(False)))
+    """Rows whose condition is true; an unknown (NULL) condition does not flag.
+
+    The condition goes to ``where`` as it is, which already drops NULL, so
+    Spark can push it into the scan.
+    """
+    return df.where(condition)
 
 
 def untrimmed(df: DataFrame, column: str) -> DataFrame:
