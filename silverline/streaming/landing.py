@@ -11,9 +11,11 @@ one micro-batch.  Three jobs keep tables current:
 * :func:`stream_bronze_refresh` keeps each bronze table at its source's
   newest batch, ignoring files of older batches that land late.
 
-The two stateful jobs keep their tables as :class:`SnapshotTable` versions
-numbered by micro-batch, so a restart from the same checkpoint neither loses
-nor repeats a line.  Their updates are order-independent (newest-record and
+The two stateful jobs keep their tables as versions numbered by micro-batch
+(:class:`SnapshotTable` for the bronze tables, which hold one batch each;
+:class:`BucketedSnapshotTable` for the customers, so a micro-batch rewrites
+only the id buckets it touches), so a restart from the same checkpoint
+neither loses nor repeats a line.  Their updates are order-independent (newest-record and
 newest-batch rules), so late files give the same final table.
 """
 
@@ -29,7 +31,7 @@ from ..operators.cleanse import clean_customers
 from ..operators.history import latest_per_key
 from ..schemas import BRONZE, SILVER, SOURCES
 from ..sources.extracts import batch_date_of, coerce_lines, data_lines, source_lines
-from .snapshots import SnapshotTable
+from .snapshots import BucketedSnapshotTable, SnapshotTable
 
 SALES_HISTORY_KEYS = ("file_path", "line_no", "batch_date", "landed_at")
 
@@ -73,34 +75,43 @@ def _run_stateful(
     query.awaitTermination()
 
 
-def customer_table(spark: SparkSession, path: str) -> SnapshotTable:
-    return SnapshotTable(spark, path, SILVER["crm_cust_info"])
+def customer_table(spark: SparkSession, path: str, buckets: int = 16) -> BucketedSnapshotTable:
+    """The streamed silver customer table, in ``buckets`` hash buckets of the customer id.
+
+    Pick ``buckets`` so one bucket holds a few hundred megabytes.
+    """
+    return BucketedSnapshotTable(spark, path, SILVER["crm_cust_info"], "cst_id", buckets)
 
 
-def start_customer_table(table: SnapshotTable, bronze: DataFrame) -> None:
+def start_customer_table(table: BucketedSnapshotTable, bronze: DataFrame) -> None:
     """Version 0 of the streamed customer table: the silver customers of ``bronze``."""
-    if table.version_before() is None:
-        table.commit(clean_customers(bronze), 0)
+    if not table.current():
+        rows = clean_customers(bronze)
+        table.commit(rows, 0, table.touched(rows))
 
 
 def stream_customer_upsert(
     lines_stream: DataFrame,
-    table: SnapshotTable,
+    table: BucketedSnapshotTable,
     checkpoint: str,
     after_commit: Callable[[int], None] | None = None,
 ) -> None:
     """Merge the customer lines of each micro-batch into the customer snapshot table.
 
-    Micro-batch ``n`` writes version ``n + 1`` from the newest version below
-    it, so a replayed batch rewrites the same version.
+    Micro-batch ``n`` writes version ``n + 1`` of the buckets its customers
+    fall into, from their newest versions below it, so a replayed batch
+    rewrites the same version.  Buckets without new customers are not read.
     """
 
     def update(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        current = table.read(before=version)
-        rows = source_lines(batch, "cust_info")
-        merged = latest_per_key(current.unionByName(clean_customers(rows)), ["cst_id"], "cst_create_date")
-        table.commit(merged, version)
+        fresh = clean_customers(source_lines(batch, "cust_info")).persist()
+        buckets = table.touched(fresh)
+        if buckets:
+            current = table.read(before=version, buckets=buckets)
+            merged = latest_per_key(current.unionByName(fresh), ["cst_id"], "cst_create_date")
+            table.commit(merged, version, buckets)
+        fresh.unpersist()
         if after_commit is not None:
             after_commit(batch_id)
 

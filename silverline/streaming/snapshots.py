@@ -52,3 +52,76 @@ class SnapshotTable:
         self.spark.range(1).select(F.lit(version).cast("long").alias("version")).write.mode(
             "overwrite"
         ).parquet(f"{self.path}/_commits/v={version}")
+
+
+class BucketedSnapshotTable:
+    """A table split into hash buckets of one key column, each bucket versioned on its own.
+
+    A version rewrites only the buckets its new rows fall into, so a
+    micro-batch costs what its buckets hold rather than the whole table.  The
+    commit record of a version lists the buckets it wrote; a bucket's current
+    state is its newest committed version.  The commit records are one small
+    row per (version, bucket).
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str, buckets: int) -> None:
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.key = key
+        self.buckets = buckets
+
+    def bucket_of(self, df: DataFrame) -> DataFrame:
+        """``df`` with its bucket number in ``__bucket``."""
+        return df.withColumn("__bucket", F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)))
+
+    def touched(self, df: DataFrame) -> list[int]:
+        """The distinct bucket numbers of ``df``'s rows (at most ``buckets`` values)."""
+        rows = self.bucket_of(df).select("__bucket").distinct().collect()
+        return sorted(r["__bucket"] for r in rows)
+
+    def _commits(self) -> list[tuple[int, int]]:
+        try:
+            rows = self.spark.read.parquet(f"{self.path}/_commits").select("version", "bucket").collect()
+        except Exception as err:  # no commit written yet
+            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+                return []
+            raise
+        return [(r["version"], r["bucket"]) for r in rows]
+
+    def current(self, before: int | None = None) -> dict[int, int]:
+        """Bucket -> its newest committed version below ``before`` (any version when None)."""
+        out: dict[int, int] = {}
+        for version, bucket in self._commits():
+            if (before is None or version < before) and version > out.get(bucket, -1):
+                out[bucket] = version
+        return out
+
+    def read(self, before: int | None = None, buckets: list[int] | None = None) -> DataFrame:
+        """The committed state below ``before``, of the given buckets only when named."""
+        latest = self.current(before)
+        wanted = latest if buckets is None else {b: latest[b] for b in buckets if b in latest}
+        paths = [f"{self.path}/data/v={v}/bucket={b}" for b, v in sorted(wanted.items())]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def commit(self, df: DataFrame, version: int, buckets: list[int]) -> None:
+        """Write the rows of ``buckets`` as ``version`` and then record those buckets as committed.
+
+        ``df`` must hold the whole new state of every listed bucket and rows of
+        no other bucket; each listed bucket must keep at least one row.
+        """
+        typed = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        (
+            self.bucket_of(typed)
+            .withColumnRenamed("__bucket", "bucket")
+            .repartition("bucket")
+            .write.mode("overwrite")
+            .partitionBy("bucket")
+            .parquet(f"{self.path}/data/v={version}")
+        )
+        record = self.spark.createDataFrame(
+            [(version, b) for b in buckets], "version bigint, bucket int"
+        )
+        record.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/_commits/v={version}")

@@ -218,3 +218,21 @@ def test_sales_stream_appends_every_line_once(spark, small):
 def test_bronze_schemas_match_the_source_columns():
     for s in SOURCES:
         assert s.columns == BRONZE[s.table].fieldNames()
+
+
+def test_bucketed_commit_rewrites_only_touched_buckets(spark):
+    from silverline.streaming.snapshots import BucketedSnapshotTable
+
+    table = BucketedSnapshotTable(spark, scratch_path(spark, "buckets"), BRONZE["erp_loc_a101"], "cid", 8)
+    first = spark.createDataFrame([(f"CU{i}", "DE") for i in range(200)], BRONZE["erp_loc_a101"])
+    table.commit(first, 0, table.touched(first))
+    update = spark.createDataFrame([("CU7", "FR")], BRONZE["erp_loc_a101"])
+    touched = table.touched(update)
+    assert len(touched) == 1
+    rest = table.read(before=1, buckets=touched).where(F.col("cid") != "CU7")
+    table.commit(rest.unionByName(update), 1, touched)
+    versions = table.current()
+    assert sorted(v for v in versions.values()) == [0] * 7 + [1]
+    got = {r.cid: r.cntry for r in table.read().collect()}
+    assert len(got) == 200 and got["CU7"] == "FR" and got["CU8"] == "DE"
+    assert table.read(before=1).where(F.col("cid") == "CU7").first().cntry == "DE"
