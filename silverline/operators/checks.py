@@ -2,7 +2,7 @@
 
 Each check returns the offending rows (repeated rows included) or a small
 summary, never repairs anything, and never blocks a load.  Row-level checks are
-single filters; key checks are one partially combined aggregation; reference
+single filters; key checks are one partially combined aggregation; referential
 checks are joins against the distinct keys of the other side, so a key sold
 many times never multiplies the checked rows.
 
