@@ -91,22 +91,24 @@ def load_warnings(lines: DataFrame) -> DataFrame:
     """Every field the raw load alters or fills, one row per line and field.
 
     Each data line is split and checked against its own source's bronze
-    columns (the source being the path's third segment); the six sources are
-    one union of narrow projections, so the job is a single pass with no
-    shuffle.
+    columns (the source being the path's third segment).  One projection
+    picks the source's checks per line, so the lines are read once, with no
+    shuffle; lines of an unknown source give no rows.
     """
     from ..functions.fields import line_warnings
 
-    out = None
+    fields = split_fields("line")
+    source = source_of("file_path")
+    warnings = None
     for src in SOURCES:
-        mine = data_lines(lines, src.name)
-        warned = mine.select(
-            "file_path",
-            "line_no",
-            F.explode(line_warnings(split_fields("line"), src.schema)).alias("w"),
-        ).select("file_path", "line_no", "w.field_no", "w.column_name", "w.reason", "w.raw_value")
-        out = warned if out is None else out.unionByName(warned)
-    return out
+        checked = line_warnings(fields, src.schema)
+        warnings = (F.when(source == src.name, checked) if warnings is None
+                    else warnings.when(source == src.name, checked))
+    return (
+        data_lines(lines)
+        .select("file_path", "line_no", F.explode(warnings).alias("w"))
+        .select("file_path", "line_no", "w.field_no", "w.column_name", "w.reason", "w.raw_value")
+    )
 
 
 def scan_delimited(spark, path: str, columns: list[str], base: str | None = None) -> DataFrame:
