@@ -136,3 +136,61 @@ def test_sales_consistency_is_sorted(spark, medium):
         return tuple((v is not None, v) for v in (r.sls_sales, r.sls_quantity, r.sls_price))
 
     assert [key(r) for r in rows] == sorted(key(r) for r in rows)
+
+
+def _code_counts(df):
+    from pyspark.sql import functions as F
+
+    rows = df.select(F.explode("issues").alias("code")).groupBy("code").count().collect()
+    return {r["code"]: r["count"] for r in rows}
+
+
+def test_issue_tags_count_like_their_checks(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from silverline.functions.amounts import is_inconsistent_amount
+
+    for folder in _folders(data_root):
+        sales = jobs.read_table(spark, folder, "crm_sales_details")
+        tagged = jobs.sales_row_issues(spark, folder)
+        assert tagged.count() == sales.count()
+        assert tagged.where(F.col("issues").isNull()).count() == 0
+        got = _code_counts(tagged)
+        want = {
+            "padded_order_number": jobs.check_order_number_spaces(spark, folder).count(),
+            "bad_order_date": jobs.check_order_date_format(spark, folder).count(),
+            "dates_out_of_order": jobs.check_sales_date_order(spark, folder).count(),
+            "inconsistent_amount": sales.where(is_inconsistent_amount("sls_sales", "sls_quantity", "sls_price")).count(),
+            "orphan_customer": jobs.check_sales_orphan_customers(spark, folder).count(),
+            "unknown_product": jobs.check_sales_orphan_products(spark, folder).count(),
+        }
+        assert {k: got.get(k, 0) for k in want} == want, folder
+
+        products = jobs.read_table(spark, folder, "crm_prd_info")
+        tagged = jobs.product_row_issues(spark, folder)
+        got = _code_counts(tagged)
+        key_rows = jobs.check_product_key(spark, folder).agg(F.sum("unique_id")).first()[0] or 0
+        want = {
+            "bad_key": key_rows,
+            "padded_name": jobs.check_product_name_spaces(spark, folder).count(),
+            "bad_cost": jobs.check_product_cost(spark, folder).count(),
+            "bad_dates": jobs.check_product_dates(spark, folder).count(),
+            "no_category": jobs.check_product_orphan_categories(spark, folder).count(),
+            "never_sold": products.count() - jobs.match_sold_products(spark, folder).count(),
+        }
+        assert tagged.count() == products.count()
+        assert {k: got.get(k, 0) for k in want} == want, folder
+
+        customers = jobs.read_table(spark, folder, "crm_cust_info")
+        tagged = jobs.customer_row_issues(spark, folder)
+        got = _code_counts(tagged)
+        key_rows = jobs.check_customer_key(spark, folder).agg(F.sum("unique_id")).first()[0] or 0
+        with_id = customers.where(F.col("cst_id").isNotNull()).count()
+        kept_with_id = jobs.dedup_latest_customer(spark, folder).where(F.col("cst_id").isNotNull()).count()
+        want = {
+            "bad_key": key_rows,
+            "padded_first_name": jobs.check_customer_name_spaces(spark, folder).count(),
+            "not_latest": with_id - kept_with_id,
+        }
+        assert tagged.count() == customers.count()
+        assert {k: got.get(k, 0) for k in want} == want, folder
