@@ -6,6 +6,10 @@ committed version.  A micro-batch replayed after a failure recomputes its
 version from the version committed before it and writes the same folder
 again, so a replay never applies a batch twice, and a crash between the data
 write and the commit record leaves the earlier version current.
+
+Commit records are empty marker files under ``_commits/``, created and listed
+through the Hadoop FileSystem API of the path, so recording or finding a
+version costs a file-system call rather than a Spark job.
 """
 
 from __future__ import annotations
@@ -15,6 +19,32 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def _file_system(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
+
+
+def _markers(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of the marker files under ``folder`` relative to it; empty when it does not exist."""
+    fs, jvm = _file_system(spark, folder)
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    if not fs.exists(root):
+        return []
+    base = fs.makeQualified(root).toString().rstrip("/") + "/"
+    found = []
+    files = fs.listFiles(root, True)
+    while files.hasNext():
+        found.append(files.next().getPath().toString().removeprefix(base))
+    return found
+
+
+def _mark(spark: SparkSession, path: str) -> None:
+    """Create the empty marker file ``path``, replacing one already there."""
+    fs, jvm = _file_system(spark, path)
+    fs.create(jvm.org.apache.hadoop.fs.Path(path), True).close()
+
+
 class SnapshotTable:
     """A table stored as numbered, immutable versions under ``path``."""
 
@@ -24,13 +54,8 @@ class SnapshotTable:
         self.schema = schema
 
     def _commits(self) -> list[int]:
-        try:
-            rows = self.spark.read.parquet(f"{self.path}/_commits").select("version").collect()
-        except Exception as err:  # no commit written yet
-            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-                return []
-            raise
-        return sorted(r["version"] for r in rows)
+        names = _markers(self.spark, f"{self.path}/_commits")
+        return sorted(int(n.removeprefix("v=")) for n in names if n.startswith("v="))
 
     def version_before(self, version: int | None = None) -> int | None:
         """The highest committed version below ``version`` (any version when None)."""
@@ -49,9 +74,7 @@ class SnapshotTable:
         df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.mode(
             "overwrite"
         ).parquet(f"{self.path}/data/v={version}")
-        self.spark.range(1).select(F.lit(version).cast("long").alias("version")).write.mode(
-            "overwrite"
-        ).parquet(f"{self.path}/_commits/v={version}")
+        _mark(self.spark, f"{self.path}/_commits/v={version}")
 
 
 class BucketedSnapshotTable:
@@ -59,9 +82,8 @@ class BucketedSnapshotTable:
 
     A version rewrites only the buckets its new rows fall into, so a
     micro-batch costs what its buckets hold rather than the whole table.  The
-    commit record of a version lists the buckets it wrote; a bucket's current
-    state is its newest committed version.  The commit records are one small
-    row per (version, bucket).
+    commit record of a version is one marker per bucket it wrote; a bucket's
+    current state is its newest committed version.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str, buckets: int) -> None:
@@ -81,13 +103,12 @@ class BucketedSnapshotTable:
         return sorted(r["__bucket"] for r in rows)
 
     def _commits(self) -> list[tuple[int, int]]:
-        try:
-            rows = self.spark.read.parquet(f"{self.path}/_commits").select("version", "bucket").collect()
-        except Exception as err:  # no commit written yet
-            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-                return []
-            raise
-        return [(r["version"], r["bucket"]) for r in rows]
+        out = []
+        for name in _markers(self.spark, f"{self.path}/_commits"):
+            version, _, bucket = name.partition("/")
+            if version.startswith("v=") and bucket.startswith("b="):
+                out.append((int(version.removeprefix("v=")), int(bucket.removeprefix("b="))))
+        return out
 
     def current(self, before: int | None = None) -> dict[int, int]:
         """Bucket -> its newest committed version below ``before`` (any version when None)."""
@@ -121,7 +142,5 @@ class BucketedSnapshotTable:
             .partitionBy("bucket")
             .parquet(f"{self.path}/data/v={version}")
         )
-        record = self.spark.createDataFrame(
-            [(version, b) for b in buckets], "version bigint, bucket int"
-        )
-        record.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/_commits/v={version}")
+        for b in buckets:
+            _mark(self.spark, f"{self.path}/_commits/v={version}/b={b}")
