@@ -463,6 +463,3 @@ def product_history_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge every product extract batch into the silver product history."""
     wh = new_warehouse(spark)
     return merge.merge_product_batches(wh, _products(spark, folder), _lines(spark, folder))
-
-
-__all__ = [name for name in dir() if not name.startswith("_")]

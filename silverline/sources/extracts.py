@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.fields import coerced_columns, split_fields
+from ..functions.fields import coerced_columns, line_warnings, split_fields
 from ..functions.text import ColumnOrName, _col
 from ..schemas import SOURCE_BY_NAME, SOURCES
 
@@ -74,19 +74,6 @@ def bronze_rows(lines: DataFrame, source: str) -> DataFrame:
     return coerce_lines(latest_batch_lines(lines, source), SOURCE_BY_NAME[source].schema)
 
 
-__all__ = [
-    "SOURCES",
-    "batch_date_of",
-    "bronze_rows",
-    "coerce_lines",
-    "data_lines",
-    "latest_batch_lines",
-    "path_part",
-    "source_lines",
-    "source_of",
-]
-
-
 def load_warnings(lines: DataFrame) -> DataFrame:
     """Every field the raw load alters or fills, one row per line and field.
 
@@ -95,8 +82,6 @@ def load_warnings(lines: DataFrame) -> DataFrame:
     picks the source's checks per line, so the lines are read once, with no
     shuffle; lines of an unknown source give no rows.
     """
-    from ..functions.fields import line_warnings
-
     fields = split_fields("line")
     source = source_of("file_path")
     warnings = None
