@@ -407,6 +407,14 @@ def gold_models(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.count_rows(spark, [((n,), wh.read("gold", n)) for n in models], ["model"])
 
 
+def sales_by_category_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly order lines, orders, quantity and revenue per product category, over silver."""
+    sales = cleanse.clean_sales(_sales(spark, folder))
+    products = cleanse.clean_products(_products(spark, folder))
+    cats = erp.clean_categories(read_table(spark, folder, "erp_px_cat_g1v2"))
+    return gold.sales_by_category_month(sales, products, cats)
+
+
 # Extract files.
 
 def csv_coerce_types(spark: SparkSession, folder: str) -> DataFrame:

@@ -71,3 +71,34 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
     )
+
+
+def sales_by_category_month(sales: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Monthly sales per product category: order lines, distinct orders, quantity and revenue.
+
+    ``sales`` and ``products`` are silver rows, ``categories`` the cleansed
+    category table.  Every version of a product code shares one category, so a
+    line's category comes from a per-code lookup (one row per code) rather
+    than from the version valid on its date.  Names come from a per-id lookup
+    too, so repeated product or category rows never count a line twice.
+    Lines with no order date or no known product form groups with NULL month
+    or category; nothing is dropped.  The grouping is combined map-side
+    before its shuffle, so a hot product adds one partial row per task.
+    """
+    by_code = products.where(F.col("prd_key").isNotNull()).groupBy(
+        F.col("prd_key").alias("__code")
+    ).agg(F.min("cat_key").alias("cat_key"))
+    names = categories.groupBy(F.col("id").alias("__id")).agg(
+        F.min("cat").alias("cat"), F.min("subcat").alias("subcat")
+    )
+    lines = sales.join(by_code, sales["sls_prd_key"] == by_code["__code"], "left").join(
+        names, F.col("cat_key") == F.col("__id"), "left"
+    )
+    return lines.groupBy(
+        F.trunc("sls_order_dt", "month").alias("order_month"), "cat_key", "cat", "subcat"
+    ).agg(
+        F.count(F.lit(1)).alias("order_lines"),
+        F.count_distinct("sls_ord_num").alias("orders"),
+        F.sum("sls_quantity").cast("bigint").alias("quantity"),
+        F.sum("sls_sales").cast("bigint").alias("revenue"),
+    )

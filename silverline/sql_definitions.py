@@ -224,3 +224,17 @@ NEWEST_BATCH_ROWS = {
         ("erp_px_cat_g1v2", "px_cat_g1v2"),
     )
 }
+
+_CLEAN_CATEGORY = "trim(replace({0}, chr(13), ''), ' ')"
+SALES_BY_CATEGORY_MONTH = f"""
+WITH s AS ({SILVER_SALES}), p AS ({SILVER_PRODUCTS}),
+k AS (SELECT prd_key, min(cat_key) AS cat_key FROM p WHERE prd_key IS NOT NULL GROUP BY prd_key),
+c AS (SELECT {_CLEAN_CATEGORY.format('id')} AS id, min({_CLEAN_CATEGORY.format('cat')}) AS cat,
+             min({_CLEAN_CATEGORY.format('subcat')}) AS subcat
+      FROM erp_px_cat_g1v2 GROUP BY 1)
+SELECT CAST(date_trunc('month', s.sls_order_dt) AS DATE) AS order_month, k.cat_key, c.cat, c.subcat,
+       count(*) AS order_lines, count(DISTINCT s.sls_ord_num) AS orders,
+       CAST(sum(s.sls_quantity) AS BIGINT) AS quantity, CAST(sum(s.sls_sales) AS BIGINT) AS revenue
+FROM s LEFT JOIN k ON s.sls_prd_key = k.prd_key LEFT JOIN c ON k.cat_key = c.id
+GROUP BY ALL
+"""

@@ -71,3 +71,18 @@ def test_gold_and_erp_jobs_report_their_tables(spark, small):
     erp_counts = {r.table_name: r.row_count for r in jobs.silver_erp_cleanse(spark, small).collect()}
     for name in ("erp_cust_az12", "erp_loc_a101", "erp_px_cat_g1v2"):
         assert erp_counts[name] == _read(spark, small, name).count()
+
+
+def test_category_report_adds_up_to_the_silver_sales(spark, data_root):
+    import os
+
+    for folder in (os.path.join(data_root, "sf0.01"), os.path.join(data_root, "odd")):
+        if not os.path.exists(os.path.join(folder, "crm_sales_details.parquet")):
+            continue
+        sales = clean_sales(_read(spark, folder, "crm_sales_details"))
+        report = jobs.sales_by_category_month(spark, folder)
+        got = report.agg(F.sum("order_lines"), F.sum("revenue"), F.sum("quantity")).first()
+        want = sales.agg(F.count(F.lit(1)), F.sum("sls_sales"), F.sum("sls_quantity")).first()
+        assert tuple(got) == tuple(want), folder
+        keys = report.groupBy("order_month", "cat_key", "cat", "subcat").count().where("count > 1")
+        assert keys.count() == 0

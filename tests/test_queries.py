@@ -68,6 +68,7 @@ PAIRS = [
     (jobs.derive_category_key, sql.CATEGORY_KEYS),
     (jobs.derive_product_key, sql.SHORT_PRODUCT_KEYS),
     (jobs.parse_int_dates, sql.PARSED_SALES_DATES),
+    (jobs.sales_by_category_month, sql.SALES_BY_CATEGORY_MONTH),
 ]
 
 
