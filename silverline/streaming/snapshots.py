@@ -131,13 +131,16 @@ class BucketedSnapshotTable:
         """Write the rows of ``buckets`` as ``version`` and then record those buckets as committed.
 
         ``df`` must hold the whole new state of every listed bucket and rows of
-        no other bucket; each listed bucket must keep at least one row.
+        no other bucket; each listed bucket must keep at least one row.  The
+        rows are rebalanced by bucket before the write, so adaptive execution
+        gives a bucket holding a hot key several writer tasks and merges small
+        buckets into one task, rather than writing each whole bucket in one task.
         """
         typed = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
         (
             self.bucket_of(typed)
             .withColumnRenamed("__bucket", "bucket")
-            .repartition("bucket")
+            .hint("rebalance", "bucket")
             .write.mode("overwrite")
             .partitionBy("bucket")
             .parquet(f"{self.path}/data/v={version}")
