@@ -35,3 +35,15 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` materialised to the shared checkpoint folder, its lineage cut."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to the shared checkpoint folder and read back.
+
+    Like :func:`checkpointed`, but later reads prune columns and push filters
+    down, and the planner knows the table's size, so only a table that is
+    really small is broadcast.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
