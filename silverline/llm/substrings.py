@@ -12,7 +12,7 @@ under the smallest 64-byte identifier inside it, its *anchor*; neighbouring
 windows mostly share it and form a *stretch*.  Equal windows have equal
 anchors, so a stretch whose anchor occurs nowhere else holds no repeat, and
 equal stretches repeat as a whole.  Windows are compared one by one only where
-stretches share an anchor and differ, that is at the ends of repeated passages.
+stretches share an anchor and differ, that is near the ends of repeated passages.
 """
 
 from __future__ import annotations
@@ -27,12 +27,17 @@ from pyspark.sql import functions as F
 
 from ..operators.joins import aggregate_for_join
 from ..session import stored
+from .bloom import flag_possible
 from .text import utf8
 
 LENGTH = 200
 ANCHOR_BYTES = 64
 # Longer texts are read in parts that overlap by one window.
 PART_BYTES = 1 << 20
+# Different stretches under one anchor that one task compares; anchors with more are counted window by window.
+MAX_CROWD = 1000
+# Stretches compared together.
+GROUP_STRETCHES = 20_000
 _FIRST, _SECOND, _LAST = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93))
 
 
@@ -68,21 +73,33 @@ class Stretches(NamedTuple):
     names: np.ndarray
 
 
-def stretches(data: np.ndarray, length: int) -> Stretches | None:
-    """The stretches of a text and the identifiers of all its windows; None if it is too short."""
-    if len(data) < length:
-        return None
+def _refine_to(data: np.ndarray, length: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Bucket identifiers for 8 bytes, then for ever longer strings up to ``length``."""
     names = data.astype(np.uint64)
     for distance, bits in ((1, 8), (2, 16), (4, 32)):
         names = names[:-distance] | names[distance:] << np.uint64(bits)
     size = 8
-    anchors = names
+    yield size, names
     while size < length:
         distance = min(size, length - size)
         names = refined(names, distance)
         size += distance
-        if size == ANCHOR_BYTES:
-            anchors = names
+        yield size, names
+
+
+def window_names(data: np.ndarray, length: int) -> np.ndarray:
+    """The bucket identifier of every string of ``length`` bytes."""
+    for _, names in _refine_to(data, length):
+        pass
+    return names
+
+
+def stretches(data: np.ndarray, length: int) -> Stretches | None:
+    """The stretches of a text and the identifiers of all its windows; None if it is too short."""
+    if len(data) < length:
+        return None
+    by_size = dict(_refine_to(data, length))
+    anchors, names = by_size[ANCHOR_BYTES], by_size[length]
     places = length - ANCHOR_BYTES + 1
     smallest = _smallest(anchors, places)
     start = np.flatnonzero(np.diff(smallest, prepend=~smallest[:1]))
@@ -105,6 +122,17 @@ def _parts(text: bytes, length: int) -> Iterator[tuple[int, Stretches]]:
             yield begin, found
 
 
+def _anchors(texts: DataFrame, length: int) -> DataFrame:
+    """The ``anchor`` of every stretch; twice if the stretch may repeat within itself."""
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [np.repeat(f.anchor, f.inner + 1) for text in batch["text"] for _, f in _parts(text, length)]
+            yield pd.DataFrame({"anchor": np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64)})
+
+    return texts.select("text").mapInPandas(find, "anchor long")
+
+
 def _stretch_rows(texts: DataFrame, length: int) -> DataFrame:
     """Every stretch of every text: ``doc_key``, ``start``, ``windows``, ``anchor``, ``content``, ``inner``."""
 
@@ -126,23 +154,73 @@ def _stretch_rows(texts: DataFrame, length: int) -> DataFrame:
     return texts.mapInPandas(find, "doc_key long, start long, windows long, anchor long, content long, inner boolean")
 
 
-def _window_rows(texts: DataFrame, length: int) -> DataFrame:
-    """The windows of the listed stretches (``starts``) one by one: ``doc_key``, ``start``, ``anchor``, ``name``."""
+def _texts_of(texts: DataFrame, rows: DataFrame) -> DataFrame:
+    """The texts that ``rows`` (``doc_key``, ``start``, ``windows``, ``anchor``) belong to, with these rows as lists."""
+    lists = aggregate_for_join(rows, "doc_key", F.collect_set(F.struct("start", "windows", "anchor")).alias("r"))
+    lists = stored(lists.select("doc_key", F.col("r.start").alias("starts"), F.col("r.windows").alias("counts"), F.col("r.anchor").alias("anchors")), "wanted-stretches")
+    possible = flag_possible(texts, F.col("doc_key"), lists.select("doc_key"), "__wanted").where("__wanted").drop("__wanted")
+    return possible.join(lists, "doc_key")
+
+
+def _same_windows_of_groups(texts: DataFrame, rows: DataFrame, length: int) -> DataFrame:
+    """Compare the windows of stretches with one anchor, many anchors per task.
+
+    Only the bytes of the stretches travel.  ``rows`` has a bounded number of
+    stretches per anchor.
+    """
+
+    def take(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [
+                (key, start, anchor, text[start : start + count + length - 1])
+                for key, text, *lists in batch.itertuples(index=False)
+                for start, count, anchor in zip(*lists, strict=True)
+            ]
+            yield pd.DataFrame(found, columns=["doc_key", "start", "anchor", "piece"])
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        sizes = group["piece"].str.len().to_numpy()
+        names = window_names(np.frombuffer(b"".join(group["piece"]), np.uint8), length)
+        counts = sizes - length + 1
+        piece = np.repeat(np.arange(len(group)), counts)
+        inside = np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts)
+        keys = names[np.repeat(np.cumsum(sizes) - sizes, counts) + inside] ^ group["anchor"].to_numpy().view(np.uint64)[piece] * _LAST
+        _, which, often = np.unique(keys, return_inverse=True, return_counts=True)
+        again = np.flatnonzero(often[which] > 1)
+        # Neighbouring windows of one piece become one row.
+        first = np.flatnonzero((np.diff(again, prepend=-2) != 1) | (np.diff(piece[again], prepend=-1) != 0))
+        at = again[first]
+        return pd.DataFrame({
+            "doc_key": group["doc_key"].to_numpy()[piece[at]], "start": group["start"].to_numpy()[piece[at]] + inside[at],
+            "windows": np.diff(first, append=len(again)),
+        })
+
+    pieces = _texts_of(texts, rows).select("doc_key", "text", "starts", "counts", "anchors").mapInPandas(
+        take, "doc_key long, start long, anchor long, piece binary"
+    )
+    groups = max(1, rows.count() // GROUP_STRETCHES)
+    return pieces.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(groups))).applyInPandas(
+        compare, "doc_key long, start long, windows long"
+    )
+
+
+def _same_windows_by_count(texts: DataFrame, rows: DataFrame, length: int) -> DataFrame:
+    """Compare windows as rows that are counted with partial aggregation, for anchors of any number of stretches."""
 
     def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for key, text, wanted in zip(batch["doc_key"], batch["text"], batch["starts"], strict=True):
-                for begin, found in _parts(text, length):
-                    listed = np.isin(found.start + begin, wanted)
-                    windows = found.windows[listed]
-                    first = np.repeat(found.start[listed] - np.cumsum(windows) + windows, windows)
-                    at = first + np.arange(windows.sum())
+            for key, text, *lists in batch.itertuples(index=False):
+                for start, count, anchor in zip(*lists, strict=True):
+                    names = window_names(np.frombuffer(text, np.uint8)[start : start + count + length - 1], length)
                     yield pd.DataFrame({
-                        "doc_key": np.full(len(at), key), "start": at + begin,
-                        "anchor": np.repeat(found.anchor[listed], windows).view(np.int64), "name": found.names[at].view(np.int64),
+                        "doc_key": np.full(count, key), "start": np.arange(start, start + count),
+                        "anchor": np.full(count, anchor), "name": names.view(np.int64),
                     })
 
-    return texts.mapInPandas(expand, "doc_key long, start long, anchor long, name long")
+    columns = _texts_of(texts, rows).select("doc_key", "text", "starts", "counts", "anchors")
+    windows = stored(columns.mapInPandas(expand, "doc_key long, start long, anchor long, name long"), "windows")
+    twice = aggregate_for_join(windows, ["anchor", "name"], F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    return windows.join(twice, ["anchor", "name"]).select("doc_key", "start", F.lit(1).cast("long").alias("windows"))
 
 
 def repeated_windows(texts: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -151,26 +229,30 @@ def repeated_windows(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     ``texts`` has a ``doc_key`` and a binary ``text``.  Each output row stands
     for ``windows`` windows at consecutive bytes.
     """
-    found = stored(_stretch_rows(texts, length), "stretches")
-    common = aggregate_for_join(found, "anchor", F.count(F.lit(1)).alias("n"), F.max("inner").alias("again"))
-    shared = stored(found.join(common.where("n > 1 or again").select("anchor"), "anchor"), "shared-stretches")
-
-    kinds = aggregate_for_join(
-        shared, ["anchor", "content", "windows"],
-        F.count(F.lit(1)).alias("copies"), F.max("inner").alias("again"), F.min(F.struct("doc_key", "start")).alias("first"),
+    anchors = _anchors(texts, length).groupBy("anchor").agg(F.count(F.lit(1)).alias("n"))
+    common = stored(anchors.where("n > 1").select(F.col("anchor").alias("shared")), "shared-anchors")
+    found = flag_possible(_stretch_rows(texts, length), F.col("anchor"), common, "__shared").where("__shared").drop("__shared")
+    shared = stored(found.join(common, F.col("anchor") == F.col("shared")).drop("shared"), "shared-stretches")
+
+    kind = ["anchor", "content", "windows"]
+    kinds = stored(
+        aggregate_for_join(
+            shared, kind, F.count(F.lit(1)).alias("copies"), F.max("inner").alias("inner"), F.min(F.struct("doc_key", "start")).alias("first")
+        ),
+        "stretch-kinds",
     )
-    kinds = stored(kinds, "stretch-kinds")
-    whole = shared.join(kinds.where("copies > 1").select("anchor", "content", "windows"), ["anchor", "content", "windows"])
-
-    # One example of every different stretch under an anchor where some stretch is still undecided.
-    mixed = aggregate_for_join(kinds.where("copies = 1 or again"), "anchor", F.max("again").alias("again"), F.count(F.lit(1)).alias("open"))
-    several = aggregate_for_join(kinds, "anchor", F.count(F.lit(1)).alias("kinds")).join(mixed, "anchor").where("kinds > 1 or again")
-    examples = kinds.join(several.select("anchor"), "anchor").select("first.doc_key", "first.start")
-    starts = aggregate_for_join(examples, "doc_key", F.collect_set("start").alias("starts"))
-    windows = stored(_window_rows(texts.join(starts, "doc_key"), length), "windows")
-    twice = aggregate_for_join(windows, ["anchor", "name"], F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    single = windows.join(twice, ["anchor", "name"]).select("doc_key", "start", F.lit(1).cast("long").alias("windows"))
-    return whole.select("doc_key", "start", "windows").union(single)
+    whole = shared.join(kinds.where("copies > 1").select(*kind), kind).select("doc_key", "start", "windows")
+
+    # One example of every different stretch under an anchor that has an undecided one.
+    undecided = F.max((F.col("copies") == 1).cast("int")).alias("undecided")
+    crowds = aggregate_for_join(kinds, "anchor", F.count(F.lit(1)).alias("crowd"), F.max("inner").alias("again"), undecided)
+    crowds = crowds.where("undecided = 1 and (crowd > 1 or again)").select("anchor", "crowd")
+    examples = stored(
+        kinds.join(crowds, "anchor").select("first.doc_key", "first.start", "windows", "anchor", "crowd"), "example-stretches"
+    )
+    few = _same_windows_of_groups(texts, examples.where(F.col("crowd") <= MAX_CROWD), length)
+    many = _same_windows_by_count(texts, examples.where(F.col("crowd") > MAX_CROWD), length)
+    return whole.union(few).union(many)
 
 
 def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -204,6 +286,10 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             rows.append((int(gone.sum()), spans, np.frombuffer(value, np.uint8)[~gone].tobytes()))
         return pd.DataFrame(rows, columns=["n_removed", "n_spans", "kept"])
 
-    joined = keyed.join(covers, "__key", "left").withColumn("__cut", cut("text", "__starts", "__windows"))
+    covers = stored(covers, "repeated-runs")
+    flagged = flag_possible(keyed, F.col("__key"), covers.select("__key"), "__hit")
+    # Texts without repeats need no shuffle.
+    clean = flagged.where("not __hit").select("*", F.lit(None).cast("array<bigint>").alias("__starts"), F.lit(None).cast("array<bigint>").alias("__windows"))
+    joined = clean.unionByName(flagged.where("__hit").join(covers, "__key", "left")).withColumn("__cut", cut("text", "__starts", "__windows"))
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("text", *added)]
     return joined.select(*kept, F.octet_length("text").cast("long").alias("n_bytes"), "__cut.*")

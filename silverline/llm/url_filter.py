@@ -1,8 +1,7 @@
 """Filter URLs by host and path rules and by a list of blocked URLs.
 
-The list is first compressed into a blocked Bloom filter: a table of 256-bit
-blocks, one row each, in which a URL sets and tests bits of a single block.
-Its size is fixed, so it can always be broadcast.  Only URLs that the filter
+The list is first compressed into a blocked Bloom filter, whose size is fixed,
+so it can always be broadcast.  Only URLs that the filter
 lets through as possible hits are shuffled to the exact join with the list,
 which removes the false positives.
 """
@@ -16,9 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import stored
-
-MAX_BLOCKS = 1 << 17
-LANES = 4
+from .bloom import MAX_BLOCKS, flag_possible
 
 
 @dataclass(frozen=True)
@@ -60,24 +57,6 @@ def matching_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Colum
     ])
 
 
-def _bits(url: Column) -> list[Column]:
-    """One bit in each of the block's four 64-bit lanes."""
-    hashed = F.xxhash64(url, F.lit("bits"))
-    one = F.lit(1).cast("long")
-    places = [F.shiftrightunsigned(hashed, 6 * lane).bitwiseAND(F.lit(63)).cast("int") for lane in range(LANES)]
-    return [F.call_function("shiftleft", one, place) for place in places]
-
-
-def _block(url: Column, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(url), F.lit(blocks))
-
-
-def bloom_blocks(listed: DataFrame, url: str, blocks: int) -> DataFrame:
-    """The blocked Bloom filter of a column of URLs: a row per block with its four lanes."""
-    lanes = [F.bit_or(bit).alias(f"__lane{i}") for i, bit in enumerate(_bits(F.col(url)))]
-    return listed.groupBy(_block(F.col(url), blocks).alias("__block")).agg(*lanes)
-
-
 def filter_urls(pages: DataFrame, rules: Sequence[UrlRule], listed: DataFrame, blocks: int = MAX_BLOCKS) -> DataFrame:
     """Judge every page's ``url``: adds ``host``, ``path``, ``rule`` and ``verdict``.
 
@@ -97,14 +76,8 @@ def filter_urls(pages: DataFrame, rules: Sequence[UrlRule], listed: DataFrame, b
     blocked = stored(
         listed.select(canonical_url(F.col("url").cast("string")).alias("__listed")).where("__listed != ''").distinct(), "listed-urls"
     )
-    bloom = stored(bloom_blocks(blocked, "__listed", blocks), "url-bloom")
-    bits = _bits(F.col("__canonical"))
-    possible = F.lit(True)
-    for i, bit in enumerate(bits):
-        possible = possible & (F.col(f"__lane{i}").bitwiseAND(bit) == bit)
-    tested = judged.join(
-        F.broadcast(bloom), F.when(F.col("__rule").isNull(), _block(F.col("__canonical"), blocks)) == F.col("__block"), "left"
-    ).withColumn("__possible", F.col("__block").isNotNull() & possible)
+    undecided = F.when(F.col("__rule").isNull(), F.col("__canonical"))
+    tested = flag_possible(judged, undecided, blocked, "__possible", blocks)
 
     def finished(rows: DataFrame, listed_page: Column) -> DataFrame:
         verdict = F.coalesce(F.col("__rule.verdict"), F.when(listed_page, "block").otherwise("allow"))

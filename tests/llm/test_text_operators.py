@@ -72,7 +72,9 @@ def _brute_repeats(texts: list[bytes], length: int) -> list[tuple[int, int, byte
     return out
 
 
-def test_repeated_substrings_are_cut_byte_for_byte(spark):
+@pytest.mark.parametrize("crowd", [1000, 1])
+def test_repeated_substrings_are_cut_byte_for_byte(spark, monkeypatch, crowd):
+    monkeypatch.setattr(substrings, "MAX_CROWD", crowd)
     pick = random.Random(3)
     pieces = [_words(s, 80) for s in range(4)] + ["ab" * 150, "z" * 230, "ü" * 150]
     texts = [None, "", "short"]
