@@ -27,7 +27,9 @@ DIMENSIONS = 16
 WIDTHS = (1, 2, 3)
 FILTERS = 8
 GAP = max(WIDTHS) - 1
+# A small sample is read more often, up to this many steps in all.
 EPOCHS = 5
+MIN_STEPS = 400
 BATCH = 64
 LEARNING_RATE = 0.05
 # Bytes hashed and words convolved at once; longer texts are convolved in overlapping parts.
@@ -121,7 +123,8 @@ def train(texts: Sequence[bytes], labels: np.ndarray, seed: int = 0) -> Toxicity
     model.embeddings[BUCKETS] = 0
     squares = [np.zeros_like(w) for w in (model.embeddings, *model.filters, model.biases, model.output)]
     words = [word_buckets([text])[0] for text in texts]
-    for _ in range(EPOCHS):
+    steps = max(1, -(-len(words) // BATCH))
+    for _ in range(max(EPOCHS, MIN_STEPS // steps) if words else 0):
         order = random.permutation(len(words))
         for at in range(0, len(order), BATCH):
             chosen = order[at : at + BATCH]
@@ -170,7 +173,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, max_rows: i
 
     ``labels`` has ``doc_id`` and ``toxic``; only rows for which ``usable``
     holds are read.  A language with too few toxic documents in the
-    calibration part shares the threshold of all languages together.
+    calibration part shares the threshold of all languages together, and that
+    is one half if there are too few of all languages.
     Without labels of both kinds every score is 0 and nothing is rejected.
     """
     sample = labelled_sample(docs, labels, "toxic", usable, max_rows, MAX_SAMPLE_BYTES).toPandas().sort_values("doc_id")
@@ -184,7 +188,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, max_rows: i
     model = train([t for t, h in zip(texts, held, strict=True) if not h], known[~held])
     scores = score_texts(model, [t for t, h in zip(texts, held, strict=True) if h])
     truth, langs = known[held], sample["lang"].fillna("").to_numpy()[held]
-    model.thresholds = {"": best_threshold(scores, truth) if truth.any() else 0.5}
+    model.thresholds = {"": best_threshold(scores, truth) if truth.sum() >= MIN_CALIBRATION_POSITIVES else 0.5}
     for lang in sorted(set(langs)):
         own = langs == lang
         if lang and truth[own].sum() >= MIN_CALIBRATION_POSITIVES:
