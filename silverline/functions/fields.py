@@ -22,8 +22,8 @@ from ..schemas import TEXT_LIMIT
 from .text import ColumnOrName, _col
 
 NULL_MARKER = "\\N"
-INT_PATTERN = "^[+-]?[0-9]+$"
-DATE_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Reasons a field was altered or filled by the raw load.
 MISSING_FIELD = "missing_field"

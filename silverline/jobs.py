@@ -327,7 +327,7 @@ def silver_load_append(spark: SparkSession, folder: str) -> DataFrame:
     wh = new_warehouse(spark)
     bronze = read_bronze(spark, folder)
     for _ in range(2):
-        warehouse.load_silver(wh, bronze, mode="append")
+        warehouse.load_silver(wh, bronze, mode="append").collect()
     out = None
     for name in ("crm_cust_info", "crm_prd_info", "crm_sales_details"):
         row = wh.read("silver", name).agg(

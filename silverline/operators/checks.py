@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ..functions.amounts import is_inconsistent_amount, repair_amount, repair_price
 from ..functions.dates import is_malformed_int_date
 from ..functions.text import ColumnOrName, _col, category_key, is_padded, product_key
+from .joins import aggregate_for_join
 
 
 def flagged(df: DataFrame, condition: Column) -> DataFrame:
@@ -155,13 +156,13 @@ def matching(df: DataFrame, key: ColumnOrName, other: DataFrame, other_key: Colu
 
     A semi join: each row appears at most once whatever the other side holds.
     """
-    keys = other.select(_col(other_key).alias("__k")).where(F.col("__k").isNotNull()).distinct()
+    keys = aggregate_for_join(other.select(_col(other_key).alias("__k")).where(F.col("__k").isNotNull()), "__k")
     return df.join(keys, _col(key) == F.col("__k"), "left_semi")
 
 
 def not_matching(df: DataFrame, key: ColumnOrName, other: DataFrame, other_key: ColumnOrName) -> DataFrame:
     """Rows whose key is NULL or equals no key of ``other`` (the complement of :func:`matching`)."""
-    keys = other.select(_col(other_key).alias("__k")).where(F.col("__k").isNotNull()).distinct()
+    keys = aggregate_for_join(other.select(_col(other_key).alias("__k")).where(F.col("__k").isNotNull()), "__k")
     return df.join(keys, _col(key) == F.col("__k"), "left_anti")
 
 

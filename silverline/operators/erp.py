@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import ColumnOrName, UNKNOWN_CODE, _col, decode, trim_spaces
+from .joins import aggregate_for_join
 
 # ERP gender codes after cleaning and upper-casing -> label.
 ERP_GENDER = {"F": "Female", "FEMALE": "Female", "M": "Male", "MALE": "Male"}
@@ -82,16 +83,22 @@ def link_customers(customers: DataFrame, erp_customers: DataFrame, erp_locations
     """Silver CRM customers with the ERP birth date, gender and country joined on the customer number.
 
     ERP rows are reduced to one row per customer number before the join (the
-    newest birth date and the first country and gender label in sort order),
+    newest birth date, the first country in sort order, and the gender unless
+    the rows disagree on it),
     so a repeated ERP row never duplicates a customer.  The CRM gender wins;
     the ERP gender fills in where the CRM has none.
     """
-    demo = erp_customers.where(F.col("cid").isNotNull()).groupBy("cid").agg(
+    known_gender = F.when(F.col("gen") != UNKNOWN_CODE, F.col("gen"))
+    demo = aggregate_for_join(
+        erp_customers.where(F.col("cid").isNotNull()),
+        "cid",
         F.max("bdate").alias("birthdate"),
-        F.min(F.when(F.col("gen") != UNKNOWN_CODE, F.col("gen"))).alias("erp_gender"),
+        F.when(F.min(known_gender) == F.max(known_gender), F.min(known_gender)).alias("erp_gender"),
     )
-    loc = erp_locations.where(F.col("cid").isNotNull()).groupBy("cid").agg(
-        F.min(F.when(F.col("cntry") != UNKNOWN_CODE, F.col("cntry"))).alias("country")
+    loc = aggregate_for_join(
+        erp_locations.where(F.col("cid").isNotNull()),
+        "cid",
+        F.min(F.when(F.col("cntry") != UNKNOWN_CODE, F.col("cntry"))).alias("country"),
     )
     joined = customers.join(demo, customers["cst_key"] == demo["cid"], "left").drop("cid")
     joined = joined.join(loc, joined["cst_key"] == loc["cid"], "left").drop("cid")

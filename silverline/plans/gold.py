@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.history import version_at
+from ..operators.joins import aggregate_for_join
 
 
 def dim_customers(customers: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
     """
     versions = products.select("prd_id", F.col("prd_key").alias("__pk"), "prd_start_dt", "prd_end_dt")
     with_product = version_at(sales, versions, "sls_prd_key", "__pk", "sls_order_dt", "prd_start_dt", "prd_end_dt")
-    known = customers.select(F.col("cst_id").alias("__cid")).distinct()
+    known = aggregate_for_join(customers.select(F.col("cst_id").alias("__cid")), "__cid")
     with_customer = with_product.join(known, F.col("sls_cust_id") == F.col("__cid"), "left")
     return with_customer.select(
         "sls_ord_num",
@@ -85,9 +86,11 @@ def sales_by_category_month(sales: DataFrame, products: DataFrame, categories: D
     or category; nothing is dropped.  The grouping is combined map-side
     before its shuffle, so a hot product adds one partial row per task.
     """
-    by_code = products.where(F.col("prd_key").isNotNull()).groupBy(
-        F.col("prd_key").alias("__code")
-    ).agg(F.min("cat_key").alias("cat_key"))
+    by_code = aggregate_for_join(
+        products.where(F.col("prd_key").isNotNull()).withColumnRenamed("prd_key", "__code"),
+        "__code",
+        F.min("cat_key").alias("cat_key"),
+    )
     names = categories.groupBy(F.col("id").alias("__id")).agg(
         F.min("cat").alias("cat"), F.min("subcat").alias("subcat")
     )

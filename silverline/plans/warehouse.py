@@ -251,5 +251,5 @@ def full_rebuild(wh: Warehouse, lines: DataFrame) -> DataFrame:
     wh.create_bronze_tables()
     wh.create_silver_tables()
     load_bronze(wh, lines)
-    load_silver(wh, wh.bronze())
+    load_silver(wh, wh.bronze()).collect()
     return table_counts(wh)

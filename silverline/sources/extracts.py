@@ -58,11 +58,13 @@ def source_lines(lines: DataFrame, source: str, keep: tuple[str, ...] = ()) -> D
 def latest_batch_lines(lines: DataFrame, source: str) -> DataFrame:
     """The data lines of ``source`` whose batch is the newest batch of that source.
 
-    The newest batch date is a global aggregate (a single row), so it is
+    A newest file with nothing but its header is still the newest batch and
+    gives no lines.  The newest batch date is a global aggregate (a single row), so it is
     joined back with a broadcast of a one-row side.
     """
     mine = data_lines(lines, source).withColumn("__batch", batch_date_of("file_path"))
-    newest = mine.agg(F.max("__batch").alias("__newest"))
+    files = lines.where(source_of("file_path") == source)
+    newest = files.agg(F.max(batch_date_of("file_path")).alias("__newest"))
     return (
         mine.join(F.broadcast(newest), F.col("__batch") == F.col("__newest"), "inner")
         .drop("__batch", "__newest")

@@ -87,7 +87,7 @@ def start_customer_table(table: BucketedSnapshotTable, bronze: DataFrame) -> Non
     """Version 0 of the streamed customer table: the silver customers of ``bronze``."""
     if not table.current():
         rows = clean_customers(bronze)
-        table.commit(rows, 0, table.touched(rows))
+        table.commit(rows, 0)
 
 
 def stream_customer_upsert(
@@ -110,7 +110,7 @@ def stream_customer_upsert(
         if buckets:
             current = table.read(before=version, buckets=buckets)
             merged = latest_per_key(current.unionByName(fresh), ["cst_id"], "cst_create_date")
-            table.commit(merged, version, buckets)
+            table.commit(merged, version)
         fresh.unpersist()
         if after_commit is not None:
             after_commit(batch_id)

@@ -39,6 +39,12 @@ def _markers(spark: SparkSession, folder: str) -> list[str]:
     return found
 
 
+def _folders(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what lies directly in ``folder``."""
+    fs, jvm = _file_system(spark, folder)
+    return [status.getPath().getName() for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(folder))]
+
+
 def _mark(spark: SparkSession, path: str) -> None:
     """Create the empty marker file ``path``, replacing one already there."""
     fs, jvm = _file_system(spark, path)
@@ -81,8 +87,9 @@ class BucketedSnapshotTable:
     """A table split into hash buckets of one key column, each bucket versioned on its own.
 
     A version rewrites only the buckets its new rows fall into, so a
-    micro-batch costs what its buckets hold rather than the whole table.  The
-    commit record of a version is one marker per bucket it wrote; a bucket's
+    micro-batch costs what its buckets hold rather than the whole table.  A
+    version is committed by one marker, written last, so either all of its
+    buckets count or none; the version's own folders name them.  A bucket's
     current state is its newest committed version.
     """
 
@@ -104,10 +111,10 @@ class BucketedSnapshotTable:
 
     def _commits(self) -> list[tuple[int, int]]:
         out = []
-        for name in _markers(self.spark, f"{self.path}/_commits"):
-            version, _, bucket = name.partition("/")
-            if version.startswith("v=") and bucket.startswith("b="):
-                out.append((int(version.removeprefix("v=")), int(bucket.removeprefix("b="))))
+        for version in _markers(self.spark, f"{self.path}/_commits"):
+            for bucket in _folders(self.spark, f"{self.path}/data/{version}"):
+                if bucket.startswith("bucket="):
+                    out.append((int(version.removeprefix("v=")), int(bucket.removeprefix("bucket="))))
         return out
 
     def current(self, before: int | None = None) -> dict[int, int]:
@@ -127,11 +134,10 @@ class BucketedSnapshotTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def commit(self, df: DataFrame, version: int, buckets: list[int]) -> None:
-        """Write the rows of ``buckets`` as ``version`` and then record those buckets as committed.
+    def commit(self, df: DataFrame, version: int) -> None:
+        """Write the rows of some buckets as ``version`` and then record the version as committed.
 
-        ``df`` must hold the whole new state of every listed bucket and rows of
-        no other bucket; each listed bucket must keep at least one row.  The
+        ``df`` must hold the whole new state of every bucket it has rows of.  The
         rows are rebalanced by bucket before the write, so adaptive execution
         gives a bucket holding a hot key several writer tasks and merges small
         buckets into one task, rather than writing each whole bucket in one task.
@@ -145,5 +151,4 @@ class BucketedSnapshotTable:
             .partitionBy("bucket")
             .parquet(f"{self.path}/data/v={version}")
         )
-        for b in buckets:
-            _mark(self.spark, f"{self.path}/_commits/v={version}/b={b}")
+        _mark(self.spark, f"{self.path}/_commits/v={version}")

@@ -236,3 +236,14 @@ def test_bucketed_commit_rewrites_only_touched_buckets(spark):
     got = {r.cid: r.cntry for r in table.read().collect()}
     assert len(got) == 200 and got["CU7"] == "FR" and got["CU8"] == "DE"
     assert table.read(before=1).where(F.col("cid") == "CU7").first().cntry == "DE"
+
+
+def test_newest_file_with_only_a_header_empties_the_table(spark):
+    rows = [
+        ("landing/source_erp/loc_a101/2025-01-06/loc_a101_001.csv", 1, "CID,CNTRY"),
+        ("landing/source_erp/loc_a101/2025-01-06/loc_a101_001.csv", 2, "CU1,DE"),
+        ("landing/source_erp/loc_a101/2025-01-13/loc_a101_001.csv", 1, "CID,CNTRY"),
+    ]
+    lines = spark.createDataFrame(rows, "file_path string, line_no long, line string")
+    assert extracts.bronze_rows(lines, "loc_a101").count() == 0
+    assert extracts.bronze_rows(lines.limit(2), "loc_a101").count() == 1

@@ -203,3 +203,8 @@ def test_row_issues_agree_with_the_single_checks(spark, medium):
     assert counts["bad_order_date"] == checks.invalid_int_date(sales, "sls_order_dt").count()
     assert counts["dates_out_of_order"] == checks.out_of_order(sales, "sls_order_dt", ["sls_ship_dt", "sls_due_dt"]).count()
     assert counts["orphan_customer"] == checks.orphans(sales, "sls_cust_id", customers, "cst_id").count()
+
+
+def test_components_of_a_long_chain(spark):
+    chain = spark.range(2000).selectExpr("id", "explode(array(id, id + 1)) AS key")
+    assert {(r.component_id, r.component_size) for r in components(chain, "id", "key").collect()} == {(0, 2000)}
