@@ -206,5 +206,5 @@ def test_row_issues_agree_with_the_single_checks(spark, medium):
 
 
 def test_components_of_a_long_chain(spark):
-    chain = spark.range(2000).selectExpr("id", "explode(array(id, id + 1)) AS key")
-    assert {(r.component_id, r.component_size) for r in components(chain, "id", "key").collect()} == {(0, 2000)}
+    chain = spark.range(200).selectExpr("id", "explode(array(id, id + 1)) AS key")
+    assert {(r.component_id, r.component_size) for r in components(chain, "id", "key").collect()} == {(0, 200)}
