@@ -10,6 +10,8 @@ and return what the written tables hold.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from .functions.text import GENDER, MARITAL_STATUS, PRODUCT_LINE
 from .operators import checks, cleanse, erp, history, profile
 from .operators.graph import components
 from .plans import gold, merge, warehouse
-from .schemas import BRONZE, SOURCE_BY_TABLE
+from .schemas import BRONZE, CRM_TABLES, SOURCE_BY_TABLE
 from .session import scratch_path
 from .sources import extracts
 
@@ -35,13 +37,15 @@ def read_bronze(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {n: read_table(spark, folder, n) for n in BRONZE_TABLES}
 
 
-def new_warehouse(spark: SparkSession) -> warehouse.Warehouse:
-    """An empty warehouse with its own namespaces under the shared checkpoint folder."""
+def new_warehouse(
+    spark: SparkSession, bronze: Iterable[str] = BRONZE_TABLES, silver: Iterable[str] = BRONZE_TABLES
+) -> warehouse.Warehouse:
+    """A warehouse with its own namespaces under the shared checkpoint folder and the named tables, all empty."""
     tag = uuid.uuid4().hex[:10]
     wh = warehouse.Warehouse(spark, scratch_path(spark, "warehouse"), prefix=f"sl{tag}_")
     wh.reset_layers()
-    wh.create_bronze_tables()
-    wh.create_silver_tables()
+    wh.create_bronze_tables(bronze)
+    wh.create_silver_tables(silver)
     return wh
 
 
@@ -296,7 +300,7 @@ def sales_product_version_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_crm_cust_info(spark: SparkSession, folder: str) -> DataFrame:
     """Cleanse customers into the silver table and return what it holds."""
-    wh = new_warehouse(spark)
+    wh = new_warehouse(spark, bronze=(), silver=["crm_cust_info"])
     table = wh.table("silver", "crm_cust_info")
     warehouse.write_stamped(cleanse.clean_customers(_customers(spark, folder)), table)
     return wh.read("silver", "crm_cust_info").drop(warehouse.AUDIT_COLUMN)
@@ -304,27 +308,27 @@ def silver_crm_cust_info(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_crm_prd_info(spark: SparkSession, folder: str) -> DataFrame:
     """Cleanse product versions into the silver table and return what it holds."""
-    wh = new_warehouse(spark)
+    wh = new_warehouse(spark, bronze=(), silver=["crm_prd_info"])
     warehouse.write_stamped(cleanse.clean_products(_products(spark, folder)), wh.table("silver", "crm_prd_info"))
     return wh.read("silver", "crm_prd_info").drop(warehouse.AUDIT_COLUMN)
 
 
 def silver_crm_sales_details(spark: SparkSession, folder: str) -> DataFrame:
     """Cleanse order lines into the silver table and return what it holds."""
-    wh = new_warehouse(spark)
+    wh = new_warehouse(spark, bronze=(), silver=["crm_sales_details"])
     warehouse.write_stamped(cleanse.clean_sales(_sales(spark, folder)), wh.table("silver", "crm_sales_details"))
     return wh.read("silver", "crm_sales_details").drop(warehouse.AUDIT_COLUMN)
 
 
 def silver_load_all(spark: SparkSession, folder: str) -> DataFrame:
     """Load the three silver CRM tables and evaluate the diagnostics; rows per item."""
-    wh = new_warehouse(spark)
+    wh = new_warehouse(spark, bronze=(), silver=CRM_TABLES)
     return warehouse.load_silver(wh, read_bronze(spark, folder))
 
 
 def silver_load_append(spark: SparkSession, folder: str) -> DataFrame:
     """Run the silver load twice in append mode; rows and distinct stamps per table."""
-    wh = new_warehouse(spark)
+    wh = new_warehouse(spark, bronze=(), silver=CRM_TABLES)
     bronze = read_bronze(spark, folder)
     for _ in range(2):
         warehouse.load_silver(wh, bronze, mode="append").collect()
@@ -340,7 +344,7 @@ def silver_load_append(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_timestamp(spark: SparkSession, folder: str) -> DataFrame:
     """Write stamped silver customers; report the rows, stamps and whether the stamp lies in the write."""
-    wh = new_warehouse(spark)
+    wh = new_warehouse(spark, bronze=(), silver=["crm_cust_info"])
     table = wh.table("silver", "crm_cust_info")
     before = spark.sql("SELECT current_timestamp() AS t").first()["t"]
     warehouse.write_stamped(cleanse.clean_customers(_customers(spark, folder)), table)
@@ -358,7 +362,7 @@ def audit_timestamp(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_append_select(spark: SparkSession, folder: str) -> DataFrame:
     """Append renamed customer rows twice to the bronze customer table, by position."""
-    wh = new_warehouse(spark)
+    wh = new_warehouse(spark, bronze=["crm_cust_info"], silver=())
     table = wh.table("bronze", "crm_cust_info")
     cust = _customers(spark, folder)
     renamed = cust.select(*[F.col(c).alias(f"value_{i}") for i, c in enumerate(cust.columns, 1)])
@@ -367,44 +371,110 @@ def table_append_select(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read("bronze", "crm_cust_info")
 
 
+def _cleansed_erp(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Write the three cleansed ERP tables and return what they hold, by name."""
+    cleaners = {
+        "erp_cust_az12": erp.clean_erp_customers,
+        "erp_loc_a101": erp.clean_erp_locations,
+        "erp_px_cat_g1v2": erp.clean_categories,
+    }
+    wh = new_warehouse(spark, bronze=(), silver=cleaners)
+    for name, clean in cleaners.items():
+        warehouse.write_stamped(clean(read_table(spark, folder, name)), wh.table("silver", name))
+    return {name: wh.read("silver", name).drop(warehouse.AUDIT_COLUMN) for name in cleaners}
+
+
 def silver_erp_cleanse(spark: SparkSession, folder: str) -> DataFrame:
     """Cleanse the three ERP tables into their silver tables; rows per table."""
-    wh = new_warehouse(spark)
-    cleaned = {
-        "erp_cust_az12": erp.clean_erp_customers(read_table(spark, folder, "erp_cust_az12")),
-        "erp_loc_a101": erp.clean_erp_locations(read_table(spark, folder, "erp_loc_a101")),
-        "erp_px_cat_g1v2": erp.clean_categories(read_table(spark, folder, "erp_px_cat_g1v2")),
-    }
-    for name, df in cleaned.items():
-        warehouse.write_stamped(df, wh.table("silver", name))
-    return warehouse.count_rows(
-        spark, [((n,), wh.read("silver", n)) for n in cleaned], ["table_name"]
+    tables = _cleansed_erp(spark, folder)
+    return warehouse.count_rows(spark, [((name,), df) for name, df in tables.items()], ["table_name"])
+
+
+def silver_erp_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleanse the three ERP tables into their silver tables; all rows, named by their table."""
+    named = [df.select(F.lit(name).alias("table_name"), "*") for name, df in _cleansed_erp(spark, folder).items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
+
+
+def _customers_and_erp(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return (
+        cleanse.clean_customers(_customers(spark, folder)),
+        erp.clean_erp_customers(read_table(spark, folder, "erp_cust_az12")),
+        erp.clean_erp_locations(read_table(spark, folder, "erp_loc_a101")),
     )
 
 
 def customer_erp_link(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleansed customers with ERP birth date, gender and country."""
-    customers = cleanse.clean_customers(_customers(spark, folder))
-    demo = erp.clean_erp_customers(read_table(spark, folder, "erp_cust_az12"))
-    loc = erp.clean_erp_locations(read_table(spark, folder, "erp_loc_a101"))
-    return erp.link_customers(customers, demo, loc)
+    """Cleansed customers combined with the ERP's birth date, gender and country."""
+    return erp.link_customers(*_customers_and_erp(spark, folder))
+
+
+def customers_with_erp_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleansed customers beside the birth date, gender and country of the ERP."""
+    return erp.with_erp_data(*_customers_and_erp(spark, folder))
+
+
+def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the history of every customer's data, from bronze and all extract batches, and return it."""
+    wh = new_warehouse(spark, bronze=(), silver=())
+    records = _customers(spark, folder).unionByName(extracts.source_lines(_lines(spark, folder), "cust_info"))
+    tidy = cleanse.tidy_customers(cleanse.drop_missing_key(records, "cst_id"))
+    versions = history.change_history(tidy, "cst_id", "cst_create_date")
+    versions.write.saveAsTable(wh.table("gold", "customer_history"))
+    return wh.read("gold", "customer_history")
+
+
+# Gold models and reports.
+
+def _silver_products(spark: SparkSession, folder: str) -> DataFrame:
+    return cleanse.clean_products(_products(spark, folder))
+
+
+def _silver_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return cleanse.clean_sales(_sales(spark, folder))
+
+
+def _star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return gold.write_star(
+        new_warehouse(spark, bronze=(), silver=()),
+        cleanse.clean_customers(_customers(spark, folder)),
+        _silver_products(spark, folder),
+        _silver_sales(spark, folder),
+    )
 
 
 def gold_models(spark: SparkSession, folder: str) -> DataFrame:
     """Build the gold star (customer and product dimensions, sales facts); rows per model."""
-    wh = new_warehouse(spark)
-    customers = cleanse.clean_customers(_customers(spark, folder))
-    products = cleanse.clean_products(_products(spark, folder))
-    sales = cleanse.clean_sales(_sales(spark, folder))
+    return warehouse.count_rows(spark, [((name,), df) for name, df in _star(spark, folder).items()], ["model"])
+
+
+def gold_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the gold star; every sale with its customer and the product version valid on its order date."""
+    return gold.sales_with_dimensions(_star(spark, folder))
+
+
+def product_version_margin(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, cost and margin per product version."""
+    return gold.margin_by_version(_silver_sales(spark, folder), gold.dim_products(_silver_products(spark, folder)))
+
+
+def product_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Products bought together in one order, and how much more often than chance."""
+    return gold.bought_together(_sales(spark, folder))
+
+
+def sales_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Returning customers and their revenue by month of first order."""
+    return gold.cohort_retention(_silver_sales(spark, folder))
+
+
+def sales_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the revenue per order date and product category as a gold table and return it."""
+    wh = new_warehouse(spark, bronze=(), silver=())
     cats = erp.clean_categories(read_table(spark, folder, "erp_px_cat_g1v2"))
-    models = {
-        "dim_customers": gold.dim_customers(customers),
-        "dim_products": gold.dim_products(products, cats),
-        "fact_sales": gold.fact_sales(sales, products, customers),
-    }
-    for name, df in models.items():
-        df.write.mode("overwrite").saveAsTable(wh.table("gold", name))
-    return warehouse.count_rows(spark, [((n,), wh.read("gold", n)) for n in models], ["model"])
+    report = gold.revenue_by_day(_silver_sales(spark, folder), _silver_products(spark, folder), cats)
+    report.write.saveAsTable(wh.table("gold", "daily_revenue"))
+    return wh.read("gold", "daily_revenue")
 
 
 def sales_by_category_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -431,7 +501,7 @@ def _bronze_job(table: str):
     source = SOURCE_BY_TABLE[table].name
 
     def job(spark: SparkSession, folder: str) -> DataFrame:
-        wh = new_warehouse(spark)
+        wh = new_warehouse(spark, bronze=[table], silver=())
         warehouse.refresh(extracts.bronze_rows(_lines(spark, folder), source), wh.table("bronze", table))
         return wh.read("bronze", table)
 
@@ -450,7 +520,7 @@ bronze_erp_px_cat_g1v2 = _bronze_job("erp_px_cat_g1v2")
 
 def bronze_load_all(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the six bronze tables from the extracts; rows per table."""
-    wh = new_warehouse(spark)
+    wh = new_warehouse(spark, silver=())
     return warehouse.load_bronze(wh, _lines(spark, folder))
 
 
@@ -461,13 +531,20 @@ def full_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.full_rebuild(wh, _lines(spark, folder))
 
 
+def layers_reset(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill a warehouse from the extract lines, reset it, and list its layers before and after."""
+    wh = new_warehouse(spark, bronze=(), silver=())
+    warehouse.full_rebuild(wh, _lines(spark, folder))
+    return warehouse.reset_report(wh)
+
+
 def customer_merge_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge every customer extract batch into the silver customers."""
-    wh = new_warehouse(spark)
+    wh = new_warehouse(spark, bronze=(), silver=["crm_cust_info"])
     return merge.merge_customer_batches(wh, _customers(spark, folder), _lines(spark, folder))
 
 
 def product_history_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge every product extract batch into the silver product history."""
-    wh = new_warehouse(spark)
+    wh = new_warehouse(spark, bronze=(), silver=["crm_prd_info"])
     return merge.merge_product_batches(wh, _products(spark, folder), _lines(spark, folder))

@@ -110,12 +110,16 @@ def repair_unit_price(df: DataFrame) -> DataFrame:
 def clean_customers(bronze: DataFrame) -> DataFrame:
     """Silver customers: valid ids, newest records per id (ties kept), trimmed and decoded.
 
-    The id filter runs before the window, so the many records of a blank id
-    (stored as 0) never reach one window partition.
+    The id filter runs first, so the many records of a blank id (stored as 0)
+    are not shuffled.
     """
     valid = drop_missing_key(bronze, "cst_id")
-    latest = latest_per_key(valid, ["cst_id"], "cst_create_date")
-    return latest.select(
+    return tidy_customers(latest_per_key(valid, ["cst_id"], "cst_create_date"))
+
+
+def tidy_customers(records: DataFrame) -> DataFrame:
+    """Customer records with trimmed names and decoded marital status and gender."""
+    return records.select(
         "cst_id",
         "cst_key",
         trim_spaces("cst_firstname").alias("cst_firstname"),
@@ -129,8 +133,8 @@ def clean_customers(bronze: DataFrame) -> DataFrame:
 def clean_products(bronze: DataFrame) -> DataFrame:
     """Silver product versions: split key, decoded line, intervals rebuilt per raw key.
 
-    The window partitions by the raw key before it is shortened; the source
-    end date is discarded.
+    Intervals are closed per raw key, before it is shortened; the source end
+    date is discarded.
     """
     closed = close_intervals(bronze, ["prd_key"], "prd_start_dt", "prd_end_dt", "prd_id")
     return closed.select(

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import ColumnOrName, UNKNOWN_CODE, _col, decode, trim_spaces
+from ..functions.text import ColumnOrName, UNKNOWN_CODE, _col, decode
 from .joins import aggregate_for_join
 
 # ERP gender codes after cleaning and upper-casing -> label.
@@ -28,24 +28,24 @@ COUNTRY = {
     "FR": "France", "FRANCE": "France",
     "JP": "Japan", "JAPAN": "Japan",
     "NL": "Netherlands", "NETHERLANDS": "Netherlands",
-    "UK": "United Kingdom", "GB": "United Kingdom", "UNITED KINGDOM": "United Kingdom",
+    "UK": "United Kingdom", "UNITED KINGDOM": "United Kingdom",
     "US": "United States", "USA": "United States", "UNITED STATES": "United States",
 }
 
-# Birth dates earlier than this are placeholders, not real dates.
-EARLIEST_BIRTH_DATE = "1901-01-01"
+# The birth date the ERP stores when it knows none.
+PLACEHOLDER_BIRTH_DATE = "1900-01-01"
 
 
 def clean_text(c: ColumnOrName) -> Column:
-    """Text without carriage returns or outer spaces."""
-    return trim_spaces(F.regexp_replace(_col(c), "\r", ""))
+    """Text without outer spaces, tabs, carriage returns and line feeds."""
+    return F.btrim(_col(c), F.lit(" \t\r\n"))
 
 
 def customer_number(cid: ColumnOrName) -> Column:
-    """The CRM customer number an ERP id denotes: cleaned, upper-cased, no ``LG`` prefix, no dashes."""
-    upper = F.upper(clean_text(cid))
-    no_prefix = F.when(upper.startswith("LG"), F.substr(upper, F.lit(3))).otherwise(upper)
-    return F.regexp_replace(no_prefix, "-", "")
+    """The CRM customer number an ERP id denotes: cleaned, upper-cased, no dashes, no ``LG`` prefix; blank is NULL."""
+    plain = F.replace(F.upper(clean_text(cid)), F.lit("-"), F.lit(""))
+    number = F.when(plain.startswith("LG"), F.substr(plain, F.lit(3))).otherwise(plain)
+    return F.nullif(number, F.lit(""))
 
 
 def country_name(c: ColumnOrName) -> Column:
@@ -61,7 +61,7 @@ def country_name(c: ColumnOrName) -> Column:
 def clean_erp_customers(bronze: DataFrame) -> DataFrame:
     """ERP birth dates and genders: id in CRM form, impossible birth dates NULL, gender decoded."""
     b = F.col("bdate")
-    bdate = F.when((b < F.lit(EARLIEST_BIRTH_DATE).cast("date")) | (b > F.current_date()), None).otherwise(b)
+    bdate = F.when((b == F.lit(PLACEHOLDER_BIRTH_DATE).cast("date")) | (b > F.current_date()), None).otherwise(b)
     return bronze.select(
         customer_number("cid").alias("cid"),
         bdate.alias("bdate"),
@@ -75,44 +75,44 @@ def clean_erp_locations(bronze: DataFrame) -> DataFrame:
 
 
 def clean_categories(bronze: DataFrame) -> DataFrame:
-    """Product categories with carriage returns and outer spaces removed."""
+    """Product categories with cleaned text."""
     return bronze.select(*[clean_text(c).alias(c) for c in bronze.columns])
 
 
-def link_customers(customers: DataFrame, erp_customers: DataFrame, erp_locations: DataFrame) -> DataFrame:
-    """Silver CRM customers with the ERP birth date, gender and country joined on the customer number.
+def _agreed(value: Column) -> Column:
+    """The value that all rows of a group agree on, NULLs aside; NULL when they differ."""
+    return F.when(F.min(value) == F.max(value), F.min(value))
+
 
-    ERP rows are reduced to one row per customer number before the join (the
-    newest birth date, the first country in sort order, and the gender unless
-    the rows disagree on it),
-    so a repeated ERP row never duplicates a customer.  The CRM gender wins;
-    the ERP gender fills in where the CRM has none.
+def with_erp_data(customers: DataFrame, erp_customers: DataFrame, erp_locations: DataFrame) -> DataFrame:
+    """Silver customers with the birth date, gender and country that the ERP holds for their customer number.
+
+    ERP rows are reduced to one row per number before the join, so several ERP
+    rows never multiply a customer.  Where they disagree, or none knows a
+    value, the birth date is NULL and gender and country are N/A.
     """
-    known_gender = F.when(F.col("gen") != UNKNOWN_CODE, F.col("gen"))
-    demo = aggregate_for_join(
-        erp_customers.where(F.col("cid").isNotNull()),
-        "cid",
-        F.max("bdate").alias("birthdate"),
-        F.when(F.min(known_gender) == F.max(known_gender), F.min(known_gender)).alias("erp_gender"),
-    )
-    loc = aggregate_for_join(
-        erp_locations.where(F.col("cid").isNotNull()),
-        "cid",
-        F.min(F.when(F.col("cntry") != UNKNOWN_CODE, F.col("cntry"))).alias("country"),
+    known = {c: F.when(F.col(c) != UNKNOWN_CODE, F.col(c)) for c in ("gen", "cntry")}
+    people = aggregate_for_join(
+        erp_customers.where(F.col("cid").isNotNull()).withColumnRenamed("cid", "__person"),
+        "__person", _agreed(F.col("bdate")).alias("bdate"), _agreed(known["gen"]).alias("erp_gen"),
     )
-    joined = customers.join(demo, customers["cst_key"] == demo["cid"], "left").drop("cid")
-    joined = joined.join(loc, joined["cst_key"] == loc["cid"], "left").drop("cid")
-    gender = F.when(F.col("cst_gndr") != UNKNOWN_CODE, F.col("cst_gndr")).otherwise(
-        F.coalesce(F.col("erp_gender"), F.lit(UNKNOWN_CODE))
+    places = aggregate_for_join(
+        erp_locations.where(F.col("cid").isNotNull()).withColumnRenamed("cid", "__place"),
+        "__place", _agreed(known["cntry"]).alias("cntry"),
     )
+    number = customer_number("cst_key")
+    joined = customers.join(people, number == F.col("__person"), "left").join(places, number == F.col("__place"), "left")
+    unknown = F.lit(UNKNOWN_CODE)
     return joined.select(
-        "cst_id",
-        "cst_key",
-        "cst_firstname",
-        "cst_lastname",
-        "cst_marital_status",
-        gender.alias("gender"),
-        "birthdate",
-        F.coalesce(F.col("country"), F.lit(UNKNOWN_CODE)).alias("country"),
-        "cst_create_date",
+        *customers.columns, "bdate",
+        F.coalesce("erp_gen", unknown).alias("erp_gen"), F.coalesce("cntry", unknown).alias("cntry"),
+    )
+
+
+def link_customers(customers: DataFrame, erp_customers: DataFrame, erp_locations: DataFrame) -> DataFrame:
+    """One combined record per silver customer: the ERP gender fills in where the CRM has none."""
+    gender = F.when(F.col("cst_gndr") != UNKNOWN_CODE, F.col("cst_gndr")).otherwise(F.col("erp_gen"))
+    return with_erp_data(customers, erp_customers, erp_locations).select(
+        "cst_id", "cst_key", "cst_firstname", "cst_lastname", "cst_marital_status",
+        gender.alias("gender"), F.col("bdate").alias("birthdate"), F.col("cntry").alias("country"), "cst_create_date",
     )

@@ -1,9 +1,8 @@
-"""Window operators over versioned records: latest record and validity intervals.
+"""Operators over versioned records: latest record, change history and validity intervals.
 
-``latest_per_key`` and ``close_intervals`` each need one shuffle on their key.
-A key holding a large share of the rows (the blank customer id, say) would make
-one window task hot, so callers filter such keys out first where the job
-drops them anyway.
+Each first reduces a key to few rows with an aggregate that is combined before
+its shuffle, and orders only those.  So a key holding a large share of the rows
+is never ordered in one task.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import product_key
+from .joins import aggregate_for_join
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -38,6 +38,12 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     return joined.where(keep).select(*df.columns)
 
 
+def greatest_row(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key: the greatest, comparing the columns from left to right (NULL lowest, text by code point)."""
+    top = df.groupBy(*[F.col(k).alias(f"__{k}") for k in keys]).agg(F.max(F.struct(*df.columns)).alias("__row"))
+    return top.select("__row.*")
+
+
 def close_intervals(
     df: DataFrame, keys: Sequence[str], start: str, end: str, tiebreak: str | None = None
 ) -> DataFrame:
@@ -46,13 +52,21 @@ def close_intervals(
     Rows are ordered by ``start`` with NULL first (then by ``tiebreak`` when
     given, which only fixes an otherwise open order); the last row of a key
     gets NULL.  The result keeps the input's columns and order of columns.
+
+    The next start is looked up among the distinct start dates of a key, so a
+    key with a large share of the rows is not ordered in one task; only rows
+    that share both key and start date are.
     """
-    order = [F.col(start).asc_nulls_first()]
-    if tiebreak is not None:
-        order.append(F.col(tiebreak).asc_nulls_first())
-    w = Window.partitionBy(*keys).orderBy(*order)
-    closed = F.date_sub(F.lead(start).over(w), 1)
-    return df.select(*[closed.alias(c) if c == end else F.col(c) for c in df.columns])
+    names = [*keys, start]
+    renamed = [f"__key{i}" for i in range(len(names))]
+    starts = aggregate_for_join(df.select(*[F.col(n).alias(r) for n, r in zip(names, renamed)]), renamed)
+    in_order = Window.partitionBy(*renamed[:-1]).orderBy(F.col(renamed[-1]).asc_nulls_first())
+    following = starts.withColumn("__next", F.lead(renamed[-1]).over(in_order))
+    same_start = Window.partitionBy(*names).orderBy(F.col(tiebreak or start).desc_nulls_last())
+    ranked = df.withColumn("__last", F.row_number().over(same_start) == 1)
+    joined = ranked.join(following, [F.col(n).eqNullSafe(F.col(r)) for n, r in zip(names, renamed)])
+    closed = F.date_sub(F.when(F.col("__last"), F.col("__next")).otherwise(F.col(start)), 1)
+    return joined.select(*[closed.alias(c) if c == end else F.col(c) for c in df.columns])
 
 
 def preview_intervals(df: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
@@ -92,3 +106,18 @@ def short_product_keys(products: DataFrame, key: str = "prd_key") -> DataFrame:
     return products.select(product_key(key).alias("short_key")).where(
         F.col("short_key").isNotNull()
     ).distinct()
+
+
+def change_history(records: DataFrame, key: str, at: str) -> DataFrame:
+    """The versions of each key's data, with the dates they were valid: ``valid_from`` and ``valid_to``.
+
+    Of records sharing key and date the greatest counts.  Successive records
+    that agree in all other columns (NULL equals NULL) form one version, and a
+    value that returns later starts a new one.  A NULL date comes before every
+    date; the last version of a key is open-ended.
+    """
+    state = F.struct(*[c for c in records.columns if c not in (key, at)])
+    in_order = Window.partitionBy(key).orderBy(F.col(at).asc_nulls_first())
+    changed = greatest_row(records, [key, at]).withColumn("__new", ~state.eqNullSafe(F.lag(state).over(in_order)))
+    versions = changed.where("__new").drop("__new")
+    return versions.withColumn("valid_to", F.date_sub(F.lead(at).over(in_order), 1)).withColumnRenamed(at, "valid_from")

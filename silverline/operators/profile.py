@@ -11,6 +11,7 @@ sketch per column, merged across tasks.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +40,17 @@ def _cells(name: str, df: DataFrame) -> DataFrame:
     )
 
 
+def _all_cells(tables: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The cells of all tables, and one NULL cell per column, which keeps the columns of empty tables in a profile."""
+    parts = [_cells(name, df) for name, df in tables.items()]
+    one_row = next(iter(tables.values())).sparkSession.range(1)
+    empty = [
+        _cells(name, one_row.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields]))
+        for name, df in tables.items()
+    ]
+    return reduce(DataFrame.unionByName, parts), reduce(DataFrame.unionByName, empty)
+
+
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table column: rows, NULLs, blanks, padded values, exact distinct values, text lengths.
 
@@ -46,13 +58,10 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     and lengths are 0 or NULL for non-text columns.  Distinct values are
     compared exactly (the text form of a number or date is one-to-one).
     """
-    cells = None
-    for name, df in tables.items():
-        part = _cells(name, df)
-        cells = part if cells is None else cells.unionByName(part)
+    cells, empty = _all_cells(tables)
     pairs = cells.groupBy("table_name", "column_name", "is_text", "value").agg(
         F.count(F.lit(1)).alias("n")
-    )
+    ).unionByName(empty.withColumn("n", F.lit(0).cast("bigint")))
     v, n, text = F.col("value"), F.col("n"), F.col("is_text")
     length = F.when(text & v.isNotNull(), F.length(v))
     return pairs.groupBy("table_name", "column_name").agg(
@@ -74,10 +83,7 @@ def approx_distinct(tables: Mapping[str, DataFrame], rsd: float = 0.01) -> DataF
     group keeps the aggregation buffer small; a single aggregate with one
     sketch per column would carry all of them in every buffer.
     """
-    cells = None
-    for name, df in tables.items():
-        part = _cells(name, df)
-        cells = part if cells is None else cells.unionByName(part)
-    return cells.groupBy("table_name", "column_name").agg(
+    cells, empty = _all_cells(tables)
+    return cells.unionByName(empty).groupBy("table_name", "column_name").agg(
         F.approx_count_distinct("value", rsd).cast("double").alias("approx_distinct")
     )

@@ -14,7 +14,7 @@ location) outlive every reload:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,24 +29,6 @@ from ..sources.extracts import bronze_rows
 # Raw product keys whose rebuilt intervals the silver load shows for review.
 PREVIEW_KEYS = ("PT-WH-WH-H000000-00", "PT-WH-WH-H000000")
 
-# Diagnostics the silver load evaluates, in the order it reports them.
-DIAGNOSTICS = (
-    "check_customer_key",
-    "check_customer_name_spaces",
-    "profile_gender",
-    "check_product_key",
-    "check_product_name_spaces",
-    "check_product_cost",
-    "profile_product_line",
-    "check_product_dates",
-    "product_validity_preview",
-    "check_order_number_spaces",
-    "check_sales_orphan_customers",
-    "check_order_date_format",
-    "check_sales_date_order",
-    "check_sales_consistency",
-)
-
 
 class Warehouse:
     """Three namespaces ``<prefix>bronze``, ``<prefix>silver`` and ``<prefix>gold`` under ``root``."""
@@ -69,12 +51,6 @@ class Warehouse:
             self.spark.sql(f"DROP DATABASE IF EXISTS {ns} CASCADE")
             self.spark.sql(f"CREATE DATABASE {ns} LOCATION '{self.root}/{layer}'")
 
-    def ensure_layers(self) -> None:
-        """Create any missing namespace, keeping existing ones."""
-        for layer in LAYERS:
-            ns = self.namespace(layer)
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns} LOCATION '{self.root}/{layer}'")
-
     def create_table(self, layer: str, name: str, schema: T.StructType) -> str:
         """(Re)create one empty parquet table with the declared columns."""
         full = self.table(layer, name)
@@ -83,13 +59,17 @@ class Warehouse:
         self.spark.sql(f"CREATE TABLE {full} ({columns}) USING parquet")
         return full
 
-    def create_bronze_tables(self) -> list[str]:
-        """The six raw tables, empty."""
-        return [self.create_table("bronze", n, s) for n, s in BRONZE.items()]
+    def create_bronze_tables(self, names: Iterable[str] = tuple(BRONZE)) -> list[str]:
+        """The named raw tables, by default all six, empty."""
+        return [self.create_table("bronze", n, BRONZE[n]) for n in names]
+
+    def create_silver_tables(self, names: Iterable[str] = tuple(SILVER)) -> list[str]:
+        """The named cleansed tables, by default all six, empty, each ending in the audit column."""
+        return [self.create_table("silver", n, with_audit(SILVER[n])) for n in names]
 
-    def create_silver_tables(self) -> list[str]:
-        """The six cleansed tables (ERP included), empty, each ending in the audit column."""
-        return [self.create_table("silver", n, with_audit(s)) for n, s in SILVER.items()]
+    def tables_in(self, layer: str) -> list[str]:
+        """The names of the tables a layer holds."""
+        return [t.name for t in self.spark.catalog.listTables(self.namespace(layer)) if not t.isTemporary]
 
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.table(self.table(layer, name))
@@ -253,3 +233,22 @@ def full_rebuild(wh: Warehouse, lines: DataFrame) -> DataFrame:
     load_bronze(wh, lines)
     load_silver(wh, wh.bronze()).collect()
     return table_counts(wh)
+
+
+def reset_report(wh: Warehouse) -> DataFrame:
+    """Reset the layers and list each with its tables and rows before, and its tables after."""
+    tables = {layer: wh.tables_in(layer) for layer in LAYERS}
+    counts = count_rows(
+        wh.spark, [((layer,), wh.read(layer, name)) for layer in LAYERS for name in tables[layer]], ["layer"]
+    )
+    rows = dict.fromkeys(LAYERS, 0)
+    for count in counts.collect() if counts is not None else []:
+        rows[count["layer"]] += count["row_count"]
+    wh.reset_layers()
+    report = [
+        (layer, len(tables[layer]), rows[layer], len(wh.tables_in(layer)))
+        for layer in LAYERS if wh.spark.catalog.databaseExists(wh.namespace(layer))
+    ]
+    return wh.spark.createDataFrame(
+        report, "layer string, tables_before bigint, rows_before bigint, tables_after bigint"
+    )

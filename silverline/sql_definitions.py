@@ -225,7 +225,7 @@ NEWEST_BATCH_ROWS = {
     )
 }
 
-_CLEAN_CATEGORY = "trim(replace({0}, chr(13), ''), ' ')"
+_CLEAN_CATEGORY = "trim({0}, ' ' || chr(9) || chr(13) || chr(10))"
 SALES_BY_CATEGORY_MONTH = f"""
 WITH s AS ({SILVER_SALES}), p AS ({SILVER_PRODUCTS}),
 k AS (SELECT prd_key, min(cat_key) AS cat_key FROM p WHERE prd_key IS NOT NULL GROUP BY prd_key),
@@ -238,3 +238,115 @@ SELECT CAST(date_trunc('month', s.sls_order_dt) AS DATE) AS order_month, k.cat_k
 FROM s LEFT JOIN k ON s.sls_prd_key = k.prd_key LEFT JOIN c ON k.cat_key = c.id
 GROUP BY ALL
 """
+
+
+def _clean(column: str) -> str:
+    return _CLEAN_CATEGORY.format(column)
+
+
+def _customer_number(column: str) -> str:
+    return f"nullif(regexp_replace(replace(upper({_clean(column)}), '-', ''), '^LG', ''), '')"
+
+
+_ERP_CUSTOMERS = f"""
+SELECT {_customer_number('cid')} AS cid,
+       CASE WHEN bdate = DATE '1900-01-01' OR bdate > current_date THEN NULL ELSE bdate END AS bdate,
+       CASE WHEN upper({_clean('gen')}) IN ('F', 'FEMALE') THEN 'Female'
+            WHEN upper({_clean('gen')}) IN ('M', 'MALE') THEN 'Male' ELSE 'N/A' END AS gen
+FROM erp_cust_az12
+"""
+_ERP_LOCATIONS = f"""
+SELECT {_customer_number('cid')} AS cid,
+       CASE WHEN coalesce({_clean('cntry')}, '') = '' THEN 'N/A'
+            ELSE coalesce(n.name, {_clean('cntry')}) END AS cntry
+FROM erp_loc_a101 LEFT JOIN (VALUES
+    ('DE', 'Germany'), ('US', 'United States'), ('USA', 'United States'), ('FR', 'France'), ('CA', 'Canada'),
+    ('AU', 'Australia'), ('UK', 'United Kingdom'), ('NL', 'Netherlands'), ('ES', 'Spain'), ('JP', 'Japan'),
+    ('GERMANY', 'Germany'), ('UNITED STATES', 'United States'), ('FRANCE', 'France'), ('CANADA', 'Canada'),
+    ('AUSTRALIA', 'Australia'), ('UNITED KINGDOM', 'United Kingdom'), ('NETHERLANDS', 'Netherlands'),
+    ('SPAIN', 'Spain'), ('JAPAN', 'Japan')) n(code, name) ON upper({_clean('cntry')}) = n.code
+"""
+CLEANSED_ERP_ROWS = f"""
+SELECT 'erp_cust_az12' AS table_name, cid, bdate, gen, NULL AS cntry,
+       NULL AS id, NULL AS cat, NULL AS subcat, NULL AS maintenance FROM ({_ERP_CUSTOMERS})
+UNION ALL SELECT 'erp_loc_a101', cid, NULL, NULL, cntry, NULL, NULL, NULL, NULL FROM ({_ERP_LOCATIONS})
+UNION ALL SELECT 'erp_px_cat_g1v2', NULL, NULL, NULL, NULL, {_clean('id')}, {_clean('cat')}, {_clean('subcat')},
+       {_clean('maintenance')} FROM erp_px_cat_g1v2
+"""
+CUSTOMERS_WITH_ERP_DATA = f"""
+WITH p AS (SELECT cid, CASE WHEN count(DISTINCT bdate) = 1 THEN min(bdate) END AS bdate,
+                  CASE WHEN count(DISTINCT nullif(gen, 'N/A')) = 1 THEN min(nullif(gen, 'N/A')) END AS gen
+           FROM ({_ERP_CUSTOMERS}) GROUP BY cid),
+l AS (SELECT cid, CASE WHEN count(DISTINCT nullif(cntry, 'N/A')) = 1 THEN min(nullif(cntry, 'N/A')) END AS cntry
+      FROM ({_ERP_LOCATIONS}) GROUP BY cid)
+SELECT c.*, p.bdate, coalesce(p.gen, 'N/A') AS erp_gen, coalesce(l.cntry, 'N/A') AS cntry
+FROM ({SILVER_CUSTOMERS}) c LEFT JOIN p ON {_customer_number('c.cst_key')} = p.cid
+     LEFT JOIN l ON {_customer_number('c.cst_key')} = l.cid
+"""
+
+
+def _greatest(columns: str) -> str:
+    return "ORDER BY " + ", ".join(f"{c} DESC NULLS LAST" for c in columns.split())
+
+
+_CUSTOMER_STATE = "cst_key, cst_firstname, cst_lastname, cst_marital_status, cst_gndr"
+CUSTOMER_HISTORY = f"""
+WITH raw AS (SELECT * FROM crm_cust_info UNION ALL {coerced_source_lines('cust_info', keep='')}),
+tidy AS (SELECT cst_id, cst_key, trim(cst_firstname, ' ') AS cst_firstname, trim(cst_lastname, ' ') AS cst_lastname,
+                {_MARITAL} AS cst_marital_status, {_GENDER} AS cst_gndr, cst_create_date FROM raw WHERE cst_id <> 0),
+one AS (SELECT * FROM tidy QUALIFY row_number() OVER (PARTITION BY cst_id, cst_create_date
+        {_greatest(_CUSTOMER_STATE.replace(',', ''))}) = 1),
+changed AS (SELECT * FROM one QUALIFY row({_CUSTOMER_STATE}) IS DISTINCT FROM lag(row({_CUSTOMER_STATE}))
+            OVER (PARTITION BY cst_id ORDER BY cst_create_date NULLS FIRST))
+SELECT cst_id, {_CUSTOMER_STATE}, cst_create_date AS valid_from,
+       CAST(lead(cst_create_date) OVER (PARTITION BY cst_id ORDER BY cst_create_date NULLS FIRST) - INTERVAL 1 DAY
+            AS DATE) AS valid_to
+FROM changed
+"""
+GOLD_SALES = f"""
+WITH c AS (SELECT * FROM ({SILVER_CUSTOMERS}) QUALIFY row_number() OVER (PARTITION BY cst_id
+           {_greatest(_CUSTOMER_STATE.replace(',', '') + ' cst_create_date')}) = 1),
+u AS (SELECT * EXCLUDE (prd_end_dt) FROM ({SILVER_PRODUCTS}) WHERE prd_key <> '' AND prd_start_dt IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY prd_key, prd_start_dt
+      {_greatest('prd_id cat_key prd_nm prd_cost prd_line')}) = 1),
+p AS (SELECT *, CAST(lead(prd_start_dt) OVER (PARTITION BY prd_key ORDER BY prd_start_dt) - INTERVAL 1 DAY AS DATE)
+      AS prd_end_dt FROM u)
+SELECT s.*, c.*, p.* FROM ({SILVER_SALES}) s LEFT JOIN c ON s.sls_cust_id = c.cst_id
+LEFT JOIN p ON s.sls_prd_key = p.prd_key AND p.prd_start_dt <= s.sls_order_dt
+     AND (p.prd_end_dt IS NULL OR s.sls_order_dt <= p.prd_end_dt)
+"""
+MARGIN_BY_VERSION = f"""
+WITH t AS (SELECT sls_prd_key, prd_start_dt, CAST(coalesce(sum(sls_quantity), 0) AS BIGINT) AS quantity,
+                  CAST(coalesce(sum(sls_sales), 0) AS BIGINT) AS revenue, max(prd_cost) AS unit
+           FROM ({GOLD_SALES}) GROUP BY sls_prd_key, prd_start_dt)
+SELECT sls_prd_key, prd_start_dt, quantity, revenue, CASE WHEN unit >= 0 THEN quantity * unit END AS cost,
+       revenue - CASE WHEN unit >= 0 THEN quantity * unit END AS margin FROM t
+"""
+PRODUCTS_BOUGHT_TOGETHER = """
+WITH b AS (SELECT DISTINCT trim(sls_ord_num, ' ') AS o, sls_prd_key AS p FROM crm_sales_details
+           WHERE trim(sls_ord_num, ' ') <> '' AND sls_prd_key <> ''),
+n AS (SELECT p, count(*) AS k FROM b GROUP BY p)
+SELECT x.p AS product_a, y.p AS product_b, count(*) AS orders_together, na.k AS orders_a, nb.k AS orders_b,
+       CAST(count(*) AS DOUBLE) * (SELECT count(DISTINCT o) FROM b) / (na.k * nb.k) AS lift
+FROM b x JOIN b y ON x.o = y.o AND x.p < y.p JOIN n na ON na.p = x.p JOIN n nb ON nb.p = y.p
+GROUP BY x.p, y.p, na.k, nb.k
+"""
+COHORT_RETENTION = f"""
+WITH s AS (SELECT sls_cust_id AS c, date_trunc('month', sls_order_dt) AS m, sls_sales AS r FROM ({SILVER_SALES})
+           WHERE sls_order_dt IS NOT NULL AND sls_cust_id <> 0),
+f AS (SELECT c, min(m) AS first_month FROM s GROUP BY c),
+n AS (SELECT first_month, count(*) AS size FROM f GROUP BY first_month)
+SELECT CAST(f.first_month AS DATE) AS cohort_month,
+       CAST(date_diff('month', f.first_month, s.m) AS INTEGER) AS month_offset, count(DISTINCT s.c) AS customers,
+       count(DISTINCT s.c) / CAST(n.size AS DOUBLE) AS retention, CAST(coalesce(sum(s.r), 0) AS BIGINT) AS revenue
+FROM s JOIN f ON s.c = f.c JOIN n ON n.first_month = f.first_month
+GROUP BY f.first_month, s.m, n.size
+"""
+DAILY_REVENUE = f"""
+WITH c AS (SELECT {_clean('id')} AS id, {_clean('cat')} AS cat FROM erp_px_cat_g1v2),
+k AS (SELECT p.prd_key, min(c.cat) AS cat FROM ({SILVER_PRODUCTS}) p JOIN c ON p.cat_key = c.id
+      WHERE p.prd_key <> '' AND c.id <> '' AND c.cat <> '' GROUP BY p.prd_key)
+SELECT s.sls_order_dt AS order_date, coalesce(k.cat, 'N/A') AS category,
+       CAST(coalesce(sum(s.sls_sales), 0) AS BIGINT) AS revenue
+FROM ({SILVER_SALES}) s LEFT JOIN k ON s.sls_prd_key = k.prd_key GROUP BY 1, 2
+"""

@@ -25,6 +25,14 @@ TABLES = (
 )
 
 PAIRS = [
+    (jobs.silver_erp_rows, sql.CLEANSED_ERP_ROWS),
+    (jobs.customers_with_erp_data, sql.CUSTOMERS_WITH_ERP_DATA),
+    (jobs.customer_history, sql.CUSTOMER_HISTORY),
+    (jobs.gold_sales, sql.GOLD_SALES),
+    (jobs.product_version_margin, sql.MARGIN_BY_VERSION),
+    (jobs.product_pairs, sql.PRODUCTS_BOUGHT_TOGETHER),
+    (jobs.sales_cohort_retention, sql.COHORT_RETENTION),
+    (jobs.sales_daily_revenue, sql.DAILY_REVENUE),
     (jobs.filter_valid_customer_id, sql.VALID_CUSTOMER_IDS),
     (jobs.check_customer_name_spaces, sql.PADDED_FIRST_NAMES),
     (jobs.check_product_name_spaces, sql.PADDED_PRODUCT_NAMES),
