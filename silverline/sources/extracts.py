@@ -9,6 +9,9 @@ source (one row per source, so the joined side has a fixed size bound).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -98,6 +101,20 @@ def load_warnings(lines: DataFrame) -> DataFrame:
     )
 
 
+def _after_headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Drop the first line of every file: the first row of the block that starts the file.
+
+    A large file is read as several blocks, each whole within one task.
+    """
+    last = ""
+    for rows in batches:
+        if len(rows):
+            opened = rows["path"].where(rows["start"] == 0, "")
+            header = (opened != "") & (opened != opened.shift(fill_value=last))
+            last = opened.iloc[-1]
+            yield rows.loc[~header, ["path", "line"]]
+
+
 def scan_delimited(spark, path: str, columns: list[str], base: str | None = None) -> DataFrame:
     """Read comma-separated files by position as untyped text fields.
 
@@ -107,25 +124,17 @@ def scan_delimited(spark, path: str, columns: list[str], base: str | None = None
     the last column are ignored.  ``file_path`` is the file's path, relative
     to ``base`` when given.
 
-    Each line is read whole (the column separator is a control character that
-    text never holds) and split with the same expression the typed loads use,
-    so blank and missing fields stay distinct; the CSV reader alone would read
-    both as NULL.
+    Lines are read as plain text and split with the same expression the typed
+    loads use, so blank and missing fields stay distinct and blank lines are
+    kept; the CSV reader would merge the former and skip the latter.
     """
-    raw = (
-        spark.read.format("csv")
-        .schema("line STRING")
-        .option("header", True)
-        .option("sep", "\u0001")
-        .option("quote", "")
-        .option("lineSep", "\n")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .load(path)
-        .select(F.col("_metadata.file_path").alias("__path"), "line")
-        .where(F.col("line").isNotNull())
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.col("value").alias("line"),
     )
-    file_path = F.col("__path")
+    raw = lines.mapInPandas(_after_headers, "path string, line string")
+    file_path = F.col("path")
     if base is not None:
         prefix = base.rstrip("/") + "/"
         file_path = F.regexp_replace(file_path, "^.*?" + _escape(prefix), "")

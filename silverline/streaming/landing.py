@@ -12,7 +12,7 @@ one micro-batch.  Three jobs keep tables current:
   newest batch, ignoring files of older batches that land late.
 
 The two stateful jobs keep their tables as versions numbered by micro-batch
-(:class:`SnapshotTable` for the bronze tables, which hold one batch each;
+(:class:`NewestBatchTable` for the bronze tables, which hold one batch each;
 :class:`BucketedSnapshotTable` for the customers, so a micro-batch rewrites
 only the id buckets it touches), so a restart from the same checkpoint
 neither loses nor repeats a line.  Their updates are order-independent (newest-record and
@@ -22,16 +22,16 @@ newest-batch rules), so late files give the same final table.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..operators.cleanse import clean_customers
 from ..operators.history import latest_per_key
 from ..schemas import BRONZE, SILVER, SOURCES
-from ..sources.extracts import batch_date_of, coerce_lines, data_lines, source_lines
-from .snapshots import BucketedSnapshotTable, SnapshotTable
+from ..sources.extracts import batch_date_of, source_lines, source_of
+from .snapshots import BucketedSnapshotTable, NewestBatchTable
 
 SALES_HISTORY_KEYS = ("file_path", "line_no", "batch_date", "landed_at")
 
@@ -118,49 +118,34 @@ def stream_customer_upsert(
     _run_stateful(lines_stream, checkpoint, update)
 
 
-def bronze_tables(spark: SparkSession, root: str) -> dict[str, SnapshotTable]:
-    """One snapshot table per bronze table, each with the batch date of its rows first."""
-    tables = {}
-    for src in SOURCES:
-        schema = T.StructType([T.StructField("batch_date", T.DateType())] + list(src.schema.fields))
-        tables[src.table] = SnapshotTable(spark, f"{root.rstrip('/')}/{src.table}", schema)
-    return tables
-
-
-def newest_batch(rows: DataFrame) -> DataFrame:
-    """The rows whose batch date is the greatest among ``rows`` (a one-row aggregate joined back)."""
-    newest = rows.agg(F.max("batch_date").alias("__newest"))
-    return rows.join(F.broadcast(newest), F.col("batch_date") == F.col("__newest")).drop("__newest")
+def bronze_tables(spark: SparkSession, root: str) -> dict[str, NewestBatchTable]:
+    """One streamed table per bronze table."""
+    return {src.table: NewestBatchTable(spark, f"{root.rstrip('/')}/{src.table}", src.schema) for src in SOURCES}
 
 
 def stream_bronze_refresh(
     lines_stream: DataFrame,
-    tables: dict[str, SnapshotTable],
+    tables: dict[str, NewestBatchTable],
     checkpoint: str,
     after_commit: Callable[[int], None] | None = None,
 ) -> None:
-    """Keep every bronze snapshot table at its source's newest batch seen so far.
+    """Keep every bronze table at its source's newest batch seen so far.
 
-    A table changes only when the micro-batch holds lines of its source: the
-    held rows and the new rows are combined and only the newest batch date
-    stays, so a late file of an older batch changes nothing and a further file
-    of the current batch adds its lines.
+    A late file of an older batch changes nothing, a further file of the
+    current batch adds its lines, and a newer file with nothing but its header
+    empties the table.
     """
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        batch = batch.persist()
-        present = {r["s"] for r in batch.select(F.get(F.split("file_path", "/"), 2).alias("s")).distinct().collect()}
+        batch = batch.withColumn("__batch", batch_date_of("file_path")).persist()
+        newest = batch.groupBy(source_of("file_path").alias("source")).agg(F.max("__batch").alias("date"))
+        dates = {r["source"]: r["date"] for r in newest.collect()}
         for src in SOURCES:
-            if src.name not in present:
+            date, table = dates.get(src.name), tables[src.table]
+            if date is None or str(date) < (table.newest() or ""):
                 continue
-            table = tables[src.table]
-            new_rows = coerce_lines(
-                data_lines(batch, src.name).withColumn("batch_date", batch_date_of("file_path")),
-                src.schema,
-                keep=("batch_date",),
-            )
-            table.commit(newest_batch(table.read(before=version).unionByName(new_rows)), version)
+            rows = source_lines(batch.where(F.col("__batch") == F.lit(date)), src.name)
+            table.add(rows, str(date), batch_id)
         batch.unpersist()
         if after_commit is not None:
             after_commit(batch_id)
@@ -168,12 +153,12 @@ def stream_bronze_refresh(
     _run_stateful(lines_stream, checkpoint, update)
 
 
-def bronze_summary(tables: dict[str, SnapshotTable]) -> DataFrame:
-    """One row per bronze table: the batch date of its rows and how many it holds."""
-    out = None
-    for name, table in tables.items():
-        row = table.read().agg(
-            F.max("batch_date").alias("batch_date"), F.count(F.lit(1)).alias("row_count")
-        ).select(F.lit(name).alias("table_name"), "batch_date", "row_count")
-        out = row if out is None else out.unionByName(row)
-    return out
+def bronze_summary(tables: dict[str, NewestBatchTable]) -> DataFrame:
+    """One row per bronze table: its newest batch date and how many rows it holds."""
+    rows = [
+        table.read().agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), F.lit(table.newest()).cast("date").alias("batch_date"), "row_count"
+        )
+        for name, table in tables.items()
+    ]
+    return reduce(DataFrame.unionByName, rows)

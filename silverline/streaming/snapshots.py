@@ -1,11 +1,10 @@
-"""Versioned snapshot tables: the state a streaming job keeps between micro-batches.
+"""Versioned tables: the state a streaming job keeps between micro-batches.
 
-Each micro-batch writes the whole new state of a table to a fresh version
-folder and then records the version as committed.  Readers take the highest
-committed version.  A micro-batch replayed after a failure recomputes its
-version from the version committed before it and writes the same folder
-again, so a replay never applies a batch twice, and a crash between the data
-write and the commit record leaves the earlier version current.
+Each micro-batch writes its part of a table to a folder numbered by the
+micro-batch and then records it as committed.  A micro-batch replayed after a
+failure writes the same folder again, so a replay never applies a batch twice,
+and a crash between the data write and the commit record leaves the earlier
+state current.
 
 Commit records are empty marker files under ``_commits/``, created and listed
 through the Hadoop FileSystem API of the path, so recording or finding a
@@ -51,36 +50,39 @@ def _mark(spark: SparkSession, path: str) -> None:
     fs.create(jvm.org.apache.hadoop.fs.Path(path), True).close()
 
 
-class SnapshotTable:
-    """A table stored as numbered, immutable versions under ``path``."""
+class NewestBatchTable:
+    """A table that holds the rows of its newest batch date and grows file by file.
+
+    Every micro-batch adds its rows in a folder of their own under the batch
+    date, so nothing already stored is written again, and a replayed
+    micro-batch replaces just its own rows.  A newer date hides the older ones.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
 
-    def _commits(self) -> list[int]:
-        names = _markers(self.spark, f"{self.path}/_commits")
-        return sorted(int(n.removeprefix("v=")) for n in names if n.startswith("v="))
+    def _commits(self) -> list[str]:
+        """The committed additions as ``<batch date>/v=<version>``."""
+        return [name for name in _markers(self.spark, f"{self.path}/_commits") if "/v=" in name and "/." not in name]
 
-    def version_before(self, version: int | None = None) -> int | None:
-        """The highest committed version below ``version`` (any version when None)."""
-        found = [v for v in self._commits() if version is None or v < version]
-        return found[-1] if found else None
+    def newest(self) -> str | None:
+        """The newest batch date, as ``yyyy-MM-dd``; None before the first addition."""
+        return max((name.split("/")[0] for name in self._commits()), default=None)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The newest committed state below ``before``; empty before the first commit."""
-        v = self.version_before(before)
-        if v is None:
+    def read(self) -> DataFrame:
+        """The rows of the newest batch date; a batch without data lines leaves none."""
+        newest = self.newest()
+        paths = [f"{self.path}/data/{name}" for name in self._commits() if name.split("/")[0] == newest]
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/data/v={v}")
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def commit(self, df: DataFrame, version: int) -> None:
-        """Write ``df`` as ``version`` and then record the version as committed."""
-        df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.mode(
-            "overwrite"
-        ).parquet(f"{self.path}/data/v={version}")
-        _mark(self.spark, f"{self.path}/_commits/v={version}")
+    def add(self, df: DataFrame, batch_date: str, version: int) -> None:
+        """Write the rows that micro-batch ``version`` brings for ``batch_date`` and then record them as committed."""
+        df.write.mode("overwrite").parquet(f"{self.path}/data/{batch_date}/v={version}")
+        _mark(self.spark, f"{self.path}/_commits/{batch_date}/v={version}")
 
 
 class BucketedSnapshotTable:

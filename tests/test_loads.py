@@ -6,6 +6,7 @@ fresh folder under the session's checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections import Counter
 
@@ -145,8 +146,8 @@ def _write_text(root: str, name: str, text: str) -> None:
 def test_scan_reads_fields_by_position(spark):
     root = scratch_path(spark, "scan").removeprefix("file:")
     # Made-up extract lines: CRLF endings, blanks, \N, padding, a stray quote, short and long lines.
-    _write_text(root, "a/x.csv", 'H1,H2,H3\r\n7, a ,2025-01-02\r\n,,\r\n\\N,\\N,\\N\r\nx,"q,0000-00-00\r\nshort\r\n1,2,3,4')
-    _write_text(root, "b/y.csv", "H1,H2,H3\nz,z,z\nz,z,z")
+    _write_text(root, "a/x.csv", 'H1,H2,H3\r\n7, a ,2025-01-02\r\n,,\r\n\\N,\\N,\\N\r\nx,"q,0000-00-00\r\nshort\r\n\r\n1,2,3,4')
+    _write_text(root, "b/y.csv", "H1,H2,H3\nz,z,z\n\nz,z,z")
     got = extracts.scan_delimited(spark, f"{root}/*/*.csv", ["a", "b", "c"], base=root)
     rows = Counter(tuple(r) for r in got.collect())
     assert rows == Counter({
@@ -155,6 +156,8 @@ def test_scan_reads_fields_by_position(spark):
         ("a/x.csv", "\\N", "\\N", "\\N"): 1,
         ("a/x.csv", "x", '"q', "0000-00-00"): 1,
         ("a/x.csv", "short", None, None): 1,
+        ("a/x.csv", "", None, None): 1,
+        ("b/y.csv", "", None, None): 1,
         ("a/x.csv", "1", "2", "3"): 1,
         ("b/y.csv", "z", "z", "z"): 2,
     })
@@ -247,3 +250,39 @@ def test_newest_file_with_only_a_header_empties_the_table(spark):
     lines = spark.createDataFrame(rows, "file_path string, line_no long, line string")
     assert extracts.bronze_rows(lines, "loc_a101").count() == 0
     assert extracts.bronze_rows(lines.limit(2), "loc_a101").count() == 1
+
+
+def test_scan_finds_headers_across_blocks_and_batches(spark):
+    root = scratch_path(spark, "scan").removeprefix("file:")
+    for name in "abc":
+        _write_text(root, f"{name}.csv", "head\n" + "".join(f"{name}{i}\n" for i in range(400)))
+    names = ("spark.sql.files.maxPartitionBytes", "spark.sql.execution.arrow.maxRecordsPerBatch")
+    before = {name: spark.conf.get(name) for name in names}
+    try:
+        spark.conf.set(names[0], "700")
+        spark.conf.set(names[1], "7")
+        got = Counter(r.v for r in extracts.scan_delimited(spark, f"{root}/*.csv", ["v"]).collect())
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert got == Counter(f"{name}{i}" for name in "abc" for i in range(400))
+
+
+def test_streamed_batch_of_only_a_header_empties_its_table(spark):
+    # Made-up extract lines: a batch with one customer location, then a newer one with none.
+    path = "landing/source_erp/loc_a101/{0}/loc_a101_001.csv"
+    tables = landing.bronze_tables(spark, scratch_path(spark, "bronze"))
+    root, checkpoint = scratch_path(spark, "landing"), scratch_path(spark, "stream")
+    seen = []
+    for day, lines in [("2025-01-06", ["CID,CNTRY", "CU1,DE"]), ("2025-01-13", ["CID,CNTRY"])]:
+        rows = [(path.format(day), i, line, dt.datetime(2025, 1, 20)) for i, line in enumerate(lines, 1)]
+        spark.createDataFrame(rows, EXTRACT_LINES).write.mode("append").parquet(root)
+        landing.stream_bronze_refresh(_stream(spark, root), tables, checkpoint)
+        summary = {r.table_name: r for r in landing.bronze_summary(tables).collect()}
+        seen.append((str(summary["erp_loc_a101"].batch_date), summary["erp_loc_a101"].row_count))
+    assert seen == [("2025-01-06", 1), ("2025-01-13", 0)]
+
+
+def test_reset_leaves_three_empty_layers(spark, small):
+    got = {r.layer: (r.tables_before, r.tables_after) for r in jobs.layers_reset(spark, small).collect()}
+    assert got == {"bronze": (6, 0), "silver": (6, 0), "gold": (0, 0)}

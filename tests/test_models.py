@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from silverline import jobs
 from silverline.operators import erp
 from silverline.operators.cleanse import clean_customers, clean_products, clean_sales
 from silverline.plans import gold
+from silverline.schemas import BRONZE
 
 
 def _read(spark, folder, name):
@@ -46,22 +49,24 @@ def test_link_keeps_one_row_per_customer(spark, medium):
     assert matched > 0.9 * customers.count()
 
 
-def test_fact_rows_point_at_the_valid_version(spark, medium):
-    sales = clean_sales(_read(spark, medium, "crm_sales_details"))
-    products = clean_products(_read(spark, medium, "crm_prd_info"))
-    customers = clean_customers(_read(spark, medium, "crm_cust_info"))
-    facts = gold.fact_sales(sales, products, customers)
-    assert facts.count() == sales.count()
-    dims = gold.dim_products(products).select("product_version_id", "valid_from", "valid_to")
-    bound = facts.where(F.col("product_version_id").isNotNull()).join(dims, "product_version_id")
-    outside = bound.where(
-        (F.col("order_date") < F.col("valid_from"))
-        | (F.col("valid_to").isNotNull() & (F.col("order_date") > F.col("valid_to")))
-    )
-    assert bound.count() > 0 and outside.count() == 0
-    ids = {r[0] for r in customers.select("cst_id").distinct().collect()}
-    named = {r[0] for r in facts.select("customer_id").where(F.col("customer_id").isNotNull()).distinct().collect()}
-    assert named <= ids
+def test_star_keeps_every_sale_once(spark, medium):
+    silver = clean_sales(_read(spark, medium, "crm_sales_details"))
+    joined = jobs.gold_sales(spark, medium)
+    totals = [df.agg(F.count(F.lit(1)), F.sum("sls_sales")).first() for df in (silver, joined)]
+    assert tuple(totals[0]) == tuple(totals[1])
+    assert joined.where(F.col("prd_id").isNotNull()).count() > 0
+
+
+def test_raw_keys_sharing_a_product_number_give_one_version_per_day(spark):
+    # Made-up versions of one product number under two category prefixes.
+    raw = [
+        (1, "AA-AA-X1", "n", 5, "M", dt.date(2020, 1, 1), None),
+        (2, "BB-BB-X1", "n", 6, "M", dt.date(2021, 1, 1), None),
+        (3, "BB-BB-X1", "n", 7, "M", dt.date(2020, 1, 1), None),
+    ]
+    versions = gold.dim_products(clean_products(spark.createDataFrame(raw, BRONZE["crm_prd_info"])))
+    got = {(r.prd_id, r.prd_start_dt, r.prd_end_dt) for r in versions.collect()}
+    assert got == {(3, dt.date(2020, 1, 1), dt.date(2020, 12, 31)), (2, dt.date(2021, 1, 1), None)}
 
 
 def test_gold_and_erp_jobs_report_their_tables(spark, small):

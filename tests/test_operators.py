@@ -208,3 +208,10 @@ def test_row_issues_agree_with_the_single_checks(spark, medium):
 def test_components_of_a_long_chain(spark):
     chain = spark.range(200).selectExpr("id", "explode(array(id, id + 1)) AS key")
     assert {(r.component_id, r.component_size) for r in components(chain, "id", "key").collect()} == {(0, 200)}
+
+
+def test_profile_lists_the_columns_of_an_empty_table(spark):
+    empty = {"t": spark.createDataFrame([], "a string, b int")}
+    got = {tuple(r) for r in profile.column_profile(empty).collect()}
+    assert got == {("t", c, 0, 0, 0, 0, 0, None, None) for c in "ab"}
+    assert {tuple(r) for r in profile.approx_distinct(empty).collect()} == {("t", "a", 0.0), ("t", "b", 0.0)}
