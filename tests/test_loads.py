@@ -228,12 +228,12 @@ def test_bucketed_commit_rewrites_only_touched_buckets(spark):
 
     table = BucketedSnapshotTable(spark, scratch_path(spark, "buckets"), BRONZE["erp_loc_a101"], "cid", 8)
     first = spark.createDataFrame([(f"CU{i}", "DE") for i in range(200)], BRONZE["erp_loc_a101"])
-    table.commit(first, 0, table.touched(first))
+    table.commit(first, 0)
     update = spark.createDataFrame([("CU7", "FR")], BRONZE["erp_loc_a101"])
     touched = table.touched(update)
     assert len(touched) == 1
     rest = table.read(before=1, buckets=touched).where(F.col("cid") != "CU7")
-    table.commit(rest.unionByName(update), 1, touched)
+    table.commit(rest.unionByName(update), 1)
     versions = table.current()
     assert sorted(v for v in versions.values()) == [0] * 7 + [1]
     got = {r.cid: r.cntry for r in table.read().collect()}
