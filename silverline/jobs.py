@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from .functions.text import GENDER, MARITAL_STATUS, PRODUCT_LINE
 from .operators import checks, cleanse, erp, history, profile
 from .operators.graph import components
-from .plans import gold, merge, warehouse
+from .plans import gold, merge, warehouse, weekly
 from .schemas import BRONZE, CRM_TABLES, SOURCE_BY_TABLE
 from .session import scratch_path
 from .sources import extracts
@@ -548,3 +548,10 @@ def product_history_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge every product extract batch into the silver product history."""
     wh = new_warehouse(spark, bronze=(), silver=["crm_prd_info"])
     return merge.merge_product_batches(wh, _products(spark, folder), _lines(spark, folder))
+
+
+def warehouse_weekly_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring silver and gold up to date batch by batch from the weekly extracts; the state after each batch."""
+    wh = new_warehouse(spark, bronze=(), silver=())
+    weekly.create_refresh_tables(wh)
+    return weekly.refresh_by_batch(wh, {name: read_table(spark, folder, name) for name in CRM_TABLES}, _lines(spark, folder))

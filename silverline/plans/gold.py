@@ -36,18 +36,22 @@ def dim_products(products: DataFrame) -> DataFrame:
     return unique.withColumn("prd_end_dt", F.date_sub(following, 1))
 
 
-def write_star(wh: Warehouse, customers: DataFrame, products: DataFrame, sales: DataFrame) -> dict[str, DataFrame]:
-    """Write both dimensions and the facts (every silver order line) as gold tables and return them by name."""
-    models = {
-        "dim_customers": dim_customers(customers),
-        "dim_products": dim_products(products),
-        "fact_sales": sales,
-    }
+def _write_models(wh: Warehouse, models: dict[str, DataFrame]) -> dict[str, DataFrame]:
     for name, df in models.items():
         df.write.mode("overwrite").saveAsTable(wh.table("gold", name))
     return {name: wh.read("gold", name) for name in models}
 
 
+def write_dimensions(wh: Warehouse, customers: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
+    """Write both dimensions as gold tables and return them by name."""
+    return _write_models(wh, {"dim_customers": dim_customers(customers), "dim_products": dim_products(products)})
+
+
+def write_star(wh: Warehouse, customers: DataFrame, products: DataFrame, sales: DataFrame) -> dict[str, DataFrame]:
+    """Write both dimensions and the facts (every silver order line) as gold tables and return them by name."""
+    return write_dimensions(wh, customers, products) | _write_models(wh, {"fact_sales": sales})
+
+
 def sales_with_dimensions(star: dict[str, DataFrame]) -> DataFrame:
     """Every fact with its customer and the product version valid on its order date, NULL where there is none."""
     facts, customers = star["fact_sales"], star["dim_customers"]

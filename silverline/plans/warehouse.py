@@ -51,12 +51,15 @@ class Warehouse:
             self.spark.sql(f"DROP DATABASE IF EXISTS {ns} CASCADE")
             self.spark.sql(f"CREATE DATABASE {ns} LOCATION '{self.root}/{layer}'")
 
-    def create_table(self, layer: str, name: str, schema: T.StructType) -> str:
-        """(Re)create one empty parquet table with the declared columns."""
+    def create_table(self, layer: str, name: str, schema: T.StructType, partition: str | None = None) -> str:
+        """(Re)create one empty parquet table with the declared columns, and a date column to partition it by."""
         full = self.table(layer, name)
         self.spark.sql(f"DROP TABLE IF EXISTS {full}")
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        self.spark.sql(f"CREATE TABLE {full} ({columns}) USING parquet")
+        partitioned = f" PARTITIONED BY (`{partition}`)" if partition else ""
+        if partition:
+            columns += f", `{partition}` date"
+        self.spark.sql(f"CREATE TABLE {full} ({columns}) USING parquet{partitioned}")
         return full
 
     def create_bronze_tables(self, names: Iterable[str] = tuple(BRONZE)) -> list[str]:

@@ -37,13 +37,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, partition: str | None = None) -> DataFrame:
     """``df`` written as Parquet to the shared checkpoint folder and read back.
 
     Like :func:`checkpointed`, but later reads prune columns and push filters
     down, and the planner knows the table's size, so only a table that is
-    really small is broadcast.
+    really small is broadcast.  With ``partition``, reads that filter on this
+    column open only the matching files.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.partitionBy(*[partition] if partition else []).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
