@@ -49,8 +49,9 @@ def coerce_lines(lines: DataFrame, schema: T.StructType, keep: tuple[str, ...] =
 
     ``keep`` names input columns carried in front of the typed fields.
     """
-    fields = split_fields("line")
-    return lines.select(*keep, *coerced_columns(fields, schema))
+    # Splitting in a step of its own keeps it to once per line, not once per use.
+    split = lines.select(*keep, split_fields("line").alias("__fields"))
+    return split.select(*keep, *coerced_columns("__fields", schema))
 
 
 def source_lines(lines: DataFrame, source: str, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -87,16 +88,17 @@ def load_warnings(lines: DataFrame) -> DataFrame:
     picks the source's checks per line, so the lines are read once, with no
     shuffle; lines of an unknown source give no rows.
     """
-    fields = split_fields("line")
-    source = source_of("file_path")
+    split = data_lines(lines).select(
+        "file_path", "line_no", source_of("file_path").alias("source"), split_fields("line").alias("fields")
+    )
+    source = F.col("source")
     warnings = None
     for src in SOURCES:
-        checked = line_warnings(fields, src.schema)
+        checked = line_warnings("fields", src.schema)
         warnings = (F.when(source == src.name, checked) if warnings is None
                     else warnings.when(source == src.name, checked))
     return (
-        data_lines(lines)
-        .select("file_path", "line_no", F.explode(warnings).alias("w"))
+        split.select("file_path", "line_no", F.explode(warnings).alias("w"))
         .select("file_path", "line_no", "w.field_no", "w.column_name", "w.reason", "w.raw_value")
     )
 
