@@ -38,9 +38,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the mix takes, with ``repeats``: how often each enters the training data."""
-    repeats = mixing.mix_sources(jobs.document_sizes(docs)).select("doc_id", "repeats").distinct()
-    taken = repeats.where("repeats > 0").withColumnRenamed("doc_id", "__id")
-    return docs.drop("repeats").join(taken, F.col("doc_id").eqNullSafe(F.col("__id"))).drop("__id")
+    repeats = mixing.mix_sources(jobs.document_sizes(docs)).where("repeats > 0").select(
+        F.col("doc_id").alias("__id"), F.col("source").alias("__source"), "repeats"
+    )
+    same = F.col("doc_id").eqNullSafe(F.col("__id")) & F.col("source").eqNullSafe(F.col("__source"))
+    return docs.drop("repeats").join(repeats.distinct(), same).drop("__id", "__source")
 
 
 STAGES = [

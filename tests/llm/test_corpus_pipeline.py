@@ -26,3 +26,11 @@ def test_pipeline_accepts_rows_with_missing_values(spark, medium):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.union(odd), medium).count() > 0
         assert stage(spark, docs.limit(0), medium).count() == 0
+
+
+def test_mix_keeps_rows_that_share_an_id_apart(spark, medium):
+    # Made-up rows: every id occurs once in a small and once in a large source.
+    rows = [(i, "one two three", "en", source, 13) for i in range(40) for source in ("a", "b", "b2")[: 2 + i % 2]]
+    docs = spark.createDataFrame(rows, jobs.read_table(spark, medium, "documents").schema)
+    mixed = corpus_pipeline.mix_sources(spark, docs, medium).select("doc_id", "source")
+    assert mixed.count() == mixed.distinct().count() > 40
