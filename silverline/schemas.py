@@ -97,7 +97,6 @@ SILVER = {
 }
 
 CRM_TABLES = ("crm_cust_info", "crm_prd_info", "crm_sales_details")
-TABLES = tuple(BRONZE)
 
 
 def with_audit(schema: T.StructType) -> T.StructType:

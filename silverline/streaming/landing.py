@@ -33,8 +33,6 @@ from ..schemas import BRONZE, SILVER, SOURCES
 from ..sources.extracts import batch_date_of, source_lines, source_of
 from .snapshots import BucketedSnapshotTable, NewestBatchTable
 
-SALES_HISTORY_KEYS = ("file_path", "line_no", "batch_date", "landed_at")
-
 
 def sales_history_rows(lines: DataFrame) -> DataFrame:
     """Typed sales data lines with their file, line number, batch date and landing time."""
