@@ -6,9 +6,9 @@ failure writes the same folder again, so a replay never applies a batch twice,
 and a crash between the data write and the commit record leaves the earlier
 state current.
 
-Commit records are empty marker files under ``_commits/``, created and listed
+Commit records are small marker files under ``_commits/``, written and listed
 through the Hadoop FileSystem API of the path, so recording or finding a
-version costs a file-system call rather than a Spark job.
+version costs a few file-system calls rather than a Spark job.
 """
 
 from __future__ import annotations
@@ -44,10 +44,30 @@ def _folders(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(folder))]
 
 
-def _mark(spark: SparkSession, path: str) -> None:
-    """Create the empty marker file ``path``, replacing one already there."""
+def _mark(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create the marker file ``path``; it appears with its whole text or not at all.
+
+    A marker already there stays: a replayed micro-batch records the same.
+    """
     fs, jvm = _file_system(spark, path)
-    fs.create(jvm.org.apache.hadoop.fs.Path(path), True).close()
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    if fs.exists(target):
+        return
+    draft = jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{target.getName()}")
+    out = fs.create(draft, True)
+    out.write(text.encode())
+    out.close()
+    fs.rename(draft, target)
+
+
+def _marker_text(spark: SparkSession, path: str) -> str:
+    """The text of a marker file."""
+    fs, jvm = _file_system(spark, path)
+    stream = fs.open(jvm.org.apache.hadoop.fs.Path(path))
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
 
 
 class NewestBatchTable:
@@ -91,8 +111,8 @@ class BucketedSnapshotTable:
     A version rewrites only the buckets its new rows fall into, so a
     micro-batch costs what its buckets hold rather than the whole table.  A
     version is committed by one marker, written last, so either all of its
-    buckets count or none; the version's own folders name them.  A bucket's
-    current state is its newest committed version.
+    buckets count or none.  The marker lists the newest version of every
+    bucket, so a read opens one marker however many versions there were.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str, buckets: int) -> None:
@@ -111,21 +131,15 @@ class BucketedSnapshotTable:
         rows = self.bucket_of(df).select("__bucket").distinct().collect()
         return sorted(r["__bucket"] for r in rows)
 
-    def _commits(self) -> list[tuple[int, int]]:
-        out = []
-        for version in _markers(self.spark, f"{self.path}/_commits"):
-            for bucket in _folders(self.spark, f"{self.path}/data/{version}"):
-                if bucket.startswith("bucket="):
-                    out.append((int(version.removeprefix("v=")), int(bucket.removeprefix("bucket="))))
-        return out
-
     def current(self, before: int | None = None) -> dict[int, int]:
         """Bucket -> its newest committed version below ``before`` (any version when None)."""
-        out: dict[int, int] = {}
-        for version, bucket in self._commits():
-            if (before is None or version < before) and version > out.get(bucket, -1):
-                out[bucket] = version
-        return out
+        names = _markers(self.spark, f"{self.path}/_commits")
+        versions = [int(name.removeprefix("v=")) for name in names if name.startswith("v=")]
+        newest = max((v for v in versions if before is None or v < before), default=None)
+        if newest is None:
+            return {}
+        lines = _marker_text(self.spark, f"{self.path}/_commits/v={newest}").splitlines()
+        return {int(bucket): int(version) for bucket, version in (line.split() for line in lines)}
 
     def read(self, before: int | None = None, buckets: list[int] | None = None) -> DataFrame:
         """The committed state below ``before``, of the given buckets only when named."""
@@ -153,4 +167,7 @@ class BucketedSnapshotTable:
             .partitionBy("bucket")
             .parquet(f"{self.path}/data/v={version}")
         )
-        _mark(self.spark, f"{self.path}/_commits/v={version}")
+        names = _folders(self.spark, f"{self.path}/data/v={version}")
+        written = {int(name.removeprefix("bucket=")): version for name in names if name.startswith("bucket=")}
+        newest = self.current(before=version) | written
+        _mark(self.spark, f"{self.path}/_commits/v={version}", "".join(f"{b} {v}\n" for b, v in sorted(newest.items())))

@@ -239,6 +239,9 @@ def test_bucketed_commit_rewrites_only_touched_buckets(spark):
     got = {r.cid: r.cntry for r in table.read().collect()}
     assert len(got) == 200 and got["CU7"] == "FR" and got["CU8"] == "DE"
     assert table.read(before=1).where(F.col("cid") == "CU7").first().cntry == "DE"
+    # A replayed micro-batch leaves the table as it was.
+    table.commit(rest.unionByName(update), 1)
+    assert table.current() == versions and table.read().count() == 200
 
 
 def test_newest_file_with_only_a_header_empties_the_table(spark):
