@@ -17,22 +17,20 @@ from pyspark.sql.types import StringType
 
 from ..operators.joins import aggregate_for_join
 from ..session import stored
-from .text import word_count
 
 MIN_SITES = 10
-MIN_WORDS = 3
 SKETCH_BITS = 10
 # Estimates this many standard errors around the threshold are counted exactly.
 ERRORS = 4
 
 
 def _line_rows(docs: DataFrame) -> DataFrame:
-    """One row per line of at least ``MIN_WORDS`` words: document key, position, hash and site."""
+    """One row per line that is not blank: document key, position, hash and site."""
     lines = F.posexplode(F.split("text", "\n", -1)).alias("pos", "line")
     line = F.trim(F.regexp_replace("line", r"\s+$", ""))
     return (
         docs.select("doc_key", "doc_id", "site", lines)
-        .where(word_count(F.col("line")) >= MIN_WORDS)
+        .where(line != "")
         .select("doc_key", "doc_id", "site", "pos", F.xxhash64(line).alias("hash"))
     )
 
@@ -80,9 +78,9 @@ def drop_shared_lines(docs: DataFrame, site: Column, min_sites: int = MIN_SITES)
     the shared lines cut from ``text`` and their number in
     ``n_removed_lines``.  The copy in the document with the smallest
     ``doc_id`` stays, so nothing is lost from the corpus as a whole.  Lines
-    are compared without surrounding white space; lines of fewer than three
-    words are never cut.  Rows without a site count as one site.  NULL texts
-    stay NULL and lose nothing; repeated rows are treated alike.
+    are compared without surrounding white space; blank lines are never cut.
+    Rows without a site count as one site.  NULL texts stay NULL and lose
+    nothing; repeated rows are treated alike.
     """
     key = F.xxhash64("doc_id", "text")
     source = docs.select("doc_id", "text", F.coalesce(site.cast("string"), F.lit("")).alias("site")).where("text is not null")

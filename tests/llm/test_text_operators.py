@@ -234,6 +234,14 @@ def test_shared_lines_stay_in_one_document_only(odd):
     assert line_dedup.drop_shared_lines(odd.limit(0), F.col("source")).count() == 0
 
 
+def test_shared_lines_of_one_or_two_words_are_cut(spark):
+    # Made-up pages with a menu of short lines between blank ones.
+    rows = [(i, f"Home\n\nLog in\n \t\n{_words(i, 12)}", f"site{i}") for i in range(12)]
+    got = {r.doc_id: r for r in line_dedup.drop_shared_lines(spark.createDataFrame(rows, "doc_id long, text string, source string"), F.col("source")).collect()}
+    assert got[0].text == rows[0][1]
+    assert all(got[i].text == f"\n \t\n{_words(i, 12)}" and got[i].n_removed_lines == 2 for i in range(1, 12))
+
+
 def test_line_spread_is_exact_near_the_threshold(spark):
     rows = [(i * 100 + k, f"line number {i} here", f"site{k}") for i in (8, 9, 10, 11, 12) for k in range(i)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
