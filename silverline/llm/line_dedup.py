@@ -18,7 +18,8 @@ from pyspark.sql.types import StringType
 from ..operators.joins import aggregate_for_join
 from ..session import stored
 
-MIN_SITES = 10
+# Few enough to catch boilerplate on some of the sites only, more than copies of one page usually reach.
+MIN_SITES = 5
 SKETCH_BITS = 10
 # Estimates this many standard errors around the threshold are counted exactly.
 ERRORS = 4

@@ -242,6 +242,13 @@ def test_shared_lines_of_one_or_two_words_are_cut(spark):
     assert all(got[i].text == f"\n \t\n{_words(i, 12)}" and got[i].n_removed_lines == 2 for i in range(1, 12))
 
 
+def test_license_lines_on_a_few_sites_are_cut(spark, medium):
+    docs = jobs.shared_line_removal(spark, medium)
+    for line in ("Released under the MIT License.", "This work is licensed under the GNU General Public"):
+        assert jobs.read_table(spark, medium, "documents").where(F.col("text").contains(line)).count() > 1
+        assert docs.where(F.col("text").contains(line)).count() == 1
+
+
 def test_line_spread_is_exact_near_the_threshold(spark):
     rows = [(i * 100 + k, f"line number {i} here", f"site{k}") for i in (8, 9, 10, 11, 12) for k in range(i)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
