@@ -4,8 +4,9 @@ A random walk (the CGK embedding) over the words of an item and of a
 document's window of the same length turns few edits into few differing
 places.  Sampling some places of the walk gives hash keys on which similar
 windows agree with good probability; enough repetitions reach the target
-recall.  Every window that shares a key with an item is then checked by its
-exact word edit distance.
+recall.  Long items are hashed in parts, as the walks of a long item and its
+copy drift apart; some part is edited no more than the whole.  Every window
+that shares a key with an item is then checked by its exact word edit distance.
 
 Windows start where a run of three words also occurs in the item.  A copy with
 few enough edits always keeps a certain number of these runs, so documents
@@ -32,7 +33,9 @@ MIN_SIMILARITY = 0.8
 MIN_ITEM_WORDS = 8
 SEED_WORDS = 3
 SAMPLED_PLACES = 2
-# The share of walk places on which an item and its most edited allowed copy still agree.
+# Longer items are hashed in parts of about equal length.
+PART_WORDS = 60
+# The share of walk places on which a part and its most edited allowed copy still agree.
 AGREEING_PLACES = 0.45
 TARGET_RECALL = 0.97
 BLOCK_ITEMS = 20_000
@@ -89,17 +92,24 @@ class ItemIndex:
         self.lengths = np.array([len(words) for _, words in self.items], np.int64)
         budgets = np.array([edit_budget(n, similarity) for n in self.lengths], np.int64)
         self.least_runs = self.lengths + 1 - SEED_WORDS - SEED_WORDS * budgets
-        codes, items_of, offsets = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        parts = -(-self.lengths // PART_WORDS)
+        self.item_of_part, number_in_item = np.repeat(np.arange(len(parts)), parts), _ranges(parts)
+        whole, of = self.lengths[self.item_of_part], parts[self.item_of_part]
+        self.part_first = whole * number_in_item // of
+        self.part_lengths = whole * (number_in_item + 1) // of - self.part_first
+        codes, parts_of, offsets = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for number, (_, words) in enumerate(self.items):
             run = run_codes(np.array(words, np.int64))
             codes.append(run)
-            items_of.append(np.full(len(run), number))
-            offsets.append(np.arange(len(run)))
+            own = np.flatnonzero(self.item_of_part == number)
+            part = own[np.searchsorted(self.part_first[own], np.arange(len(run)), side="right") - 1]
+            parts_of.append(part)
+            offsets.append(np.arange(len(run)) - self.part_first[part])
         order = np.argsort(np.concatenate(codes), kind="stable")
-        self.codes, self.item_of, self.offset = (np.concatenate(a)[order] for a in (codes, items_of, offsets))
+        self.codes, self.part_of, self.offset = (np.concatenate(a)[order] for a in (codes, parts_of, offsets))
         words = np.concatenate([np.zeros(0, np.int64), *[np.array(w, np.int64) for _, w in self.items]])
-        starts = np.cumsum(self.lengths) - self.lengths
-        self.keys = self.walk_keys(words, starts, self.lengths)
+        starts = np.cumsum(self.part_lengths) - self.part_lengths
+        self.keys = self.walk_keys(words, starts, self.part_lengths)
 
     def numbered(self, hashed: HashedWords) -> list[np.ndarray]:
         """Each text's words as numbers; -1 for words that no item has."""
@@ -147,16 +157,20 @@ class ItemIndex:
         count[runs < 0] = 0
         hits = np.flatnonzero(count)
         which = np.repeat(first[hits], count[hits]) + _ranges(count[hits])
-        item, place = self.item_of[which], np.repeat(hits, count[hits])
+        part, place = self.part_of[which], np.repeat(hits, count[hits])
+        item = self.item_of_part[part]
         text = np.searchsorted(ends, place)
         # Each edit breaks at most three runs, so a match keeps at least this many of the item's.
         _, pair, shared = np.unique(text * len(self.items) + item, return_inverse=True, return_counts=True)
         enough = shared[pair] >= self.least_runs[item]
-        starts = np.maximum(place - self.offset[which], np.append(-1, ends)[text] + 1)
-        windows = np.unique(np.stack([text, item, starts])[:, enough], axis=1)
-        same = (self.walk_keys(words, windows[2], self.lengths[windows[1]]) == self.keys[windows[1]]).any(axis=1)
+        begins = np.append(-1, ends) + 1
+        starts = np.maximum(place - self.offset[which], begins[text])
+        windows = np.unique(np.stack([text, part, starts])[:, enough], axis=1)
+        same = (self.walk_keys(words, windows[2], self.part_lengths[windows[1]]) == self.keys[windows[1]]).any(axis=1)
+        text, part, starts = windows[:, same]
+        starts = np.maximum(starts - self.part_first[part], begins[text])
         best: dict[tuple[int, int], tuple[int, int]] = {}
-        for t, i, s in windows[:, same].T.tolist():
+        for t, i, s in np.unique(np.stack([text, self.item_of_part[part], starts]), axis=1).T.tolist():
             wanted, begin, end = self.items[i][1], int(ends[t] - len(texts[t])), int(ends[t])
             budget = edit_budget(len(wanted), self.similarity)
             if best.get((t, i), (1, 0))[0] == 0:

@@ -367,6 +367,20 @@ def test_edited_benchmark_items_are_found(spark):
     assert decontamination.find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string"), benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("length", [60, 200, 400])
+def test_edited_copies_of_long_items_are_found(length):
+    pick, found = random.Random(length), 0
+    items = [(i, _words(2000 + i, length).encode()) for i in range(100)]
+    index = decontamination.ItemIndex(items, decontamination.MIN_SIMILARITY, decontamination.repetitions())
+    for i, text in items:
+        words = text.decode().split()
+        for at in pick.sample(range(length), length // 5):
+            words[at] = _words(pick.randrange(10**6), 1).upper()
+        copy = " ".join([_words(i, 50), *words, _words(i + 99, 50)]).encode()
+        found += [m[1] for m in index.matches(index.numbered(decontamination.hash_words([copy])))] == [i]
+    assert found >= 97
+
+
 def test_exact_benchmark_items_are_all_found(spark, medium):
     benchmark = [(r.item_id, r.text) for r in jobs.read_table(spark, medium, "benchmark").collect()]
     docs = jobs.read_table(spark, medium, "documents").collect()
