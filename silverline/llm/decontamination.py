@@ -10,7 +10,8 @@ that shares a key with an item is then checked by its exact word edit distance.
 
 Windows start where a run of three words also occurs in the item.  A copy with
 few enough edits always keeps a certain number of these runs, so documents
-that share fewer with an item are passed over and no match is lost.
+that share fewer with an item are passed over and no match is lost.  Items of
+a few words are found by exact copies only.
 Items are handed to the tasks in blocks of bounded size.
 """
 
@@ -30,7 +31,8 @@ from .text import blocks_of, utf8
 from .wordhash import HashedWords, hash_words
 
 MIN_SIMILARITY = 0.8
-MIN_ITEM_WORDS = 8
+# Shorter items must occur word for word.
+MIN_EDITED_WORDS = 8
 SEED_WORDS = 3
 SAMPLED_PLACES = 2
 # Longer items are hashed in parts of about equal length.
@@ -46,6 +48,7 @@ BLOCK_BYTES = 1 << 20
 # The walk takes about two steps per word.
 WALK_STEPS = 2
 _MULTIPLIER = np.int64(0x5851F42D4C957F2D)
+_FACTORS = np.random.default_rng(11).integers(1, 1 << 62, MIN_EDITED_WORDS) | 1
 
 
 def repetitions(recall: float = TARGET_RECALL) -> int:
@@ -87,9 +90,17 @@ class ItemIndex:
         self.vocabulary = np.unique(hashed.words)
         self.known = np.zeros(1 << KNOWN_BITS, bool)
         self.known[self.vocabulary >> np.uint64(64 - KNOWN_BITS)] = True
-        texts = zip([i for i, _ in items], self.numbered(hashed), strict=True)
-        self.items = [(i, words.tolist()) for i, words in texts if len(words) >= MIN_ITEM_WORDS]
-        self.lengths = np.array([len(words) for _, words in self.items], np.int64)
+        texts = [(i, words.tolist()) for (i, _), words in zip(items, self.numbered(hashed), strict=True) if len(words)]
+        # Long items come first.
+        self.items = sorted(texts, key=lambda item: len(item[1]) < MIN_EDITED_WORDS)
+        long = [item for item in texts if len(item[1]) >= MIN_EDITED_WORDS]
+        self.short: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
+        for length in {len(words) for _, words in self.items[len(long) :]}:
+            numbers = np.array([n for n, (_, words) in enumerate(self.items) if len(words) == length])
+            wanted = np.array([self.items[n][1] for n in numbers], np.int64)
+            order = np.argsort(wanted @ _FACTORS[:length], kind="stable")
+            self.short[length] = (wanted @ _FACTORS[:length])[order], numbers[order], wanted[order]
+        self.lengths = np.array([len(words) for _, words in long], np.int64)
         budgets = np.array([edit_budget(n, similarity) for n in self.lengths], np.int64)
         self.least_runs = self.lengths + 1 - SEED_WORDS - SEED_WORDS * budgets
         parts = -(-self.lengths // PART_WORDS)
@@ -98,7 +109,7 @@ class ItemIndex:
         self.part_first = whole * number_in_item // of
         self.part_lengths = whole * (number_in_item + 1) // of - self.part_first
         codes, parts_of, offsets = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for number, (_, words) in enumerate(self.items):
+        for number, (_, words) in enumerate(long):
             run = run_codes(np.array(words, np.int64))
             codes.append(run)
             own = np.flatnonzero(self.item_of_part == number)
@@ -107,7 +118,7 @@ class ItemIndex:
             offsets.append(np.arange(len(run)) - self.part_first[part])
         order = np.argsort(np.concatenate(codes), kind="stable")
         self.codes, self.part_of, self.offset = (np.concatenate(a)[order] for a in (codes, parts_of, offsets))
-        words = np.concatenate([np.zeros(0, np.int64), *[np.array(w, np.int64) for _, w in self.items]])
+        words = np.concatenate([np.zeros(0, np.int64), *[np.array(w, np.int64) for _, w in long]])
         starts = np.cumsum(self.part_lengths) - self.part_lengths
         self.keys = self.walk_keys(words, starts, self.part_lengths)
 
@@ -145,6 +156,19 @@ class ItemIndex:
                 at += ((mixed ^ mixed >> 29) * _MULTIPLIER >> 40) & 1
         return keys
 
+    def short_matches(self, words: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(text number, item number, place): the first exact copy of each short item in a text."""
+        for length, (codes, numbers, wanted) in self.short.items():
+            if len(words) < length:
+                continue
+            windows = np.lib.stride_tricks.sliding_window_view(words, length)
+            which, place = _lookup(codes, windows @ _FACTORS[:length])
+            same = (windows[place] == wanted[which]).all(axis=1)
+            which, place = which[same], place[same]
+            text = np.searchsorted(ends, place)
+            _, first = np.unique(text * len(codes) + which, return_index=True)
+            yield from zip(text[first].tolist(), numbers[which[first]].tolist(), place[first].tolist(), strict=True)
+
     def matches(self, texts: list[np.ndarray]) -> Iterator[tuple[int, int, int, int]]:
         """(text number, item number, first word, edits): each item found in a text, at its best place."""
         if not self.items:
@@ -152,12 +176,10 @@ class ItemIndex:
         words = np.concatenate([np.append(text, -1) for text in texts])
         ends = np.cumsum([len(text) + 1 for text in texts]) - 1
         runs = run_codes(words)
-        first = np.searchsorted(self.codes, runs, side="left")
-        count = np.searchsorted(self.codes, runs, side="right") - first
-        count[runs < 0] = 0
-        hits = np.flatnonzero(count)
-        which = np.repeat(first[hits], count[hits]) + _ranges(count[hits])
-        part, place = self.part_of[which], np.repeat(hits, count[hits])
+        for t, i, s in self.short_matches(words, ends):
+            yield t, i, s - int(ends[t] - len(texts[t])), 0
+        which, place = _lookup(self.codes, runs)
+        part = self.part_of[which]
         item = self.item_of_part[part]
         text = np.searchsorted(ends, place)
         # Each edit breaks at most three runs, so a match keeps at least this many of the item's.
@@ -190,6 +212,14 @@ def _ranges(counts: np.ndarray) -> np.ndarray:
     return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
+def _lookup(codes: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of places in ``codes``, which is sorted, and in ``wanted`` that hold the same number."""
+    first = np.searchsorted(codes, wanted, side="left")
+    count = np.searchsorted(codes, wanted, side="right") - first
+    hits = np.flatnonzero(count)
+    return np.repeat(first[hits], count[hits]) + _ranges(count[hits]), np.repeat(hits, count[hits])
+
+
 def run_codes(words: np.ndarray) -> np.ndarray:
     """A number per run of three words; negative if a word is not in the vocabulary."""
     if len(words) < SEED_WORDS:
@@ -205,9 +235,9 @@ def find_benchmark_items(
 
     An item (``item_id``, ``text``) is found where some run of the document's
     words turns into it with at most ``1 - similarity`` edits per item word.
-    Case and punctuation do not count.  Items of fewer than
-    eight words are too common to be evidence and are never reported; NULL
-    and empty texts hold nothing.  A document appears once per item; repeated
+    Case and punctuation do not count.  Items of fewer than eight words are
+    found word for word only; ``item_words`` tells how much such a match says.
+    NULL and empty texts hold nothing.  A document appears once per item; repeated
     rows appear again.
     """
     items = benchmark.select("item_id", utf8(F.col("text")).alias("text")).distinct()
@@ -236,7 +266,11 @@ def find_benchmark_items(
     return reduce(DataFrame.union, [found_in_block(b) for b in range(blocks)])
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Only the documents that hold no benchmark item; rows without a ``doc_id`` are kept."""
-    found = find_benchmark_items(docs, benchmark).select("doc_id").distinct()
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_item_words: int = MIN_EDITED_WORDS) -> DataFrame:
+    """Only the documents that hold no benchmark item; rows without a ``doc_id`` are kept.
+
+    Items of fewer than ``min_item_words`` words drop nothing: an answer like
+    "yes" stands in most texts by chance.
+    """
+    found = find_benchmark_items(docs, benchmark).where(F.col("item_words") >= min_item_words).select("doc_id").distinct()
     return docs.join(found, "doc_id", "left_anti")

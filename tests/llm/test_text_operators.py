@@ -363,10 +363,22 @@ def test_edited_benchmark_items_are_found(spark):
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = decontamination.find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
     right = {(r.doc_id, r.item_id) for r in found}
-    assert right <= set(planted.items()) and len(right) >= 0.9 * len(planted)
+    short = {(i, 100) for i in planted}
+    assert short <= right <= short | set(planted.items()) and len(right - short) >= 0.9 * len(planted)
     assert decontamination.find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string"), benchmark.limit(0)).count() == 0
 
 
+def test_short_items_are_found_word_for_word(spark):
+    # Made-up questions and answers.
+    items = [(1, "Who wrote it?"), (2, "yes"), (3, "yes"), (4, "How far is the moon?"), (5, " ?"), (6, _words(1, 20))]
+    docs = [(1, "He asked: who wrote it? Who wrote it!"), (2, "How far is a moon"), (3, "Oh, YES"), (4, "who wrote"), (5, "it " + _words(1, 20))]
+    docs, benchmark = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.find_benchmark_items(docs, benchmark).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 2, 0, 3), (3, 2, 1, 0, 1), (3, 3, 1, 0, 1), (5, 6, 1, 0, 20)]
+    assert {r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()} == {1, 2, 3, 4}
+    assert {r.doc_id for r in decontamination.drop_contaminated(docs, benchmark, 3).collect()} == {2, 3, 4}
+
+
 @pytest.mark.parametrize("length", [60, 200, 400])
 def test_edited_copies_of_long_items_are_found(length):
     pick, found = random.Random(length), 0
