@@ -37,8 +37,15 @@ URL_RULES = (
     url_filter.UrlRule("allow", "com", "/fr/"),
     url_filter.UrlRule("block", "com", "/de/"),
 )
-# Hosts that announce adult content in their name.
-ADULT_HOST = r"(^|[.-])(adult|porn|xxx|sex)([.-]|$)"
+# Words by which hosts announce adult content, gambling, pill shops, advertising or spam in their name.
+UNWANTED_HOST_WORDS = (
+    "adult", "porn", "xxx", "sex",
+    "casino", "bets", "betting", "poker", "gambling",
+    "pills", "viagra",
+    "ads", "adserver",
+    "spam", "malware", "phishing",
+)
+UNWANTED_HOST = rf"(^|[.-])({'|'.join(UNWANTED_HOST_WORDS)})([.-]|$)"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -113,9 +120,9 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block every page by URL rules and a list of adult pages."""
+    """Allow or block every page by URL rules and a list of pages on unwanted hosts."""
     pages = read_table(spark, folder, "pages").select("page_id", "url")
-    listed = pages.where(url_filter.url_host(F.col("url")).rlike(ADULT_HOST)).select("url")
+    listed = pages.where(url_filter.url_host(F.col("url")).rlike(UNWANTED_HOST)).select("url")
     return url_filter.filter_urls(pages, URL_RULES, listed).drop("url")
 
 

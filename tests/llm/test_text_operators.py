@@ -324,6 +324,13 @@ def test_url_rules_and_list(spark, medium):
             assert got[i].verdict == (verdict or ("block" if named else "allow")), url
 
 
+def test_pages_of_unwanted_hosts_are_blocked(spark, medium):
+    undecided = jobs.url_verdicts(spark, medium).where("rule is null")
+    unwanted = F.col("host").rlike("casino-win|free-bets|cheap-pills|ads-track|spam-farm|adult-x")
+    assert undecided.where(unwanted).count() > 5
+    assert undecided.where(unwanted != (F.col("verdict") == "block")).count() == 0
+
+
 def test_archives_round_trip(spark, medium):
     html = "<p>" + "words " * 30
     extra = [(-1, "http://a/\r\nb ü", html), (-2, None, html), (-3, "http://c", None), (-4, "http://d", ""), (-5, "x", "\r\n\r\nWARC/1.1\r\n\r\n"), (None, "y", html)]
