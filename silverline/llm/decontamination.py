@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .text import blocks_of, utf8
+from .text import blocks_of, is_listed_document, utf8
 from .wordhash import HashedWords, hash_words
 
 MIN_SIMILARITY = 0.8
@@ -267,10 +267,11 @@ def find_benchmark_items(
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_item_words: int = MIN_EDITED_WORDS) -> DataFrame:
-    """Only the documents that hold no benchmark item; rows without a ``doc_id`` are kept.
+    """Only the documents that hold no benchmark item, judged by their own text even if they share a ``doc_id``.
 
     Items of fewer than ``min_item_words`` words drop nothing: an answer like
     "yes" stands in most texts by chance.
     """
-    found = find_benchmark_items(docs, benchmark).where(F.col("item_words") >= min_item_words).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti")
+    named = docs.select(F.struct(F.col("doc_id").alias("__id"), F.xxhash64("text").alias("__text_hash")).alias("doc_id"), "text")
+    found = find_benchmark_items(named, benchmark).where(F.col("item_words") >= min_item_words)
+    return docs.join(found.select("doc_id.*").distinct(), is_listed_document(), "left_anti")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ..operators.graph import linked_components
 from ..operators.joins import aggregate_for_join
 from ..session import stored
-from .text import utf8
+from .text import is_listed_document, utf8
 
 BITS = 64
 SEED = 42
@@ -52,14 +52,14 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (long) of every document."""
+    """``doc_id``, ``text_hash`` and ``fingerprint`` (both long) of every document."""
 
     @F.pandas_udf("long")
     def of_texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             yield pd.Series([fingerprint(t, shingle_words) for t in batch], dtype="int64")
 
-    return docs.select("doc_id", of_texts(utf8(F.col("text"))).alias("fingerprint"))
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), of_texts(utf8(F.col("text"))).alias("fingerprint"))
 
 
 def covering_masks(radius: int, bits: int = BITS) -> list[int]:
@@ -126,6 +126,18 @@ def fingerprint_links(distinct: DataFrame, radius: int) -> DataFrame:
     return links.where("a != b").distinct()
 
 
+def _grouped_rows(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """``doc_id``, ``text_hash``, ``fingerprint``, ``group`` and its smallest ``doc_id`` as ``component_id``, per row."""
+    marked = stored(fingerprints(docs, shingle_words), "fingerprints")
+    nodes = aggregate_for_join(marked, "fingerprint", F.min("doc_id").alias("first_id"))
+    links = stored(fingerprint_links(nodes.select("fingerprint"), max_distance), "fingerprint-links")
+    groups = linked_components(links, "a", "b").withColumnRenamed("node", "fingerprint")
+    grouped = nodes.join(groups, "fingerprint", "left").withColumn("group", F.coalesce("component_id", "fingerprint"))
+    smallest = aggregate_for_join(grouped, "group", F.min("first_id").alias("component_id"))
+    classes = stored(grouped.drop("component_id").join(smallest, "group").select("fingerprint", "group", "component_id"), "classes")
+    return marked.join(classes, "fingerprint")
+
+
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
@@ -137,14 +149,7 @@ def near_duplicate_groups(
     the fingerprint zero.  Rows with a NULL ``doc_id`` get a component only
     through the others; repeated rows stay repeated.
     """
-    marked = stored(fingerprints(docs, shingle_words), "fingerprints")
-    nodes = aggregate_for_join(marked, "fingerprint", F.min("doc_id").alias("first_id"))
-    links = stored(fingerprint_links(nodes.select("fingerprint"), max_distance), "fingerprint-links")
-    groups = linked_components(links, "a", "b").withColumnRenamed("node", "fingerprint")
-    grouped = nodes.join(groups, "fingerprint", "left").withColumn("group", F.coalesce("component_id", "fingerprint"))
-    smallest = aggregate_for_join(grouped, "group", F.min("first_id").alias("component_id"))
-    classes = stored(grouped.drop("component_id").join(smallest, "group").select("fingerprint", "component_id"), "classes")
-    return marked.join(classes, "fingerprint").select(
+    return _grouped_rows(docs, shingle_words, max_distance).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
@@ -152,11 +157,18 @@ def near_duplicate_groups(
 def keep_one_of_each_group(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Only the document with the smallest ``doc_id`` of each near-duplicate group, all columns kept.
+    """Exactly one row of each near-duplicate group, all columns kept.
 
-    Rows that repeat the kept ``doc_id`` stay; rows without a ``doc_id`` are
-    in no group's name and stay too.
+    It is a row with the group's smallest ``doc_id``; one without a ``doc_id``
+    stays only if the whole group has none.  Different texts that share a
+    ``doc_id`` are judged apart.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    extra = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti")
+    rows = _grouped_rows(docs, shingle_words, max_distance)
+    is_first = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    kept = aggregate_for_join(rows.where(is_first), "group", F.min("text_hash").alias("kept_hash"))
+    texts = rows.groupBy("group", "component_id", "doc_id", "text_hash").agg(F.count(F.lit(1)).alias("n")).join(kept, "group")
+    is_kept = is_first & (F.col("text_hash") == F.col("kept_hash"))
+    listed = texts.select(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__text_hash"), is_kept.alias("kept"), "n")
+    changed = stored(listed.where("not kept or n > 1"), "near-duplicates")
+    repeated = docs.join(changed.where("kept"), is_listed_document(), "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(changed, is_listed_document(), "left_anti").union(repeated)

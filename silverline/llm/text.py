@@ -26,6 +26,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def is_listed_document() -> Column:
+    """Join condition: the row's ``doc_id`` (also NULL) and ``text`` are those of ``__id`` and ``__text_hash``."""
+    return F.col("doc_id").eqNullSafe(F.col("__id")) & (F.xxhash64("text") == F.col("__text_hash"))
+
+
 def utf8(text: Column) -> Column:
     """The UTF-8 bytes of a text; no bytes for NULL."""
     return F.coalesce(text.cast("string"), F.lit("")).cast("binary")

@@ -223,6 +223,17 @@ def test_one_document_of_each_group_stays(odd):
     assert simhash.keep_one_of_each_group(odd.limit(0)).count() == 0
 
 
+def test_rows_are_judged_by_id_and_text(spark):
+    # Made-up rows: copies without an id, a repeated row, and two texts under one id.
+    a, b, c, d = (_words(i, 40) for i in range(4))
+    rows = [(1, a), (1, a), (None, a), (2, a), (2, b), (None, c), (None, c), (3, d)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in simhash.keep_one_of_each_group(docs).collect()]
+    assert Counter(kept) == Counter([(1, a), (2, b), (None, c), (3, d)])
+    clean = decontamination.drop_contaminated(docs, spark.createDataFrame([(1, a), (2, c)], "item_id long, text string"))
+    assert [tuple(r) for r in clean.orderBy("doc_id").collect()] == [(2, b), (3, d)]
+
+
 def test_shared_lines_stay_in_one_document_only(odd):
     got = {r.doc_id: r for r in line_dedup.drop_shared_lines(_clashing(odd), F.col("source")).collect()}
     footer = "the same footer line"
