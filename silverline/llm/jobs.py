@@ -2,7 +2,8 @@
 
 The folder holds one parquet file per table, ``<name>.parquet``: ``documents``
 (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic), ``pages``
-(page_id, url, html) and ``benchmark`` (item_id, text).
+(page_id, url, html), ``benchmark`` (item_id, text) and ``embeddings`` (vec_id,
+embedding, label).
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from ..session import stored
 from . import (
     decontamination,
+    html_text,
     line_dedup,
     mixing,
     quality_model,
@@ -21,6 +23,7 @@ from . import (
     substrings,
     toxicity,
     url_filter,
+    vector_codes,
     warc,
 )
 from .text import word_count
@@ -145,3 +148,19 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), score.alias("score"), (score >= GOOD_SCORE).cast("int").alias("predicted")
     )
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Short codes of all embeddings, their error, and a digest of the codebooks they refer to."""
+    codes, codebooks = vector_codes.compress_vectors(read_table(spark, folder, "embeddings"))
+    return vector_codes.with_label_error(codes).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(vector_codes.codebook_digest(codebooks)).alias("codebooks_sha256"),
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    texts = html_text.extract_main_text(pages, html_text.fit_extractor(pages))
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
