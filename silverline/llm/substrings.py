@@ -12,7 +12,8 @@ under the smallest 64-byte identifier inside it, its *anchor*; neighbouring
 windows mostly share it and form a *stretch*.  Equal windows have equal
 anchors, so a stretch whose anchor occurs nowhere else holds no repeat, and
 equal stretches repeat as a whole.  Windows are compared one by one only where
-stretches share an anchor and differ, that is near the ends of repeated passages.
+stretches share an anchor and differ, that is near the ends of repeated passages:
+there, buckets with several members are refined by sorting.
 """
 
 from __future__ import annotations
@@ -32,12 +33,12 @@ from .text import utf8
 
 LENGTH = 200
 ANCHOR_BYTES = 64
-# Longer texts are read in parts that overlap by one window.
-PART_BYTES = 1 << 20
-# Different stretches under one anchor that one task compares; anchors with more are counted window by window.
-MAX_CROWD = 1000
-# Stretches compared together.
-GROUP_STRETCHES = 20_000
+# Short texts are read together up to this size, longer ones in parts that overlap by one window.
+PART_BYTES = 1 << 18
+# Anchors whose different stretches hold more bytes than this are counted window by window.
+MAX_CROWD_BYTES = 1 << 20
+# Bytes compared together in one step of a task.
+GROUP_BYTES = 1 << 21
 _FIRST, _SECOND, _LAST = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93))
 
 
@@ -63,14 +64,15 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 class Stretches(NamedTuple):
-    """Runs of neighbouring windows with one anchor; ``inner`` marks those that may repeat within themselves."""
+    """Runs of neighbouring windows with one anchor: their piece of text, first window, number of windows, anchor
+    and a checksum of the windows; ``inner`` marks those that may repeat within themselves."""
 
+    piece: np.ndarray
     start: np.ndarray
     windows: np.ndarray
     anchor: np.ndarray
     content: np.ndarray
     inner: np.ndarray
-    names: np.ndarray
 
 
 def _refine_to(data: np.ndarray, length: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -94,43 +96,81 @@ def window_names(data: np.ndarray, length: int) -> np.ndarray:
     return names
 
 
-def stretches(data: np.ndarray, length: int) -> Stretches | None:
-    """The stretches of a text and the identifiers of all its windows; None if it is too short."""
-    if len(data) < length:
-        return None
-    by_size = dict(_refine_to(data, length))
-    anchors, names = by_size[ANCHOR_BYTES], by_size[length]
-    places = length - ANCHOR_BYTES + 1
-    smallest = _smallest(anchors, places)
-    start = np.flatnonzero(np.diff(smallest, prepend=~smallest[:1]))
-    windows = np.diff(start, append=len(smallest))
-    anchor = smallest[start]
-    # A position is an anchor if it is the smallest of some window around it.
-    padded = np.pad(smallest, places - 1, constant_values=np.uint64(0))
-    largest = ~_smallest(~padded, places)
-    chosen = anchors[np.flatnonzero(anchors == largest)]
-    twice = chosen[1:][chosen[1:] == chosen[:-1]]
-    inner = np.isin(anchor, twice) if len(twice) else np.zeros(len(anchor), bool)
-    return Stretches(start, windows, anchor, np.add.reduceat(names * _FIRST ^ names >> np.uint64(31), start), inner, names)
-
-
-def _parts(text: bytes, length: int) -> Iterator[tuple[int, Stretches]]:
-    data = np.frombuffer(text, np.uint8)
-    for begin in range(0, max(1, len(data) - length + 1), PART_BYTES):
-        found = stretches(data[begin : begin + PART_BYTES + length - 1], length)
-        if found is not None:
-            yield begin, found
-
+def repeated_starts(data: np.ndarray, is_start: np.ndarray, length: int) -> np.ndarray:
+    """Where strings of ``length`` bytes start that also start at another of the marked places, in order.
 
-def _anchors(texts: DataFrame, length: int) -> DataFrame:
-    """The ``anchor`` of every stretch; twice if the stretch may repeat within itself."""
+    Positions are sorted into buckets by their first bytes.  Every member points
+    to the first one of its bucket.  Buckets are refined by sorting their members
+    on the pointer found a fixed distance further on, and the new pointers serve
+    the next round.  Positions alone in their bucket are never sorted again.
+    """
+    size = min(ANCHOR_BYTES, length)
+    keys = window_names(data, size)
+    positions = np.arange(len(keys))
+    pointer = np.arange(len(data))
+    while True:
+        if size == length:
+            marked = is_start[positions]
+            keys, positions = keys[marked], positions[marked]
+        order = np.argsort(keys)
+        keys, positions = keys[order], positions[order]
+        first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+        members = np.diff(first, append=len(keys))
+        pointer[positions] = np.repeat(positions[first], members)
+        positions = positions[np.repeat(members > 1, members)]
+        if size == length or not len(positions):
+            return np.sort(positions)
+        distance = min(size, length - size)
+        beyond = positions + distance >= len(data)
+        later = positions[~beyond]
+        keys = pointer[later] << 32 | pointer[later + distance]
+        pointer[positions[beyond]] = positions[beyond]
+        positions = later
+        size += distance
 
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [np.repeat(f.anchor, f.inner + 1) for text in batch["text"] for _, f in _parts(text, length)]
-            yield pd.DataFrame({"anchor": np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64)})
 
-    return texts.select("text").mapInPandas(find, "anchor long")
+def stretches(pieces: list[bytes], length: int) -> Stretches:
+    """The stretches of some pieces of text, each at least ``length`` bytes long, which are read together."""
+    data = np.frombuffer(b"".join(pieces), np.uint8)
+    sizes = np.array([len(p) for p in pieces])
+    begin, counts = np.cumsum(sizes) - sizes, sizes - length + 1
+    for size, names in _refine_to(data, length):
+        if size == ANCHOR_BYTES:
+            anchors = names
+    places = length - ANCHOR_BYTES + 1
+    # Windows that reach into the next piece do not count.
+    piece = np.repeat(np.arange(len(pieces)), counts)
+    inside = np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts)
+    at = begin[piece] + inside
+    smallest = _smallest(anchors, places)[at]
+    start = np.flatnonzero((np.diff(smallest, prepend=~smallest[:1]) != 0) | (np.diff(piece, prepend=-1) != 0))
+    # A position is an anchor if it is the smallest of some window around it.
+    filed = np.zeros(len(names), np.uint64)
+    filed[at] = smallest
+    largest = ~_smallest(~np.pad(filed, places - 1, constant_values=np.uint64(0)), places)
+    chosen = np.flatnonzero(anchors == largest)
+    owned = anchors[chosen] ^ (np.searchsorted(begin, chosen, "right") - 1).astype(np.uint64) * _LAST
+    twice = owned[1:][owned[1:] == owned[:-1]]
+    anchor, piece = smallest[start], piece[start]
+    content = np.add.reduceat((names * _FIRST ^ names >> np.uint64(31))[at], start)
+    inner = np.isin(anchor ^ piece.astype(np.uint64) * _LAST, twice)
+    return Stretches(piece, inside[start], np.diff(start, append=len(smallest)), anchor, content, inner)
+
+
+def _pieces(keys: pd.Series, texts: pd.Series, length: int) -> Iterator[tuple[list[int], list[int], list[bytes]]]:
+    """Keys, offsets and bytes of texts in groups of about ``PART_BYTES``; texts too short for one window are left out."""
+    owner, offset, pieces, size = [], [], [], 0
+    for key, text in zip(keys, texts, strict=True):
+        for begin in range(0, len(text) - length + 1, PART_BYTES):
+            pieces.append(text[begin : begin + PART_BYTES + length - 1])
+            owner.append(key)
+            offset.append(begin)
+            size += len(pieces[-1])
+            if size >= PART_BYTES:
+                yield owner, offset, pieces
+                owner, offset, pieces, size = [], [], [], 0
+    if pieces:
+        yield owner, offset, pieces
 
 
 def _stretch_rows(texts: DataFrame, length: int) -> DataFrame:
@@ -138,18 +178,12 @@ def _stretch_rows(texts: DataFrame, length: int) -> DataFrame:
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            columns = [[np.zeros(0, np.int64)] for _ in range(6)]
-            for key, text in zip(batch["doc_key"], batch["text"], strict=True):
-                for begin, found in _parts(text, length):
-                    rows = (
-                        np.full(len(found.start), key), found.start + begin, found.windows,
-                        found.anchor.view(np.int64), found.content.view(np.int64), found.inner,
-                    )
-                    for column, values in zip(columns, rows, strict=True):
-                        column.append(values)
-            joined = [np.concatenate(c) for c in columns]
-            names = ["doc_key", "start", "windows", "anchor", "content", "inner"]
-            yield pd.DataFrame({n: c.astype(bool) if n == "inner" else c for n, c in zip(names, joined, strict=True)})
+            for owner, offset, pieces in _pieces(batch["doc_key"], batch["text"], length):
+                found = stretches(pieces, length)
+                yield pd.DataFrame({
+                    "doc_key": np.array(owner)[found.piece], "start": np.array(offset)[found.piece] + found.start, "windows": found.windows,
+                    "anchor": found.anchor.view(np.int64), "content": found.content.view(np.int64), "inner": found.inner,
+                })
 
     return texts.mapInPandas(find, "doc_key long, start long, windows long, anchor long, content long, inner boolean")
 
@@ -162,46 +196,58 @@ def _texts_of(texts: DataFrame, rows: DataFrame) -> DataFrame:
     return possible.join(lists, "doc_key")
 
 
+def _compare(held: list[tuple], length: int) -> pd.DataFrame:
+    """The repeated windows among some pieces of text (document, start, bytes), neighbouring ones as one row."""
+    sizes = np.array([len(piece) for *_, piece in held])
+    begin = np.cumsum(sizes) - sizes
+    piece = np.repeat(np.arange(len(held)), sizes)
+    inside = np.arange(len(piece)) - begin[piece]
+    data = np.frombuffer(b"".join(piece for *_, piece in held), np.uint8)
+    again = repeated_starts(data, inside <= sizes[piece] - length, length)
+    first = np.flatnonzero((np.diff(again, prepend=-2) != 1) | (np.diff(piece[again], prepend=-1) != 0))
+    at = again[first]
+    keys, starts = np.array([key for key, *_ in held], np.int64), np.array([start for _, start, _ in held], np.int64)
+    return pd.DataFrame({"doc_key": keys[piece[at]], "start": starts[piece[at]] + inside[at], "windows": np.diff(first, append=len(again))})
+
+
 def _same_windows_of_groups(texts: DataFrame, rows: DataFrame, length: int) -> DataFrame:
-    """Compare the windows of stretches with one anchor, many anchors per task.
+    """Compare the windows of stretches with one anchor, many anchors at a time.
 
-    Only the bytes of the stretches travel.  ``rows`` has a bounded number of
-    stretches per anchor.
+    Only the bytes of the stretches travel.  They arrive sorted by anchor and
+    are compared as soon as ``GROUP_BYTES`` have come together, so a task holds
+    that much and one anchor's stretches (``MAX_CROWD_BYTES``) at most.
     """
 
     def take(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names = ["doc_key", "start", "anchor", "piece"]
         for batch in batches:
-            found = [
-                (key, start, anchor, text[start : start + count + length - 1])
-                for key, text, *lists in batch.itertuples(index=False)
-                for start, count, anchor in zip(*lists, strict=True)
-            ]
-            yield pd.DataFrame(found, columns=["doc_key", "start", "anchor", "piece"])
-
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        sizes = group["piece"].str.len().to_numpy()
-        names = window_names(np.frombuffer(b"".join(group["piece"]), np.uint8), length)
-        counts = sizes - length + 1
-        piece = np.repeat(np.arange(len(group)), counts)
-        inside = np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts)
-        keys = names[np.repeat(np.cumsum(sizes) - sizes, counts) + inside] ^ group["anchor"].to_numpy().view(np.uint64)[piece] * _LAST
-        _, which, often = np.unique(keys, return_inverse=True, return_counts=True)
-        again = np.flatnonzero(often[which] > 1)
-        # Neighbouring windows of one piece become one row.
-        first = np.flatnonzero((np.diff(again, prepend=-2) != 1) | (np.diff(piece[again], prepend=-1) != 0))
-        at = again[first]
-        return pd.DataFrame({
-            "doc_key": group["doc_key"].to_numpy()[piece[at]], "start": group["start"].to_numpy()[piece[at]] + inside[at],
-            "windows": np.diff(first, append=len(again)),
-        })
+            found, size = [], 0
+            for key, text, *lists in batch.itertuples(index=False):
+                for start, count, anchor in zip(*lists, strict=True):
+                    found.append((key, start, anchor, text[start : start + count + length - 1]))
+                    size += count + length
+                    if size >= GROUP_BYTES:
+                        yield pd.DataFrame(found, columns=names)
+                        found, size = [], 0
+            if found:
+                yield pd.DataFrame(found, columns=names)
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, size, last = [], 0, None
+        for batch in batches:
+            for key, start, anchor, piece in batch.itertuples(index=False):
+                if size >= GROUP_BYTES and anchor != last:
+                    yield _compare(held, length)
+                    held, size = [], 0
+                held.append((key, start, piece))
+                size, last = size + len(piece), anchor
+        if held:
+            yield _compare(held, length)
 
     pieces = _texts_of(texts, rows).select("doc_key", "text", "starts", "counts", "anchors").mapInPandas(
         take, "doc_key long, start long, anchor long, piece binary"
     )
-    groups = max(1, rows.count() // GROUP_STRETCHES)
-    return pieces.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(groups))).applyInPandas(
-        compare, "doc_key long, start long, windows long"
-    )
+    return pieces.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(compare, "doc_key long, start long, windows long")
 
 
 def _same_windows_by_count(texts: DataFrame, rows: DataFrame, length: int) -> DataFrame:
@@ -229,9 +275,10 @@ def repeated_windows(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     ``texts`` has a ``doc_key`` and a binary ``text``.  Each output row stands
     for ``windows`` windows at consecutive bytes.
     """
-    anchors = _anchors(texts, length).groupBy("anchor").agg(F.count(F.lit(1)).alias("n"))
+    every = stored(_stretch_rows(texts, length), "stretches")
+    anchors = every.groupBy("anchor").agg(F.sum(F.when(F.col("inner"), 2).otherwise(1)).alias("n"))
     common = stored(anchors.where("n > 1").select(F.col("anchor").alias("shared")), "shared-anchors")
-    found = flag_possible(_stretch_rows(texts, length), F.col("anchor"), common, "__shared").where("__shared").drop("__shared")
+    found = flag_possible(every, F.col("anchor"), common, "__shared").where("__shared").drop("__shared")
     shared = stored(found.join(common, F.col("anchor") == F.col("shared")).drop("shared"), "shared-stretches")
 
     kind = ["anchor", "content", "windows"]
@@ -245,13 +292,14 @@ def repeated_windows(texts: DataFrame, length: int = LENGTH) -> DataFrame:
 
     # One example of every different stretch under an anchor that has an undecided one.
     undecided = F.max((F.col("copies") == 1).cast("int")).alias("undecided")
-    crowds = aggregate_for_join(kinds, "anchor", F.count(F.lit(1)).alias("crowd"), F.max("inner").alias("again"), undecided)
-    crowds = crowds.where("undecided = 1 and (crowd > 1 or again)").select("anchor", "crowd")
+    crowd_bytes = F.sum(F.col("windows") + length - 1).alias("bytes")
+    crowds = aggregate_for_join(kinds, "anchor", F.count(F.lit(1)).alias("crowd"), crowd_bytes, F.max("inner").alias("again"), undecided)
+    crowds = crowds.where("undecided = 1 and (crowd > 1 or again)").select("anchor", "bytes")
     examples = stored(
-        kinds.join(crowds, "anchor").select("first.doc_key", "first.start", "windows", "anchor", "crowd"), "example-stretches"
+        kinds.join(crowds, "anchor").select("first.doc_key", "first.start", "windows", "anchor", "bytes"), "example-stretches"
     )
-    few = _same_windows_of_groups(texts, examples.where(F.col("crowd") <= MAX_CROWD), length)
-    many = _same_windows_by_count(texts, examples.where(F.col("crowd") > MAX_CROWD), length)
+    few = _same_windows_of_groups(texts, examples.where(F.col("bytes") <= MAX_CROWD_BYTES), length)
+    many = _same_windows_by_count(texts, examples.where(F.col("bytes") > MAX_CROWD_BYTES), length)
     return whole.union(few).union(many)
 
 
@@ -268,7 +316,7 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     text = utf8(F.col("text"))
     keyed = docs.drop(*added).withColumn("__key", F.xxhash64("doc_id", "text")).withColumn("text", text)
     found = repeated_windows(keyed.select(F.col("__key").alias("doc_key"), "text"), length)
-    covers = aggregate_for_join(found, "doc_key", F.collect_list(F.struct("start", "windows")).alias("__covers"))
+    covers = aggregate_for_join(found, "doc_key", F.collect_set(F.struct("start", "windows")).alias("__covers"))
     covers = covers.select(F.col("doc_key").alias("__key"), F.col("__covers.start").alias("__starts"), F.col("__covers.windows").alias("__windows"))
 
     @F.pandas_udf("n_removed long, n_spans long, kept binary")
