@@ -39,9 +39,9 @@ def source_targets(
     before, after = by_cap.rowsBetween(Window.unboundedPreceding, -1), by_cap.rowsBetween(0, Window.unboundedFollowing)
     everything = Window.partitionBy()
     level = (F.sum("source_size").over(everything) - F.coalesce(F.sum("cap").over(before), F.lit(0.0))) / F.sum("weight").over(after)
-    # The first source whose own cap is above the level ends the capped ones.
+    # The first source whose own cap is above the level ends the capped ones; from there on the level only falls.
     levelled = ranked.withColumn("level", level).withColumn(
-        "level", F.min(F.when(F.col("level") * F.col("weight") <= F.col("cap"), F.struct(F.col("cap") / F.col("weight"), "level"))).over(everything)["level"]
+        "level", F.max(F.when(F.col("level") * F.col("weight") <= F.col("cap"), F.col("level"))).over(everything)
     )
     target = F.least("cap", F.coalesce(F.col("level") * F.col("weight"), F.col("cap")))
     return levelled.select("source", "source_size", target.alias("target"))
