@@ -122,10 +122,17 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
     return records.select("page_id", size.alias("payload_bytes"), digest.alias("payload_digest"), "record_type", "refers_to")
 
 
-def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block every page by URL rules and a list of pages on unwanted hosts."""
+def url_verdicts(spark: SparkSession, folder: str, blocked_urls: str | None = None) -> DataFrame:
+    """Allow or block every page by URL rules and a list of blocked URLs.
+
+    ``blocked_urls`` is the path of a Parquet table with a ``url`` column.
+    Without one, the pages whose host names unwanted content are the list.
+    """
     pages = read_table(spark, folder, "pages").select("page_id", "url")
-    listed = pages.where(url_filter.url_host(F.col("url")).rlike(UNWANTED_HOST)).select("url")
+    if blocked_urls:
+        listed = spark.read.parquet(blocked_urls)
+    else:
+        listed = pages.where(url_filter.url_host(F.col("url")).rlike(UNWANTED_HOST)).select("url")
     return url_filter.filter_urls(pages, URL_RULES, listed).drop("url")
 
 

@@ -28,7 +28,7 @@ ERRORS = 4
 def _line_rows(docs: DataFrame) -> DataFrame:
     """One row per line that is not blank: document key, position, hash and site."""
     lines = F.posexplode(F.split("text", "\n", -1)).alias("pos", "line")
-    line = F.trim(F.regexp_replace("line", r"\s+$", ""))
+    line = F.btrim("line", F.lit(" \t\n\v\f\r"))
     return (
         docs.select("doc_key", "doc_id", "site", lines)
         .where(line != "")

@@ -44,7 +44,7 @@ def url_path(url: Column) -> Column:
 
 def canonical_url(url: Column) -> Column:
     """Host without a leading ``www.`` or ``m.`` and path without trailing slashes; scheme, query and fragment go."""
-    return F.concat(F.regexp_replace(url_host(url), r"^(www|m)\.", ""), F.regexp_replace(url_path(url), "/+$", ""))
+    return F.concat(F.regexp_replace(url_host(url), r"^(www|m)\.", ""), F.rtrim(url_path(url), F.lit("/")))
 
 
 def matching_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Column:

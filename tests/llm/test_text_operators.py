@@ -6,6 +6,7 @@ import hashlib
 import itertools
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -72,9 +73,10 @@ def _brute_repeats(texts: list[bytes], length: int) -> list[tuple[int, int, byte
     return out
 
 
-@pytest.mark.parametrize("crowd", [1000, 1])
-def test_repeated_substrings_are_cut_byte_for_byte(spark, monkeypatch, crowd):
-    monkeypatch.setattr(substrings, "MAX_CROWD", crowd)
+@pytest.mark.parametrize(("crowd", "group"), [(1 << 20, 1 << 21), (1 << 20, 1), (1, 1)])
+def test_repeated_substrings_are_cut_byte_for_byte(spark, monkeypatch, crowd, group):
+    monkeypatch.setattr(substrings, "MAX_CROWD_BYTES", crowd)
+    monkeypatch.setattr(substrings, "GROUP_BYTES", group)
     pick = random.Random(3)
     pieces = [_words(s, 80) for s in range(4)] + ["ab" * 150, "z" * 230, "ü" * 150]
     texts = [None, "", "short"]
@@ -93,13 +95,39 @@ def test_repeated_substrings_are_cut_byte_for_byte(spark, monkeypatch, crowd):
     assert sum(1 for n, _, _ in want if n) > 20
 
 
-def test_repeats_across_the_parts_of_a_long_text(monkeypatch):
+def test_long_repetitive_texts_are_cut_exactly(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "MAX_CROWD_BYTES", 30_000)
+    texts = ["ab" * 20_000, "x" + "ab" * 9_000 + "y", _words(1, 30) + "abc" * 5_000, "abc" * 60 + "q" + "abc" * 70, _words(2, 40) * 30, "z" * 201]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.n_removed, r.n_spans, bytes(r.kept)) for r in substrings.cut_repeats(df).collect()}
+    assert [got[i] for i in range(len(texts))] == _brute_repeats([t.encode() for t in texts], 200)
+
+
+def test_refined_buckets_hold_the_strings_that_occur_twice():
     import numpy as np
 
-    monkeypatch.setattr(substrings, "PART_BYTES", 300)
-    text = (_words(1, 300)).encode()
-    names = np.concatenate([found.names for _, found in substrings._parts(text, 200)])
-    assert (names == substrings.stretches(np.frombuffer(text, np.uint8), 200).names).all()
+    pick = random.Random(11)
+    for _ in range(200):
+        length = pick.choice([64, 65, 100, 200, 300])
+        seeds = [bytes(pick.choices(b"ab", k=pick.randint(1, 500))) for _ in range(3)]
+        data = b"".join(pick.choice(seeds)[pick.randrange(5) :] for _ in range(pick.randint(1, 8)))
+        marks = np.array([pick.random() < 0.8 and i + length <= len(data) for i in range(len(data))], bool)
+        if len(data) < length:
+            continue
+        seen = Counter(data[i : i + length] for i in np.flatnonzero(marks))
+        want = [i for i in np.flatnonzero(marks) if seen[data[i : i + length]] > 1]
+        assert substrings.repeated_starts(np.frombuffer(data, np.uint8), marks, length).tolist() == want
+
+
+def test_texts_read_in_parts_and_together_give_the_same_repeats(spark, monkeypatch):
+    shared = _words(1, 300)
+    texts = [_words(2, 90) + shared, "short", shared[100:] + _words(3, 500), "", _words(4, 600) + shared[:900]]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    want = _brute_repeats([t.encode() for t in texts], 200)
+    for part in (300, 5000, 1 << 18):
+        monkeypatch.setattr(substrings, "PART_BYTES", part)
+        got = {r.doc_id: (r.n_removed, r.n_spans, bytes(r.kept)) for r in substrings.cut_repeats(df).collect()}
+        assert [got[i] for i in range(len(texts))] == want
 
 
 def test_repeats_in_odd_rows(odd):
@@ -301,10 +329,20 @@ def test_mix_meets_the_targets(spark):
     assert all(abs(taken[s] - want[s]) <= 200 for s in sizes)
 
 
+def test_mix_targets_of_tied_sources(spark):
+    # Sizes in proportion to the weights reach their limits together; small sources reach them first.
+    for sizes in ({"a": 500, "b": 200}, {"a": 500, "b": 200, "c": 100}, {"a": 5, "b": 2, "c": 1, "d": 9000}, {"a": 10, "b": 4, "c": 7000, "d": 10}, {"a": 0, "b": 0}):
+        for repeats in (3.0, 1.0):
+            df = spark.createDataFrame([(s, n) for s, n in sizes.items()], "source string, size long")
+            got = {r.source: r.target for r in mixing.source_targets(df, max_repeats=repeats).collect()}
+            want = _brute_targets(sizes) if repeats == 3 else sizes
+            assert got == pytest.approx(want) and min(got.values()) >= 0
+
+
 def test_mix_of_odd_rows(odd):
     sizes = jobs.document_sizes(odd)
     got = mixing.mix_sources(sizes.withColumn("target", F.lit("mine")))
-    assert got.count() == len(_odd_rows()) and got.where("repeats is null or repeats * size > 3 * size").count() == 0
+    assert got.count() == len(_odd_rows()) and got.where("repeats is null or repeats < 0 or repeats * size > 3 * size").count() == 0
     assert mixing.mix_sources(jobs.document_sizes(odd.limit(0))).count() == 0
 
 
@@ -335,6 +373,24 @@ def test_url_rules_and_list(spark, medium):
             assert got[i].verdict == (verdict or ("block" if named else "allow")), url
 
 
+def test_listed_urls_on_ordinary_hosts_are_blocked(spark, medium, tmp_path):
+    free = jobs.url_verdicts(spark, medium).where("rule is null and verdict = 'allow'").select("page_id")
+    page = jobs.read_table(spark, medium, "pages").join(free, "page_id").select("page_id", "url").orderBy("page_id").first()
+    spark.createDataFrame([(page.url,)], "url string").write.parquet(f"{tmp_path}/list")
+    blocked = jobs.url_verdicts(spark, medium, f"{tmp_path}/list").where("rule is null and verdict = 'block'").collect()
+    assert page.page_id in {r.page_id for r in blocked}
+
+
+def test_urls_and_lines_with_long_runs_take_time_in_proportion(spark):
+    text = "a" + " " * 1_000_000 + "b"
+    docs = spark.createDataFrame([(i, text, f"s{i}") for i in range(6)], "doc_id long, text string, source string")
+    start = time.perf_counter()
+    assert line_dedup.drop_shared_lines(docs, F.col("source")).agg(F.sum("n_removed_lines")).first()[0] == 5
+    url = "http://a.b/" + "/" * 1_000_000 + "c"
+    assert spark.createDataFrame([(url,)], "url string").select(F.length(url_filter.canonical_url(F.col("url")))).first()[0] == 1_000_005
+    assert time.perf_counter() - start < 20
+
+
 def test_pages_of_unwanted_hosts_are_blocked(spark, medium):
     undecided = jobs.url_verdicts(spark, medium).where("rule is null")
     unwanted = F.col("host").rlike("casino-win|free-bets|cheap-pills|ads-track|spam-farm|adult-x")
