@@ -120,6 +120,8 @@ def _after_headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def scan_delimited(spark, path: str, columns: list[str], base: str | None = None) -> DataFrame:
     """Read comma-separated files by position as untyped text fields.
 
+    ``path`` names files, a pattern of them, or a folder that is read with all
+    its subfolders; an empty folder gives no rows.
     One header line per file is skipped; quotes are ordinary characters; a
     final carriage return is dropped before splitting.  Field i is the i-th
     piece exactly ('' when blank, NULL when the line is shorter); pieces past
@@ -130,7 +132,7 @@ def scan_delimited(spark, path: str, columns: list[str], base: str | None = None
     loads use, so blank and missing fields stay distinct and blank lines are
     kept; the CSV reader would merge the former and skip the latter.
     """
-    lines = spark.read.option("lineSep", "\n").text(path).select(
+    lines = spark.read.options(lineSep="\n", recursiveFileLookup=True).text(path).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("start"),
         F.col("value").alias("line"),
