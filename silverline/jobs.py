@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.text import GENDER, MARITAL_STATUS, PRODUCT_LINE
-from .operators import checks, cleanse, erp, history, profile
+from .operators import checks, cleanse, erp, history, inclusion, profile, similar
 from .operators.graph import components
-from .plans import gold, merge, warehouse, weekly
+from .plans import changes, gold, merge, reports, warehouse, weekly
 from .schemas import BRONZE, CRM_TABLES, SOURCE_BY_TABLE
 from .session import scratch_path
 from .sources import extracts
@@ -485,6 +485,50 @@ def sales_by_category_month(spark: SparkSession, folder: str) -> DataFrame:
     return gold.sales_by_category_month(sales, products, cats)
 
 
+def _dim_customers_with_erp(spark: SparkSession, folder: str) -> DataFrame:
+    customers, *erp_tables = _customers_and_erp(spark, folder)
+    return erp.with_erp_data(gold.dim_customers(customers), *erp_tables)
+
+
+def customer_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Write one row per customer (master data, orders, revenue and rank) as a gold table and return it."""
+    wh = new_warehouse(spark, bronze=(), silver=())
+    report = reports.customer_report(_dim_customers_with_erp(spark, folder), _silver_sales(spark, folder))
+    report.write.saveAsTable(wh.table("gold", "customer_report"))
+    return wh.read("gold", "customer_report")
+
+
+def customer_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers with one birth date and similar names under different ids."""
+    customers = _dim_customers_with_erp(spark, folder)
+    return similar.similar_records(customers, "cst_id", "bdate", ("cst_firstname", "cst_lastname"))
+
+
+def sales_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Shipping days and late lines per order month and country."""
+    return reports.delivery_report(_silver_sales(spark, folder), _dim_customers_with_erp(spark, folder))
+
+
+def sales_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct customers who ordered in the last 1, 7, 30 and 365 days, per order date."""
+    return reports.active_customers(_silver_sales(spark, folder))
+
+
+def silver_column_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Which silver columns' values occur in which other silver columns."""
+    crm = {
+        "crm_cust_info": cleanse.clean_customers(_customers(spark, folder)),
+        "crm_prd_info": _silver_products(spark, folder),
+        "crm_sales_details": _silver_sales(spark, folder),
+    }
+    return inclusion.column_links(crm | _cleansed_erp(spark, folder))
+
+
+def bronze_refresh_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The records that each weekly batch adds, changes and removes in the bronze tables."""
+    return changes.refresh_changes(read_bronze(spark, folder), _lines(spark, folder))
+
+
 # Extract files.
 
 def csv_coerce_types(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ instead of the joins and expressions the jobs use.
 
 from __future__ import annotations
 
-from .schemas import SOURCE_BY_NAME, TEXT_LIMIT
+from .schemas import SILVER, SOURCE_BY_NAME, SOURCES, TEXT_LIMIT
 
 # Decoding of raw codes after trimming spaces and upper-casing.
 _MARITAL = "CASE upper(trim(cst_marital_status, ' ')) WHEN 'S' THEN 'Single' WHEN 'M' THEN 'Married' ELSE 'N/A' END"
@@ -349,3 +349,97 @@ SELECT s.sls_order_dt AS order_date, coalesce(k.cat, 'N/A') AS category,
        CAST(coalesce(sum(s.sls_sales), 0) AS BIGINT) AS revenue
 FROM ({SILVER_SALES}) s LEFT JOIN k ON s.sls_prd_key = k.prd_key GROUP BY 1, 2
 """
+
+_CUSTOMERS_ONCE = f"""
+SELECT * FROM ({CUSTOMERS_WITH_ERP_DATA}) QUALIFY row_number() OVER (PARTITION BY cst_id
+{_greatest(_CUSTOMER_STATE.replace(',', '') + ' cst_create_date')}) = 1
+"""
+CUSTOMER_REPORT = f"""
+WITH s AS (SELECT sls_cust_id, min(sls_order_dt) AS a, max(sls_order_dt) AS b,
+                  count(DISTINCT nullif(trim(sls_ord_num, ' '), '')) AS o, count(DISTINCT nullif(sls_prd_key, '')) AS p,
+                  sum(sls_quantity) AS q, sum(sls_sales) AS r FROM ({SILVER_SALES}) GROUP BY sls_cust_id)
+SELECT cst_id, cst_key, cst_firstname, cst_lastname, cst_gndr, bdate, cntry, a, b, coalesce(o, 0), coalesce(p, 0),
+       CAST(coalesce(q, 0) AS BIGINT), CAST(coalesce(r, 0) AS BIGINT), rank() OVER (ORDER BY coalesce(r, 0) DESC)
+FROM ({_CUSTOMERS_ONCE}) LEFT JOIN s ON cst_id = sls_cust_id
+"""
+
+
+def _letter_pairs(column: str) -> str:
+    padded = f"(' ' || lower({column}) || ' ')"
+    return (f"CASE WHEN {column} <> '' THEN list_transform(range(1, length({padded})), lambda i: substr({padded}, i, 2)) "
+            "ELSE CAST([] AS VARCHAR[]) END")
+
+
+SIMILAR_CUSTOMERS = f"""
+WITH c AS (SELECT cst_id, bdate, list_distinct({_letter_pairs('cst_firstname')} || {_letter_pairs('cst_lastname')}) AS p
+           FROM ({_CUSTOMERS_ONCE}) WHERE bdate IS NOT NULL),
+m AS (SELECT a.cst_id AS x, b.cst_id AS y, a.bdate, len(list_intersect(a.p, b.p)) AS k, len(a.p) + len(b.p) AS n
+      FROM c a JOIN c b ON a.bdate = b.bdate AND a.cst_id < b.cst_id)
+SELECT x, y, bdate, CAST(k AS DOUBLE) / (n - k) AS similarity FROM m WHERE n > k AND 2 * k >= n - k
+"""
+DELIVERY_REPORT = f"""
+WITH s AS (SELECT CAST(date_trunc('month', sls_order_dt) AS DATE) AS m, coalesce(cntry, 'N/A') AS c,
+                  sls_ship_dt - sls_order_dt AS d, coalesce(sls_ship_dt > sls_due_dt, false) AS late
+           FROM ({SILVER_SALES}) LEFT JOIN ({_CUSTOMERS_ONCE}) ON cst_id = sls_cust_id WHERE sls_ship_dt >= sls_order_dt),
+w AS (SELECT *, count(*) OVER (PARTITION BY m, c ORDER BY d) AS upto, count(*) OVER (PARTITION BY m, c) AS n FROM s)
+SELECT m, c, count(*), count(*) FILTER (late), CAST(min(d) FILTER (2 * upto >= n) AS INTEGER),
+       CAST(min(d) FILTER (100 * upto >= 95 * n) AS INTEGER) FROM w GROUP BY m, c
+"""
+ACTIVE_CUSTOMERS = f"""
+WITH s AS (SELECT DISTINCT sls_cust_id AS c, sls_order_dt AS d FROM ({SILVER_SALES})
+           WHERE sls_order_dt IS NOT NULL AND sls_cust_id <> 0),
+t AS (SELECT DISTINCT d AS day FROM s)
+SELECT day, count(DISTINCT c) FILTER (d = day), count(DISTINCT c) FILTER (d >= day - 6),
+       count(DISTINCT c) FILTER (d >= day - 29), count(DISTINCT c)
+FROM t JOIN s ON s.d BETWEEN t.day - 364 AND t.day GROUP BY day
+"""
+
+
+def _column_values() -> str:
+    """The distinct values of every silver column, named by table, column and kind of value."""
+    rows = {
+        "crm_cust_info": SILVER_CUSTOMERS, "crm_prd_info": SILVER_PRODUCTS, "crm_sales_details": SILVER_SALES,
+        "erp_cust_az12": _ERP_CUSTOMERS, "erp_loc_a101": _ERP_LOCATIONS,
+        "erp_px_cat_g1v2": "SELECT " + ", ".join(f"{_clean(c)} AS {c}" for c in ("id", "cat", "subcat", "maintenance")) + " FROM erp_px_cat_g1v2",
+    }
+    kinds = {"string": "text", "date": "date"}
+    return " UNION ALL ".join(
+        f"SELECT DISTINCT '{table}' AS t, '{f.name}' AS c, '{kinds.get(f.dataType.simpleString(), 'number')}' AS k, "
+        f"CAST({f.name} AS VARCHAR) AS v FROM ({rows[table]}) WHERE CAST({f.name} AS VARCHAR) <> ''"
+        for table, schema in SILVER.items() for f in schema.fields
+    )
+
+
+COLUMN_LINKS = f"""
+WITH v AS MATERIALIZED ({_column_values()}), n AS (SELECT t, c, count(*) AS n FROM v GROUP BY t, c)
+SELECT a.t, a.c, b.t, b.c, n.n, count(*), CAST(count(*) AS DOUBLE) / n.n
+FROM v a JOIN v b ON a.k = b.k AND a.v = b.v AND (a.t <> b.t OR a.c <> b.c) JOIN n ON n.t = a.t AND n.c = a.c
+GROUP BY a.t, a.c, b.t, b.c, n.n
+"""
+
+
+def _changes_of(table: str, source: str, columns: list[str]) -> str:
+    row = "CAST(row(" + ", ".join(columns) + ") AS VARCHAR)"
+    date = "try_cast(split_part(file_path, '/', 4) AS DATE)"
+    return f"""
+SELECT * FROM (WITH b AS (SELECT d, row_number() OVER (ORDER BY d) AS version FROM (SELECT DISTINCT {date} AS d FROM extract_lines
+                       WHERE split_part(file_path, '/', 3) = '{source}') WHERE d IS NOT NULL),
+r AS (SELECT 0 AS version, {columns[0]} AS k, {row} AS x FROM {table}
+      UNION ALL SELECT b.version, {columns[0]}, {row} FROM ({coerced_source_lines(source, keep='file_path')}) JOIN b ON b.d = {date}),
+s AS (SELECT version, CAST(k AS VARCHAR) AS k, list_sort(list(DISTINCT x)) AS x FROM r GROUP BY version, k),
+old AS (SELECT b.d, s.k, s.x FROM b JOIN s ON s.version = b.version - 1), new AS (SELECT b.d, s.k, s.x FROM b JOIN s ON s.version = b.version)
+SELECT '{table}' AS table_name, coalesce(new.d, old.d) AS batch_date, coalesce(new.k, old.k) AS record_key,
+       CASE WHEN old.x IS NULL THEN 'added' WHEN new.x IS NULL THEN 'removed' ELSE 'changed' END AS change
+FROM new FULL JOIN old ON new.d = old.d AND new.k IS NOT DISTINCT FROM old.k WHERE new.x IS DISTINCT FROM old.x)
+"""
+
+
+REFRESH_CHANGES = " UNION ALL ".join(_changes_of(s.table, s.name, s.schema.fieldNames()) for s in SOURCES)
+HELD_SALES_LINES = f"""
+WITH k AS (SELECT cst_id, min(t) AS since FROM (SELECT cst_id, TIMESTAMPTZ '1900-01-01 00:00:00+00' AS t FROM crm_cust_info
+           UNION ALL SELECT cst_id, landed_at FROM ({coerced_source_lines('cust_info', keep='landed_at')})) GROUP BY cst_id),
+s AS (SELECT {_SALES_COLS}, CAST(NULL AS TIMESTAMPTZ) AS arrived_at FROM crm_sales_details
+      UNION ALL SELECT {_SALES_COLS}, landed_at FROM ({coerced_source_lines('sales_details', keep='landed_at')}))
+SELECT s.*, k.since AS released_at FROM s LEFT JOIN k ON k.cst_id = s.sls_cust_id
+WHERE s.sls_cust_id <> 0 AND (k.since IS NULL OR k.since > coalesce(s.arrived_at, TIMESTAMPTZ '1900-01-01 00:00:00+00'))
+"""

@@ -59,11 +59,12 @@ def stream_sales_history(lines_stream: DataFrame, table_path: str, checkpoint: s
     query.awaitTermination()
 
 
-def _run_stateful(
+def run_stateful(
     lines_stream: DataFrame,
     checkpoint: str,
     update: Callable[[DataFrame, int], None],
 ) -> None:
+    """Hand every micro-batch and its number to ``update`` until the source has nothing new."""
     query = (
         lines_stream.writeStream.foreachBatch(update)
         .option("checkpointLocation", checkpoint)
@@ -113,7 +114,7 @@ def stream_customer_upsert(
         if after_commit is not None:
             after_commit(batch_id)
 
-    _run_stateful(lines_stream, checkpoint, update)
+    run_stateful(lines_stream, checkpoint, update)
 
 
 def bronze_tables(spark: SparkSession, root: str) -> dict[str, NewestBatchTable]:
@@ -148,7 +149,7 @@ def stream_bronze_refresh(
         if after_commit is not None:
             after_commit(batch_id)
 
-    _run_stateful(lines_stream, checkpoint, update)
+    run_stateful(lines_stream, checkpoint, update)
 
 
 def bronze_summary(tables: dict[str, NewestBatchTable]) -> DataFrame:

@@ -131,11 +131,14 @@ class BucketedSnapshotTable:
         rows = self.bucket_of(df).select("__bucket").distinct().collect()
         return sorted(r["__bucket"] for r in rows)
 
+    def versions(self) -> list[int]:
+        """The committed versions, in no particular order."""
+        names = _markers(self.spark, f"{self.path}/_commits")
+        return [int(name.removeprefix("v=")) for name in names if name.startswith("v=")]
+
     def current(self, before: int | None = None) -> dict[int, int]:
         """Bucket -> its newest committed version below ``before`` (any version when None)."""
-        names = _markers(self.spark, f"{self.path}/_commits")
-        versions = [int(name.removeprefix("v=")) for name in names if name.startswith("v=")]
-        newest = max((v for v in versions if before is None or v < before), default=None)
+        newest = max((v for v in self.versions() if before is None or v < before), default=None)
         if newest is None:
             return {}
         lines = _marker_text(self.spark, f"{self.path}/_commits/v={newest}").splitlines()

@@ -33,6 +33,12 @@ PAIRS = [
     (jobs.product_pairs, sql.PRODUCTS_BOUGHT_TOGETHER),
     (jobs.sales_cohort_retention, sql.COHORT_RETENTION),
     (jobs.sales_daily_revenue, sql.DAILY_REVENUE),
+    (jobs.customer_report, sql.CUSTOMER_REPORT),
+    (jobs.customer_duplicates, sql.SIMILAR_CUSTOMERS),
+    (jobs.sales_delivery_report, sql.DELIVERY_REPORT),
+    (jobs.sales_active_customers, sql.ACTIVE_CUSTOMERS),
+    (jobs.silver_column_links, sql.COLUMN_LINKS),
+    (jobs.bronze_refresh_changes, sql.REFRESH_CHANGES),
     (jobs.filter_valid_customer_id, sql.VALID_CUSTOMER_IDS),
     (jobs.check_customer_name_spaces, sql.PADDED_FIRST_NAMES),
     (jobs.check_product_name_spaces, sql.PADDED_PRODUCT_NAMES),
@@ -123,6 +129,26 @@ def test_job_matches_sql(spark, connections, job, statement):
         assert got == want, (folder, list((got - want).items())[:3], list((want - got).items())[:3])
 
 
+def test_held_lines_match_sql(spark, connections):
+    from pyspark.sql import functions as F
+
+    from silverline.session import scratch_path
+    from silverline.sources.extracts import source_lines
+    from silverline.streaming.held_lines import HeldLines, start_held_lines
+
+    for folder, con in connections.items():
+        table = HeldLines(spark, scratch_path(spark, "held"), buckets=3)
+        start_held_lines(table, jobs.read_table(spark, folder, "crm_cust_info"), jobs.read_table(spark, folder, "crm_sales_details"))
+        lines = jobs.read_table(spark, folder, "extract_lines")
+        cut = "landed_at < timestamp'2025-01-20 00:00:00'"
+        for version, part in [(1, lines.where(cut)), (2, lines.where(f"not ({cut})")), (2, lines.where(f"not ({cut})"))]:
+            customers = source_lines(part, "cust_info", keep=("landed_at",))
+            sales = source_lines(part, "sales_details", keep=("landed_at",)).withColumnRenamed("landed_at", "arrived_at")
+            table.advance(customers, sales, version)
+        got, want = _rows(table.read().collect()), _rows(con.execute(sql.HELD_SALES_LINES).fetchall())
+        assert got == want and any(r[-1] for r in got) and not all(r[-1] for r in got)
+
+
 def test_every_check_flags_some_rows_and_passes_others(spark, medium):
     for job, table in [
         (jobs.check_customer_name_spaces, "crm_cust_info"),
