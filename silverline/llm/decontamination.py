@@ -10,8 +10,9 @@ that shares a key with an item is then checked by its exact word edit distance.
 
 Windows start where a run of three words also occurs in the item.  A copy with
 few enough edits always keeps a certain number of these runs, so documents
-that share fewer with an item are passed over and no match is lost.  Items of
-a few words are found by exact copies only.
+that share fewer with an item are passed over and no match is lost.  Shorter
+items are looked up by runs of two words, and those too short for even one
+edit by all their words.
 Items are handed to the tasks in blocks of bounded size.
 """
 
@@ -31,14 +32,17 @@ from .text import blocks_of, is_listed_document, utf8
 from .wordhash import HashedWords, hash_words
 
 MIN_SIMILARITY = 0.8
-# Shorter items must occur word for word.
-MIN_EDITED_WORDS = 8
+# Shorter items have no edit to spare and must occur word for word.
+MIN_EDITED_WORDS = 5
+# An edit breaks as many runs as a run has words; items below this length keep none of three words for sure.
 SEED_WORDS = 3
+MIN_SEEDED_WORDS = 8
 SAMPLED_PLACES = 2
 # Longer items are hashed in parts of about equal length.
 PART_WORDS = 60
-# The share of walk places on which a part and its most edited allowed copy still agree.
-AGREEING_PLACES = 0.45
+# The share of walk places on which a part and its most edited allowed copy still agree, measured
+# where it is least: parts of 60 words of which every fifth is left out.
+AGREEING_PLACES = 0.34
 TARGET_RECALL = 0.97
 BLOCK_ITEMS = 20_000
 # A word is looked up only if an item has a word whose hash starts alike.
@@ -102,7 +106,8 @@ class ItemIndex:
             self.short[length] = (wanted @ _FACTORS[:length])[order], numbers[order], wanted[order]
         self.lengths = np.array([len(words) for _, words in long], np.int64)
         budgets = np.array([edit_budget(n, similarity) for n in self.lengths], np.int64)
-        self.least_runs = self.lengths + 1 - SEED_WORDS - SEED_WORDS * budgets
+        self.seed_words = np.where(self.lengths < MIN_SEEDED_WORDS, SEED_WORDS - 1, SEED_WORDS)
+        self.least_runs = self.lengths + 1 - self.seed_words * (budgets + 1)
         parts = -(-self.lengths // PART_WORDS)
         self.item_of_part, number_in_item = np.repeat(np.arange(len(parts)), parts), _ranges(parts)
         whole, of = self.lengths[self.item_of_part], parts[self.item_of_part]
@@ -110,7 +115,7 @@ class ItemIndex:
         self.part_lengths = whole * (number_in_item + 1) // of - self.part_first
         codes, parts_of, offsets = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for number, (_, words) in enumerate(long):
-            run = run_codes(np.array(words, np.int64))
+            run = run_codes(np.array(words, np.int64), int(self.seed_words[number]))
             codes.append(run)
             own = np.flatnonzero(self.item_of_part == number)
             part = own[np.searchsorted(self.part_first[own], np.arange(len(run)), side="right") - 1]
@@ -175,14 +180,14 @@ class ItemIndex:
             return
         words = np.concatenate([np.append(text, -1) for text in texts])
         ends = np.cumsum([len(text) + 1 for text in texts]) - 1
-        runs = run_codes(words)
         for t, i, s in self.short_matches(words, ends):
             yield t, i, s - int(ends[t] - len(texts[t])), 0
-        which, place = _lookup(self.codes, runs)
+        found = [_lookup(self.codes, run_codes(words, n)) for n in np.unique(self.seed_words).tolist()]
+        which, place = (np.concatenate([np.zeros(0, np.int64), *[pair[side] for pair in found]]) for side in (0, 1))
         part = self.part_of[which]
         item = self.item_of_part[part]
         text = np.searchsorted(ends, place)
-        # Each edit breaks at most three runs, so a match keeps at least this many of the item's.
+        # Each edit breaks as many runs as a run has words at most, so a match keeps at least this many of the item's.
         _, pair, shared = np.unique(text * len(self.items) + item, return_inverse=True, return_counts=True)
         enough = shared[pair] >= self.least_runs[item]
         begins = np.append(-1, ends) + 1
@@ -220,11 +225,12 @@ def _lookup(codes: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.repeat(first[hits], count[hits]) + _ranges(count[hits]), np.repeat(hits, count[hits])
 
 
-def run_codes(words: np.ndarray) -> np.ndarray:
-    """A number per run of three words; negative if a word is not in the vocabulary."""
-    if len(words) < SEED_WORDS:
+def run_codes(words: np.ndarray, length: int) -> np.ndarray:
+    """A number per run of two or three words; negative if a word is not in the vocabulary."""
+    if len(words) < length:
         return np.zeros(0, np.int64)
-    a, b, c = words[:-2], words[1:-1], words[2:]
+    # No word has the highest number, which marks runs of two.
+    a, b, c = (words[i : len(words) - length + 1 + i] if i < length else np.int64((1 << 21) - 1) for i in range(3))
     return np.where((a < 0) | (b < 0) | (c < 0), -1, (a << 42) ^ (b << 21) ^ c)
 
 
@@ -235,8 +241,8 @@ def find_benchmark_items(
 
     An item (``item_id``, ``text``) is found where some run of the document's
     words turns into it with at most ``1 - similarity`` edits per item word.
-    Case and punctuation do not count.  Items of fewer than eight words are
-    found word for word only; ``item_words`` tells how much such a match says.
+    Case and punctuation do not count.  Items of fewer than five words have no
+    edit to spare; ``item_words`` tells how much such a match says.
     NULL and empty texts hold nothing.  A document appears once per item; repeated
     rows appear again.
     """

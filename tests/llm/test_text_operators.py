@@ -442,29 +442,64 @@ def test_edited_benchmark_items_are_found(spark):
     assert decontamination.find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string"), benchmark.limit(0)).count() == 0
 
 
-def test_short_items_are_found_word_for_word(spark):
+def test_short_items_are_found(spark):
     # Made-up questions and answers.
     items = [(1, "Who wrote it?"), (2, "yes"), (3, "yes"), (4, "How far is the moon?"), (5, " ?"), (6, _words(1, 20))]
-    docs = [(1, "He asked: who wrote it? Who wrote it!"), (2, "How far is a moon"), (3, "Oh, YES"), (4, "who wrote"), (5, "it " + _words(1, 20))]
+    docs = [(1, "He asked: who wrote it? Who wrote it!"), (2, "How far is moon"), (3, "Oh, YES"), (4, "who wrote"), (5, "it " + _words(1, 20))]
     docs, benchmark = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
     found = decontamination.find_benchmark_items(docs, benchmark).collect()
-    assert sorted(map(tuple, found)) == [(1, 1, 2, 0, 3), (3, 2, 1, 0, 1), (3, 3, 1, 0, 1), (5, 6, 1, 0, 20)]
-    assert {r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()} == {1, 2, 3, 4}
-    assert {r.doc_id for r in decontamination.drop_contaminated(docs, benchmark, 3).collect()} == {2, 3, 4}
+    # Five words have one edit to spare, fewer have none.
+    assert sorted(map(tuple, found)) == [(1, 1, 2, 0, 3), (2, 4, 0, 1, 5), (3, 2, 1, 0, 1), (3, 3, 1, 0, 1), (5, 6, 1, 0, 20)]
+    assert {r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()} == {1, 3, 4}
+    assert {r.doc_id for r in decontamination.drop_contaminated(docs, benchmark, 3).collect()} == {3, 4}
+
+
+def _with_edits(words: list[str], kind: str, edits: int, pick: random.Random) -> list[str]:
+    """Swap, leave out or add made-up words at different places."""
+    out = list(words)
+    for at in sorted(pick.sample(range(len(words)), edits), reverse=True):
+        new = [] if kind == "left out" else [_words(pick.randrange(10**6), 1).upper()]
+        out[at : at + (kind != "added")] = new
+    return out
 
 
-@pytest.mark.parametrize("length", [60, 200, 400])
-def test_edited_copies_of_long_items_are_found(length):
-    pick, found = random.Random(length), 0
-    items = [(i, _words(2000 + i, length).encode()) for i in range(100)]
+@pytest.mark.parametrize("kind", ["swapped", "left out", "added"])
+@pytest.mark.parametrize("length", [5, 7, 8, 15, 30, 60, 61, 200, 400])
+def test_most_edited_copies_are_found_at_every_length(length, kind):
+    pick = random.Random(length)
+    items = [(i, _words(2000 + i, length).encode()) for i in range(200)]
     index = decontamination.ItemIndex(items, decontamination.MIN_SIMILARITY, decontamination.repetitions())
-    for i, text in items:
-        words = text.decode().split()
-        for at in pick.sample(range(length), length // 5):
-            words[at] = _words(pick.randrange(10**6), 1).upper()
-        copy = " ".join([_words(i, 50), *words, _words(i + 99, 50)]).encode()
-        found += [m[1] for m in index.matches(index.numbered(decontamination.hash_words([copy])))] == [i]
-    assert found >= 97
+    copies = [
+        " ".join([_words(i, 50), *_with_edits(text.decode().split(), kind, decontamination.edit_budget(length), pick), _words(i + 99, 50)]).encode()
+        for i, text in items
+    ]
+    found = {(text, index.items[item][0]) for text, item, *_ in index.matches(index.numbered(decontamination.hash_words(copies)))}
+    assert sum((i, i) in found for i in range(200)) >= 194
+
+
+def _edits_within(item: list[str], text: list[str]) -> int:
+    """The fewest word edits that turn some run of the text into the item."""
+    row = [0] * (len(text) + 1)
+    for i, word in enumerate(item, 1):
+        above, row = row, [i]
+        for j, other in enumerate(text, 1):
+            row.append(min(above[j - 1] + (word != other), above[j] + 1, row[j - 1] + 1))
+    return min(row)
+
+
+def test_found_items_equal_a_search_of_all_edits(spark):
+    pick = random.Random(21)
+    names = [_words(i, 1) for i in range(12)]
+    items = [(i, " ".join(pick.choices(names, k=pick.choice([1, 4, 5, 6, 8, 10, 15])))) for i in range(25)]
+    docs = [(i, " ".join(pick.choices(names, k=40) + _with_edits(pick.choice(items)[1].split(), pick.choice(["swapped", "left out", "added"]), 1, pick)))
+            for i in range(40)]
+    found = decontamination.find_benchmark_items(*(spark.createDataFrame(t, f"{k} long, text string") for t, k in ((docs, "doc_id"), (items, "item_id"))))
+    got = {(r.doc_id, r.item_id) for r in found.collect()}
+    want = {
+        (d, i) for d, text in docs for i, item in items
+        if _edits_within(item.lower().split(), text.lower().split()) <= decontamination.edit_budget(len(item.split()))
+    }
+    assert got <= want and len(got) >= 0.97 * len(want) > 20
 
 
 def test_exact_benchmark_items_are_all_found(spark, medium):
