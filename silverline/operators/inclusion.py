@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+SET_BITS = 60
+
+
 def _kind(data_type: T.DataType) -> str:
     return "number" if isinstance(data_type, T.IntegralType) else data_type.simpleString()
 
@@ -26,16 +29,27 @@ def column_links(tables: Mapping[str, DataFrame]) -> DataFrame:
     with the same set are then only counted, so what follows has one row per
     such set, however long the tables are.
     """
+    columns = [(name, f.name) for name, df in tables.items() for f in df.schema.fields]
+    number = {column: i for i, column in enumerate(columns)}
     values = [
         df.select(F.explode(F.array(*[
-            F.struct(F.lit(_kind(f.dataType)).alias("kind"), F.col(f.name).cast("string").alias("value"), F.lit(name).alias("t"), F.lit(f.name).alias("c"))
+            F.struct(F.lit(_kind(f.dataType)).alias("kind"), F.col(f.name).cast("string").alias("value"), F.lit(number[name, f.name]).alias("i"))
             for f in df.schema.fields
         ])).alias("v")).select("v.*")
         for name, df in tables.items()
     ]
     everything = reduce(DataFrame.union, values).where("value is not null and value != ''")
-    owners = everything.groupBy("kind", "value").agg(F.sort_array(F.collect_set(F.struct("t", "c"))).alias("columns"))
-    counted = owners.groupBy("columns").agg(F.count(F.lit(1)).alias("n"))
+    # The set of columns as bits of a few numbers, which aggregate faster than lists.
+    sets = [f"set{k}" for k in range(-(-len(columns) // SET_BITS))]
+    bits = [
+        F.bit_or(F.when(F.floor(F.col("i") / SET_BITS) == k, F.call_function("shiftleft", F.lit(1).cast("long"), F.col("i") % SET_BITS)).otherwise(F.lit(0).cast("long"))).alias(s)
+        for k, s in enumerate(sets)
+    ]
+    owners = everything.groupBy("kind", "value").agg(*bits)
+    members = F.array(*[
+        F.when(F.getbit(sets[i // SET_BITS], F.lit(i % SET_BITS)) == 1, F.struct(F.lit(t).alias("t"), F.lit(c).alias("c"))) for i, (t, c) in enumerate(columns)
+    ])
+    counted = owners.groupBy(*sets).agg(F.count(F.lit(1)).alias("n")).select(F.array_compact(members).alias("columns"), "n")
     first = counted.select("columns", "n", F.explode("columns").alias("first"))
     pairs = first.select("first", "n", F.explode("columns").alias("second")).groupBy("first", "second").agg(F.sum("n").alias("n"))
     sizes = pairs.where("first = second").select("first", F.col("n").alias("distinct_values"))
