@@ -28,6 +28,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import stored
 from .text import blocks_of, is_listed_document, utf8
 from .wordhash import HashedWords, hash_words
 
@@ -280,4 +281,6 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_item_words: int
     """
     named = docs.select(F.struct(F.col("doc_id").alias("__id"), F.xxhash64("text").alias("__text_hash")).alias("doc_id"), "text")
     found = find_benchmark_items(named, benchmark).where(F.col("item_words") >= min_item_words)
-    return docs.join(found.select("doc_id.*").distinct(), is_listed_document(), "left_anti")
+    # Stored first, so that the planner sees how few they are and need not shuffle the documents.
+    listed = stored(found.select("doc_id.*").distinct(), "contaminated")
+    return docs.join(listed, is_listed_document(), "left_anti")

@@ -101,10 +101,15 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_hash() -> Column:
+    """The hash by which a mix picks documents: fixed per id, so reruns agree."""
+    return F.xxhash64("doc_id")
+
+
 def document_sizes(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``source``, the ``size`` in words and a fixed ``hash`` of every document, as a stored table."""
     return stored(
-        docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("doc_id").alias("hash")), "document-sizes"
+        docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), document_hash().alias("hash")), "document-sizes"
     )
 
 

@@ -72,12 +72,14 @@ def _without_lines(text: pd.Series, positions: pd.Series) -> pd.Series:
     return pd.Series([cut(t, p) for t, p in zip(text, positions, strict=True)], dtype=object)
 
 
-def drop_shared_lines(docs: DataFrame, site: Column, min_sites: int = MIN_SITES) -> DataFrame:
+def drop_shared_lines(
+    docs: DataFrame, site: Column, min_sites: int = MIN_SITES, count: str | None = "n_removed_lines"
+) -> DataFrame:
     """Take lines found on ``min_sites`` or more different sites out of all documents but one.
 
     ``docs`` needs ``doc_id`` and ``text``; every row and column is kept, with
-    the shared lines cut from ``text`` and their number in
-    ``n_removed_lines``.  The copy in the document with the smallest
+    the shared lines cut from ``text`` and their number in the column named
+    ``count`` (none: no such column).  The copy in the document with the smallest
     ``doc_id`` stays, so nothing is lost from the corpus as a whole.  Lines
     are compared without surrounding white space; blank lines are never cut.
     Rows without a site count as one site.  NULL texts stay NULL and lose
@@ -93,11 +95,11 @@ def drop_shared_lines(docs: DataFrame, site: Column, min_sites: int = MIN_SITES)
     cuts = aggregate_for_join(
         lines.join(shared, "hash").where(~is_first), "doc_key", F.collect_set("pos").alias("__cut")
     )
-    kept = docs.drop("n_removed_lines")
+    kept = docs.drop(count) if count else docs
     joined = kept.withColumn("__key", key).join(cuts.withColumnRenamed("doc_key", "__key"), "__key", "left")
     text = F.when(F.col("__cut").isNull(), F.col("text")).otherwise(
         _without_lines(F.when(F.col("__cut").isNotNull(), F.col("text")), F.coalesce("__cut", F.array().cast("array<int>")))
     )
     removed = F.coalesce(F.size("__cut"), F.lit(0)).cast("long")
     columns = [text.alias(c) if c == "text" else F.col(f"`{c}`") for c in kept.columns]
-    return joined.select(*columns, removed.alias("n_removed_lines"))
+    return joined.select(*columns, *[removed.alias(count)] if count else [])

@@ -9,7 +9,7 @@ sorted, and a source of any size is summed by partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import stored
@@ -75,6 +75,36 @@ def _narrow(cuts: DataFrame, documents: DataFrame, level: int) -> DataFrame:
     )
 
 
+def mix_cuts(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_repeats: float = 3.0) -> DataFrame:
+    """What the mix takes of every source, as one row per source for :func:`with_repeats`.
+
+    ``sizes`` has a ``source``, a ``size`` in words and a ``hash`` per document.
+    """
+    docs = sizes.select("source", F.coalesce("size", F.lit(0)).cast("long").alias("size"), F.coalesce("hash", F.lit(0)).cast("long").alias("hash"))
+    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(F.lit(1))
+    cuts = source_targets(docs, weights, max_repeats).withColumns({"repeats": whole, "prefix": F.lit(0).cast("long")})
+    cuts = stored(cuts.withColumn("budget", F.col("target") - F.col("repeats") * F.col("source_size")), "mix-targets")
+    for level in range(LEVELS):
+        cuts = stored(_narrow(cuts, docs, level), "mix-cuts")
+    # The last bucket is taken if that brings the source nearer to its target.
+    limit = F.when(F.col("budget") * 2 >= F.col("bucket_size"), F.col("prefix")).otherwise(F.col("prefix") - 1)
+    return cuts.select(
+        F.col("source").alias("__source"), F.col("source_size").alias("__source_size"), F.col("target").alias("__target"),
+        F.col("repeats").alias("__whole"), limit.alias("__limit"),
+    )
+
+
+def with_repeats(docs: DataFrame, cuts: DataFrame, hashed: Column) -> DataFrame:
+    """Add ``repeats``, how often the mix takes each document, and the columns of its source in ``cuts``.
+
+    ``hashed`` is the hash that ``cuts`` were made with.  The documents are not
+    shuffled: sources are few, so their cuts are small enough to broadcast.
+    """
+    once_more = F.shiftrightunsigned(F.coalesce(hashed, F.lit(0)).cast("long"), 64 - BUCKET_BITS * LEVELS) <= F.col("__limit")
+    joined = docs.join(cuts, F.col("source").eqNullSafe(F.col("__source")))
+    return joined.withColumn("repeats", (F.col("__whole") + F.when(once_more, 1).otherwise(0)).cast("long"))
+
+
 def mix_sources(
     sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_repeats: float = 3.0
 ) -> DataFrame:
@@ -92,17 +122,5 @@ def mix_sources(
     docs = sizes.drop("source_size", "target", "repeats").withColumns(
         {"size": F.coalesce("size", F.lit(0)).cast("long"), "hash": F.coalesce("hash", F.lit(0)).cast("long")}
     )
-    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(F.lit(1))
-    cuts = source_targets(docs, weights, max_repeats).withColumns({"repeats": whole, "prefix": F.lit(0).cast("long")})
-    cuts = stored(cuts.withColumn("budget", F.col("target") - F.col("repeats") * F.col("source_size")), "mix-targets")
-    for level in range(LEVELS):
-        cuts = stored(_narrow(cuts, docs.select("source", "size", "hash"), level), "mix-cuts")
-    # The last bucket is taken if that brings the source nearer to its target.
-    limit = F.when(F.col("budget") * 2 >= F.col("bucket_size"), F.col("prefix")).otherwise(F.col("prefix") - 1)
-    cuts = cuts.select(F.col("source").alias("__source"), "source_size", "target", F.col("repeats").alias("__whole"), limit.alias("__limit"))
-    once_more = F.shiftrightunsigned("hash", 64 - BUCKET_BITS * LEVELS) <= F.col("__limit")
-    return (
-        docs.join(cuts, F.col("source").eqNullSafe(F.col("__source")))
-        .withColumn("repeats", (F.col("__whole") + F.when(once_more, 1).otherwise(0)).cast("long"))
-        .drop("__source", "__whole", "__limit")
-    )
+    taken = with_repeats(docs, mix_cuts(docs, weights, max_repeats), F.col("hash"))
+    return taken.withColumnsRenamed({"__source_size": "source_size", "__target": "target"}).drop("__source", "__whole", "__limit")

@@ -196,22 +196,37 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, max_rows: i
     return model
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``toxicity`` (0 to 1) and ``toxic``, whether it reaches the threshold of the row's ``lang``.
-
-    Only the text enters the score.  NULL and empty texts are scored like a
-    text without any known word.  All rows and other columns are kept.
-    """
+def _score(model: ToxicityModel) -> Column:
+    """The probability that the row's ``text`` is toxic."""
 
     @F.pandas_udf("double")
     def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             yield pd.Series(score_texts(model, batch.tolist()), dtype="float64")
 
+    return scores(utf8(F.col("text")))
+
+
+def _threshold(docs: DataFrame, model: ToxicityModel) -> Column:
     general = F.lit(model.thresholds[""])
     threshold = general
     if "lang" in docs.columns:
         for lang, value in model.thresholds.items():
             threshold = F.when(F.col("lang") == lang, F.lit(value)).otherwise(threshold) if lang else threshold
-    scored = docs.drop("toxicity", "toxic").withColumn("toxicity", scores(utf8(F.col("text"))))
-    return scored.withColumn("toxic", F.col("toxicity") >= threshold)
+    return threshold
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Add ``toxicity`` (0 to 1) and ``toxic``, whether it reaches the threshold of the row's ``lang``.
+
+    Only the text enters the score.  NULL and empty texts are scored like a
+    text without any known word.  All rows and other columns are kept, but for
+    columns named like the two new ones, which are replaced.
+    """
+    scored = docs.drop("toxicity", "toxic").withColumn("toxicity", _score(model))
+    return scored.withColumn("toxic", F.col("toxicity") >= _threshold(docs, model))
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Only the documents below the threshold of their ``lang``, with all their own columns as they were."""
+    return docs.where(_score(model) < _threshold(docs, model))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from silverline.llm import decontamination, jobs
 
@@ -20,6 +22,16 @@ def test_stages_keep_the_columns_and_shrink_the_corpus(spark, medium):
     assert mixed.where("repeats < 1 or repeats > 3").count() == 0
 
 
+def test_stages_keep_columns_named_like_their_own(spark, medium):
+    docs = jobs.read_table(spark, medium, "documents").limit(200)
+    for name in ("toxic", "toxicity", "size", "hash", "target", "source_size", "component_id", "fingerprint", "n_removed_lines"):
+        docs = docs.withColumn(name, F.lit("mine"))
+    for _, stage in corpus_pipeline.STAGES:
+        rows = stage(spark, docs, medium)
+        assert rows.columns[: len(docs.columns)] == docs.columns
+        assert rows.where("toxic != 'mine' or toxicity != 'mine' or size != 'mine' or target != 'mine' or fingerprint != 'mine'").count() == 0
+
+
 def test_pipeline_accepts_rows_with_missing_values(spark, medium):
     docs = jobs.read_table(spark, medium, "documents").limit(50)
     odd = spark.createDataFrame([(None, None, None, None, None), (-1, "", "en", "a", 0), (-1, "", "en", "a", 0)], docs.schema)
