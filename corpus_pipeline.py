@@ -17,12 +17,12 @@ from silverline.session import stored
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the toxicity classifier rejects for their language."""
     model = jobs.toxicity_model(docs, jobs.read_table(spark, sf_dir, "labels"))
-    return toxicity.score_toxicity(docs, model).where(~F.col("toxic")).select(*docs.columns)
+    return toxicity.drop_toxic(docs, model)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the lines that many sources share; no document is dropped."""
-    cut = line_dedup.drop_shared_lines(docs, F.col("source")).drop("n_removed_lines")
+    cut = line_dedup.drop_shared_lines(docs, F.col("source"), count=None)
     return cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cut
 
 
@@ -38,11 +38,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the mix takes, with ``repeats``: how often each enters the training data."""
-    repeats = mixing.mix_sources(jobs.document_sizes(docs)).where("repeats > 0").select(
-        F.col("doc_id").alias("__id"), F.col("source").alias("__source"), "repeats"
-    )
-    same = F.col("doc_id").eqNullSafe(F.col("__id")) & F.col("source").eqNullSafe(F.col("__source"))
-    return docs.drop("repeats").join(repeats.distinct(), same).drop("__id", "__source")
+    cuts = mixing.mix_cuts(jobs.document_sizes(docs))
+    mixed = mixing.with_repeats(docs, cuts, jobs.document_hash()).where("repeats > 0")
+    return mixed.select(*[f"`{c}`" for c in docs.columns if c != "repeats"], "repeats")
 
 
 STAGES = [
