@@ -13,7 +13,8 @@ listing them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,26 @@ def flagged(df: DataFrame, condition: Column) -> DataFrame:
     return df.where(condition)
 
 
+def count_flagged(df: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
+    """How many rows each condition flags (``item``, ``row_count``), all counted in one pass over the rows."""
+    counts = df.agg(*[F.count_if(condition).alias(name) for name, condition in conditions.items()])
+    named = F.array(*[F.struct(F.lit(name).alias("item"), F.col(name).alias("row_count")) for name in conditions])
+    return counts.select(F.explode(named).alias("c")).select("c.*")
+
+
+def is_negative_or_null(column: str) -> Column:
+    return (F.col(column) < 0) | F.col(column).isNull()
+
+
+def is_invalid_range(start: str, end: str) -> Column:
+    s, e = F.col(start), F.col(end)
+    return (e < s) | s.isNull() | e.isNull()
+
+
+def is_out_of_order(first: str, later: Sequence[str]) -> Column:
+    return reduce(Column.__or__, [F.col(first) > F.col(c) for c in later])
+
+
 def untrimmed(df: DataFrame, column: str) -> DataFrame:
     """Values with a leading or trailing space, as stored, one row per offending row."""
     return flagged(df, is_padded(column)).select(column)
@@ -40,13 +61,12 @@ def untrimmed(df: DataFrame, column: str) -> DataFrame:
 
 def negative_or_null(df: DataFrame, column: str) -> DataFrame:
     """Values below 0 or NULL; 0 passes."""
-    return flagged(df, (F.col(column) < 0) | F.col(column).isNull()).select(column)
+    return flagged(df, is_negative_or_null(column)).select(column)
 
 
 def invalid_range(df: DataFrame, start: str, end: str) -> DataFrame:
     """Rows ending before they start, or with a missing start or end; all columns."""
-    s, e = F.col(start), F.col(end)
-    return flagged(df, (e < s) | s.isNull() | e.isNull())
+    return flagged(df, is_invalid_range(start, end))
 
 
 def invalid_int_date(df: DataFrame, column: str) -> DataFrame:
@@ -58,11 +78,7 @@ def invalid_int_date(df: DataFrame, column: str) -> DataFrame:
 
 def out_of_order(df: DataFrame, first: str, later: Sequence[str]) -> DataFrame:
     """Rows whose ``first`` value exceeds any of the ``later`` values, compared raw."""
-    cond = None
-    for c in later:
-        term = F.col(first) > F.col(c)
-        cond = term if cond is None else (cond | term)
-    return flagged(df, cond)
+    return flagged(df, is_out_of_order(first, later))
 
 
 def key_violations(df: DataFrame, key: str, count_name: str = "unique_id") -> DataFrame:

@@ -54,19 +54,24 @@ def close_intervals(
     gets NULL.  The result keeps the input's columns and order of columns.
 
     The next start is looked up among the distinct start dates of a key, so a
-    key with a large share of the rows is not ordered in one task; only rows
-    that share both key and start date are.
+    key with a large share of the rows is not ordered in one task.  Of rows with
+    one start date, only those with the greatest ``tiebreak`` can be the last, so
+    only these are numbered together; the others are spread by their hash.
     """
     names = [*keys, start]
     renamed = [f"__key{i}" for i in range(len(names))]
-    starts = aggregate_for_join(df.select(*[F.col(n).alias(r) for n, r in zip(names, renamed)]), renamed)
+    tie = F.col(tiebreak or start)
+    named = df.select(*[F.col(n).alias(r) for n, r in zip(names, renamed)], tie.alias("__tie"))
+    starts = aggregate_for_join(named, renamed, F.max("__tie").alias("__top"))
     in_order = Window.partitionBy(*renamed[:-1]).orderBy(F.col(renamed[-1]).asc_nulls_first())
     following = starts.withColumn("__next", F.lead(renamed[-1]).over(in_order))
-    same_start = Window.partitionBy(*names).orderBy(F.col(tiebreak or start).desc_nulls_last())
-    ranked = df.withColumn("__last", F.row_number().over(same_start) == 1)
-    joined = ranked.join(following, [F.col(n).eqNullSafe(F.col(r)) for n, r in zip(names, renamed)])
-    closed = F.date_sub(F.when(F.col("__last"), F.col("__next")).otherwise(F.col(start)), 1)
-    return joined.select(*[closed.alias(c) if c == end else F.col(c) for c in df.columns])
+    joined = df.join(following, [F.col(n).eqNullSafe(F.col(r)) for n, r in zip(names, renamed)])
+    others = F.when(~tie.eqNullSafe(F.col("__top")), F.xxhash64(*df.columns))
+    candidates = joined.withColumn("__others", others)
+    number = F.row_number().over(Window.partitionBy(*names, "__others").orderBy("__others"))
+    is_last = F.col("__others").isNull() & (F.col("__number") == 1)
+    closed = F.date_sub(F.when(is_last, F.col("__next")).otherwise(F.col(start)), 1)
+    return candidates.withColumn("__number", number).select(*[closed.alias(c) if c == end else F.col(c) for c in df.columns])
 
 
 def preview_intervals(df: DataFrame, key: str, values: Sequence[str]) -> DataFrame:

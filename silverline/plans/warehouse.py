@@ -16,13 +16,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.dates import is_malformed_int_date
+from ..functions.text import is_padded
 from ..operators import checks
 from ..operators.cleanse import clean_customers, clean_products, clean_sales
-from ..operators.history import preview_intervals
 from ..schemas import AUDIT_COLUMN, BRONZE, CRM_TABLES, LAYERS, SILVER, SOURCES, with_audit
 from ..sources.extracts import bronze_rows
 
@@ -165,25 +166,33 @@ def load_bronze(
     )
 
 
-def diagnostics(bronze: Mapping[str, DataFrame], silver_customers: DataFrame) -> dict[str, DataFrame]:
-    """The fourteen diagnostics of the silver load, by name, over the given bronze tables."""
+def row_checks() -> dict[str, dict[str, Column]]:
+    """The diagnostics of the silver load that flag single rows: by bronze table, then by name."""
+    return {
+        "crm_cust_info": {"check_customer_name_spaces": is_padded("cst_firstname")},
+        "crm_prd_info": {
+            "check_product_name_spaces": is_padded("prd_nm"),
+            "check_product_cost": checks.is_negative_or_null("prd_cost"),
+            "check_product_dates": checks.is_invalid_range("prd_start_dt", "prd_end_dt"),
+            "product_validity_preview": F.col("prd_key").isin(list(PREVIEW_KEYS)),
+        },
+        "crm_sales_details": {
+            "check_order_number_spaces": is_padded("sls_ord_num"),
+            "check_order_date_format": is_malformed_int_date("sls_order_dt"),
+            "check_sales_date_order": checks.is_out_of_order("sls_order_dt", ["sls_ship_dt", "sls_due_dt"]),
+        },
+    }
+
+
+def table_checks(bronze: Mapping[str, DataFrame], silver_customers: DataFrame) -> dict[str, DataFrame]:
+    """The other diagnostics, which compare rows with each other or with another table, by name."""
     cust, prd, sales = bronze["crm_cust_info"], bronze["crm_prd_info"], bronze["crm_sales_details"]
     return {
         "check_customer_key": checks.key_violations(cust, "cst_id"),
-        "check_customer_name_spaces": checks.untrimmed(cust, "cst_firstname"),
         "profile_gender": checks.domain(cust, "cst_gndr"),
         "check_product_key": checks.key_violations(prd, "prd_id"),
-        "check_product_name_spaces": checks.untrimmed(prd, "prd_nm"),
-        "check_product_cost": checks.negative_or_null(prd, "prd_cost"),
         "profile_product_line": checks.domain(prd, "prd_line"),
-        "check_product_dates": checks.invalid_range(prd, "prd_start_dt", "prd_end_dt"),
-        "product_validity_preview": preview_intervals(prd, "prd_key", PREVIEW_KEYS),
-        "check_order_number_spaces": checks.untrimmed(sales, "sls_ord_num"),
-        "check_sales_orphan_customers": checks.orphans(sales, "sls_cust_id", silver_customers, "cst_id").select(
-            "sls_cust_id"
-        ),
-        "check_order_date_format": checks.invalid_int_date(sales, "sls_order_dt"),
-        "check_sales_date_order": checks.out_of_order(sales, "sls_order_dt", ["sls_ship_dt", "sls_due_dt"]),
+        "check_sales_orphan_customers": checks.orphans(sales, "sls_cust_id", silver_customers, "cst_id"),
         "check_sales_consistency": checks.amount_violations(sales),
     }
 
@@ -205,7 +214,8 @@ def load_silver(
 
     ``mode='overwrite'`` replaces each table's rows (a rerun gives the same
     rows); ``mode='append'`` adds them by position, as a plain insert does.
-    No diagnostic blocks a write.  The orphan-customer check reads the silver
+    No diagnostic blocks a write; those of single rows are counted in one pass
+    per table.  The orphan-customer check reads the silver
     customers just written.  Returns one row per table and per diagnostic:
     item, kind ('table' or 'check') and row_count.
     """
@@ -215,8 +225,12 @@ def load_silver(
             after_table(name)
     silver_customers = wh.read("silver", "crm_cust_info")
     items = [((name, "table"), wh.read("silver", name)) for name in CRM_TABLES]
-    items += [((name, "check"), df) for name, df in diagnostics(bronze, silver_customers).items()]
-    return count_rows(wh.spark, items, ["item", "kind"])
+    items += [((name, "check"), df) for name, df in table_checks(bronze, silver_customers).items()]
+    report = count_rows(wh.spark, items, ["item", "kind"])
+    for name, conditions in row_checks().items():
+        counts = checks.count_flagged(bronze[name], conditions)
+        report = report.unionByName(counts.select("item", F.lit("check").alias("kind"), "row_count"))
+    return report
 
 
 def table_counts(wh: Warehouse, layers: Sequence[str] = ("bronze", "silver")) -> DataFrame:
