@@ -24,7 +24,7 @@ from .text import utf8
 FEATURES = 200
 RIDGE = 1e-3
 MAX_SAMPLE = 40_000
-MAX_SAMPLE_BYTES = 200_000
+MAX_TEXT_BYTES = 200_000
 # Partitions that sum the normal equations of the sample.
 PARTITIONS = 12
 CALIBRATION_PARTS = 4
@@ -118,12 +118,14 @@ def _statistics(texts: pd.Series) -> pd.Series:
     return pd.Series([document_statistics(t) for t in texts], dtype=object)
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, usable: Column, max_rows: int = MAX_SAMPLE) -> QualityModel | None:
-    """Fit to a sample of at most about ``max_rows`` labelled documents (``doc_id``, ``quality``).
+def fit_quality(
+    docs: DataFrame, labels: DataFrame, usable: Column, max_rows: int = MAX_SAMPLE, max_text_bytes: int = MAX_TEXT_BYTES
+) -> QualityModel | None:
+    """Fit to a sample of about ``max_rows`` labelled documents (``doc_id``, ``quality``) of up to ``max_text_bytes`` each.
 
     Only labels for which ``usable`` holds are read.  None without labels of both kinds.
     """
-    sample = labelled_sample(docs, labels, "quality", usable, max_rows, MAX_SAMPLE_BYTES)
+    sample = labelled_sample(docs, labels, "quality", usable, max_rows, max_text_bytes)
     part = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(CALIBRATION_PARTS))
     table = stored(
         sample.select("label", part.alias("part"), _statistics(utf8(F.col("text"))).alias("statistics")).repartition(PARTITIONS),
@@ -143,10 +145,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, usable: Column, max_rows: in
     left, right = _normal_equations(table.where("part > 0"), model)
     model.weights = np.linalg.solve(left + RIDGE * left[-1, -1] * np.eye(len(left)) / 10, right)
     held = table.where("part = 0").toPandas()
-    if len(held):
-        model.raw, model.calibrated = isotonic_steps(
-            model.linear(np.stack(held["statistics"].to_numpy())), held["label"].to_numpy(float)
-        )
+    if held.empty:  # a handful of labels
+        held = table.toPandas()
+    model.raw, model.calibrated = isotonic_steps(
+        model.linear(np.stack(held["statistics"].to_numpy())), held["label"].to_numpy(float)
+    )
     return model
 
 

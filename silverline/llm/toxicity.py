@@ -8,6 +8,7 @@ turns these into a score.  Decision thresholds are calibrated per language.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
@@ -35,18 +36,20 @@ LEARNING_RATE = 0.05
 # Bytes hashed and words convolved at once; longer texts are convolved in overlapping parts.
 BLOCK_BYTES = 1 << 18
 BLOCK_WORDS = 1 << 14
-# The training sample: documents, and bytes of one text.
+# The training sample: documents, bytes of one text and bytes of all.
 MAX_SAMPLE = 10_000
-MAX_SAMPLE_BYTES = 60_000
-# Of the sample, one part in so many calibrates the thresholds.
-CALIBRATION_PARTS = 5
-MIN_CALIBRATION_POSITIVES = 15
+MAX_TEXT_BYTES = 60_000
+MAX_SAMPLE_BYTES = 1 << 26
+# Parts of the sample that are each scored by a model trained on the others.
+PARTS = 3
+# Toxic texts that the other languages count for when a language's threshold is set.
+SHARED_POSITIVES = 5
 
 
 def word_buckets(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The two hashed embedding rows of every word, and where each text starts.
 
-    Each text is followed by padding, so that no filter sees two texts at once.
+    Each text is followed by padding, so that a filter on its last words sees no other text.
     """
     hashed = hash_words(texts)
     out = np.full((len(hashed.words) + GAP * len(texts), 2), BUCKETS, np.int64)
@@ -86,6 +89,8 @@ def responses(tables: Sequence[np.ndarray], words: np.ndarray) -> np.ndarray:
     for k in range(1, len(tables)):
         for column in words[k : k + size].T:
             out[:, k * FILTERS :] += tables[k][column]
+    # A filter that starts in the padding would reach into the next text.
+    out[words[:size, 0] == BUCKETS] = -np.inf
     return out
 
 
@@ -158,41 +163,75 @@ def _step(model: ToxicityModel, squares: list[np.ndarray], parts: list[np.ndarra
         _descend(weights, square, gradient)
 
 
-def best_threshold(scores: np.ndarray, labels: np.ndarray) -> float:
-    """The threshold with the highest F1, half-way to the next lower score."""
+def best_threshold(scores: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> float:
+    """The threshold with the highest weighted F0.5, half-way to the next lower score.
+
+    F0.5 counts precision more than recall: rejecting clean texts costs more than keeping toxic ones.
+    """
     order = np.argsort(-scores, kind="stable")
-    found = np.cumsum(labels[order])
-    f1 = 2 * found / (np.arange(1, len(order) + 1) + labels.sum())
-    at = int(f1.argmax())
+    found = np.cumsum((weights * labels)[order])
+    quality = found / (np.cumsum(weights[order]) + (weights * labels).sum() / 4)
+    at = int(quality.argmax())
     below = scores[order[at + 1]] if at + 1 < len(order) else 0.0
     return float(np.clip((scores[order[at]] + below) / 2, 0.05, 0.95))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, max_rows: int = MAX_SAMPLE) -> ToxicityModel:
-    """Train on a sample of at most about ``max_rows`` labelled documents and calibrate the thresholds.
+def language_thresholds(scores: np.ndarray, labels: np.ndarray, langs: np.ndarray) -> dict[str, float]:
+    """A threshold per language, and one for all others under ''.
+
+    The other languages weigh in like ``SHARED_POSITIVES`` toxic texts, so a
+    language moves away from the common threshold as its own texts grow in number.
+    """
+    thresholds = {"": best_threshold(scores, labels, np.ones(len(scores)))}
+    for lang in sorted(set(langs) - {""}):
+        own = langs == lang
+        others = labels[~own].sum()
+        weight = min(1.0, SHARED_POSITIVES / others) if others else 1.0
+        thresholds[lang] = best_threshold(scores, labels, np.where(own, 1.0, weight))
+    return thresholds
+
+
+def _train_part(sample: pd.DataFrame) -> pd.DataFrame:
+    """Train without one part of the sample and score that part; ``PARTS`` stands for no part."""
+    sample = sample.sort_values(["doc_id", "text"])
+    left_out = (sample["part"] == sample["without"]).to_numpy()
+    texts, known = [text.encode("utf-8") for text in sample["text"]], sample["label"].to_numpy(np.float32)
+    model = train([t for t, out in zip(texts, left_out, strict=True) if not out], known[~left_out])
+    scores = score_texts(model, [t for t, out in zip(texts, left_out, strict=True) if out])
+    weights = (model.embeddings, model.filters, model.biases, model.output)
+    return pd.DataFrame({
+        "without": [sample["without"].iloc[0]], "model": [b"" if left_out.any() else pickle.dumps(weights)],
+        "langs": [sample["lang"].fillna("").to_numpy()[left_out]], "labels": [known[left_out].astype(float)], "scores": [scores],
+    })
+
+
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, usable: Column, max_rows: int = MAX_SAMPLE,
+    max_text_bytes: int = MAX_TEXT_BYTES, max_bytes: int = MAX_SAMPLE_BYTES,
+) -> ToxicityModel:
+    """Train on a sample of labelled documents and calibrate a threshold per language.
 
     ``labels`` has ``doc_id`` and ``toxic``; only rows for which ``usable``
-    holds are read.  A language with too few toxic documents in the
-    calibration part shares the threshold of all languages together, and that
-    is one half if there are too few of all languages.
+    holds are read.  The sample has about ``max_rows`` texts of up to
+    ``max_text_bytes`` and ``max_bytes`` in all, so one task can hold it.
+    Thresholds are set on every text of the sample, each scored by a model that was trained
+    without it; these models and the final one are trained in parallel tasks.
     Without labels of both kinds every score is 0 and nothing is rejected.
     """
-    sample = labelled_sample(docs, labels, "toxic", usable, max_rows, MAX_SAMPLE_BYTES).toPandas().sort_values("doc_id")
-    known = sample["label"].to_numpy(np.float32)
-    if len(set(known)) < 2:
+    sample = labelled_sample(docs, labels, "toxic", usable, max_rows, max_text_bytes, max_bytes)
+    if sample.select("label").distinct().count() < 2:
         zero = train([], np.zeros(0, np.float32))
         zero.output[:] = [0.0] * (len(zero.output) - 1) + [-50.0]
         return zero
-    texts = [text.encode("utf-8") for text in sample["text"]]
-    held = np.arange(len(texts)) % CALIBRATION_PARTS == 0
-    model = train([t for t, h in zip(texts, held, strict=True) if not h], known[~held])
-    scores = score_texts(model, [t for t, h in zip(texts, held, strict=True) if h])
-    truth, langs = known[held], sample["lang"].fillna("").to_numpy()[held]
-    model.thresholds = {"": best_threshold(scores, truth) if truth.sum() >= MIN_CALIBRATION_POSITIVES else 0.5}
-    for lang in sorted(set(langs)):
-        own = langs == lang
-        if lang and truth[own].sum() >= MIN_CALIBRATION_POSITIVES:
-            model.thresholds[lang] = best_threshold(scores[own], truth[own])
+    part = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(PARTS)).cast("int")
+    every = sample.select("*", part.alias("part"), F.explode(F.sequence(F.lit(0), F.lit(PARTS))).alias("without"))
+    # The final model is the only one that comes back.
+    trained = every.groupBy("without").applyInPandas(
+        _train_part, "without int, model binary, langs array<string>, labels array<double>, scores array<double>"
+    ).toPandas().sort_values("without")
+    model = ToxicityModel(*pickle.loads(trained["model"].iloc[-1]))
+    scores, truth, langs = (np.concatenate(list(trained[c])) for c in ("scores", "labels", "langs"))
+    model.thresholds = language_thresholds(scores, truth, langs)
     return model
 
 

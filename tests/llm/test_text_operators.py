@@ -510,6 +510,71 @@ def test_exact_benchmark_items_are_all_found(spark, medium):
     assert want and want <= found
 
 
+def test_every_language_gets_a_threshold_that_catches_its_toxic_documents(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    docs, labels = (jobs.read_table(spark, folder, name) for name in ("documents", "labels"))
+    model = jobs.toxicity_model(docs, labels)
+    assert set(model.thresholds) == {"", "de", "en", "es", "fr"} and len(set(model.thresholds.values())) > 2
+    known = labels.where(F.col("toxic").isNotNull() & jobs.is_held_out(F.col("doc_id"))).withColumnRenamed("toxic", "label").select("doc_id", "label")
+    found = toxicity.score_toxicity(docs.join(known, "doc_id"), model).groupBy("lang").agg(
+        F.sum(F.when(F.col("toxic"), F.col("label"))).alias("caught"), F.sum("label").alias("all"), F.count_if(F.col("toxic") & (F.col("label") == 0)).alias("wrong")
+    ).collect()
+    assert all(r.caught >= 0.25 * r["all"] and r.wrong <= 0.2 * r["all"] + 1 for r in found), found
+
+
+def test_text_scores_equal_a_plain_convolution():
+    import numpy as np
+
+    pick = random.Random(2)
+    texts = [" ".join(pick.choices(["good", "bad", "ugly", "word", "Other", "more"], k=pick.choice([0, 1, 2, 3, 9, 40]))).encode() for _ in range(60)]
+    model = toxicity.train(texts, np.array([b"bad ugly" in t for t in texts], np.float32))
+    for text, score in zip(texts, toxicity.score_texts(model, texts), strict=True):
+        vectors = [model.embeddings[a] + model.embeddings[b] for a, b in toxicity.word_buckets([text])[0]]
+        strongest = [-np.inf] * len(model.biases)
+        for at in range(len(text.split())):
+            for column in range(len(model.biases)):
+                width = toxicity.WIDTHS[column // toxicity.FILTERS]
+                reply = sum(float(vectors[at + k] @ model.filters[k][:, column - k * toxicity.FILTERS]) for k in range(width))
+                strongest[column] = max(strongest[column], reply)
+        hidden = np.maximum(np.array(strongest) + model.biases, 0)
+        assert score == pytest.approx(1 / (1 + np.exp(-(hidden @ model.output[:-1] + model.output[-1]))), abs=1e-4)
+
+
+def test_quality_weights_equal_a_direct_ridge_solution(spark):
+    import numpy as np
+
+    rows = [(i, _words(i, 20 + i % 50) + (" !!! $$$" * (i % 7)), int(i % 7 < 3)) for i in range(300)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t, _ in rows], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id long, quality int")
+    model = quality_model.fit_quality(docs, labels, F.lit(True))
+    part = {r.doc_id: r.part for r in docs.select("doc_id", F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(quality_model.CALIBRATION_PARTS)).alias("part")).collect()}
+    used = [(t, y) for i, t, y in rows if part[i] > 0]
+    x = model.features(np.array([quality_model.document_statistics(t.encode()) for t, _ in used]))
+    penalty = quality_model.RIDGE * len(used) / 10
+    direct = np.linalg.solve(x.T @ x + penalty * np.eye(x.shape[1]), x.T @ np.array([y for _, y in used], float))
+    assert np.allclose(x @ direct, x @ model.weights, atol=1e-6)
+
+
+def test_shared_lines_equal_a_count_of_sites(spark):
+    pick = random.Random(13)
+    lines = [f"line {i}" for i in range(60)] + ["", "  ", "one"]
+    rows = [(i, "\n".join(pick.choice(lines) + " " * pick.randrange(3) for _ in range(pick.randrange(12))), f"s{pick.randrange(25)}") for i in range(300)]
+    sites, first = defaultdict(set), {}
+    for i, text, site in rows:
+        for pos, line in enumerate(text.split("\n")):
+            if line.strip():
+                sites[line.strip()].add(site)
+                first.setdefault(line.strip(), (i, pos))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for least in (5, 12):
+        want = {
+            i: "\n".join(line for pos, line in enumerate(text.split("\n")) if len(sites[line.strip()]) < least or first[line.strip()] == (i, pos) or not line.strip())
+            for i, text, _ in rows
+        }
+        got = line_dedup.drop_shared_lines(docs, F.col("source"), least).collect()
+        assert {r.doc_id: r.text for r in got} == want
+
+
 def _auc(pairs: list[tuple[float, int]]) -> float:
     good, bad = [s for s, y in pairs if y], [s for s, y in pairs if not y]
     return sum((g > b) + 0.5 * (g == b) for g in good for b in bad) / (len(good) * len(bad))
