@@ -26,6 +26,8 @@ from .text import utf8
 
 MIN_REVISIT_BYTES = 100
 # Neighbouring ranges are read together across gaps of this many bytes, up to this many in all.
+# Compressed bytes that one task reads, about.
+TASK_BYTES = 1 << 24
 MAX_GAP = 64 * 1024
 MAX_READ = 8 * 1024 * 1024
 COMPRESSION = 5
@@ -169,4 +171,6 @@ def read_records(index: DataFrame) -> DataFrame:
                 first = last
 
     places = index.select("url", "file", "offset", "length")
-    return places.repartitionByRange("file", "offset").sortWithinPartitions("file", "offset").mapInPandas(read, RECORDS)
+    # The index is small, so the size of what it points at decides how many tasks read.
+    tasks = 1 + (places.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES
+    return places.repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset").mapInPandas(read, RECORDS)
