@@ -50,21 +50,6 @@ def decode_column(df: DataFrame, column: str, mapping: Mapping[str, str]) -> Dat
     )
 
 
-def decode_marital_status(df: DataFrame) -> DataFrame:
-    """``cst_marital_status``: S -> Single, M -> Married, else N/A."""
-    return decode_column(df, "cst_marital_status", MARITAL_STATUS)
-
-
-def decode_gender(df: DataFrame) -> DataFrame:
-    """``cst_gndr``: F -> Female, M -> Male, else N/A."""
-    return decode_column(df, "cst_gndr", GENDER)
-
-
-def decode_product_line(df: DataFrame) -> DataFrame:
-    """``prd_line``: M, R, S and T to their line names, else N/A."""
-    return decode_column(df, "prd_line", PRODUCT_LINE)
-
-
 def with_category_key(df: DataFrame, key: str = "prd_key") -> DataFrame:
     """Product id, raw key and the category key derived from the raw key."""
     return df.select("prd_id", key, category_key(key).alias("cat_key"))
