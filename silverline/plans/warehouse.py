@@ -52,15 +52,20 @@ class Warehouse:
             self.spark.sql(f"DROP DATABASE IF EXISTS {ns} CASCADE")
             self.spark.sql(f"CREATE DATABASE {ns} LOCATION '{self.root}/{layer}'")
 
-    def create_table(self, layer: str, name: str, schema: T.StructType, partition: str | None = None) -> str:
-        """(Re)create one empty parquet table with the declared columns, and a date column to partition it by."""
+    def create_table(
+        self, layer: str, name: str, schema: T.StructType, partitions: Mapping[str, str] | None = None, by_partition: bool = False
+    ) -> str:
+        """(Re)create one empty parquet table with the declared columns, partitioned by the given columns (name -> type).
+
+        With ``by_partition`` an overwrite replaces only the partitions it has rows for.
+        """
         full = self.table(layer, name)
         self.spark.sql(f"DROP TABLE IF EXISTS {full}")
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        partitioned = f" PARTITIONED BY (`{partition}`)" if partition else ""
-        if partition:
-            columns += f", `{partition}` date"
-        self.spark.sql(f"CREATE TABLE {full} ({columns}) USING parquet{partitioned}")
+        types = {f.name: f.dataType.simpleString() for f in schema.fields} | dict(partitions or {})
+        columns = ", ".join(f"`{column}` {kind}" for column, kind in types.items())
+        options = " OPTIONS (partitionOverwriteMode = 'dynamic')" if by_partition else ""
+        partitioned = f" PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
+        self.spark.sql(f"CREATE TABLE {full} ({columns}) USING parquet{options}{partitioned}")
         return full
 
     def create_bronze_tables(self, names: Iterable[str] = tuple(BRONZE)) -> list[str]:

@@ -1,14 +1,16 @@
 """The weekly refresh: bring silver and gold up to date one extract batch at a time.
 
-Raw customer and product rows are kept in bronze, partitioned by the batch
-that brought them; both silver tables and the gold dimensions are rebuilt from
-that stock, since a new row can supersede a customer or close a product's
-interval.  Sales only grow, so a batch cleanses and writes its own lines and
-never reads those of earlier batches.
-
-Everything a batch adds goes to its own partition, which a rerun replaces.  The
-batch's row in ``refresh_report`` is written last: a batch that has one is
-complete and is skipped, and a batch that was stopped part-way is redone.
+A new row can supersede a customer or close a product's interval, so silver
+customers and products and their gold dimensions depend on all raw rows of a
+key.  These tables are split into hash buckets of the customer id or product
+number.  Raw rows are kept in bronze by batch and bucket, and a batch rebuilds
+only the buckets that its own rows fall into.  Sales only grow, so a batch
+cleanses and writes its own lines and never reads those of earlier batches.
+
+What a batch adds to bronze and to the sales goes to partitions of its own,
+which a rerun replaces.  The batch's row in ``refresh_report`` is written last:
+a batch that has one is complete and is skipped, and a batch that was stopped
+part-way is redone.
 """
 
 from __future__ import annotations
@@ -16,62 +18,95 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.text import product_key
 from ..operators.cleanse import clean_sales
 from ..operators.history import version_at
 from ..schemas import AUDIT_COLUMN, BRONZE, CRM_TABLES, SILVER, SOURCE_BY_TABLE, with_audit
 from ..session import stored
 from ..sources.extracts import batch_date_of, source_lines, source_of
-from .gold import write_dimensions
-from .warehouse import CLEANSERS, Warehouse, with_audit_stamp, write_stamped
+from .gold import dim_customers, dim_products
+from .warehouse import CLEANSERS, Warehouse, refresh, with_audit_stamp
 
 BATCH = "batch_date"
+BUCKET = "key_bucket"
+BUCKETS = 16
 # The stock that the warehouse starts with counts as a batch before all others.
 OPENING = dt.date(1900, 1, 1)
-REBUILT = ("crm_cust_info", "crm_prd_info")
 SALES = "crm_sales_details"
+DIMENSIONS = {"crm_cust_info": ("dim_customers", dim_customers), "crm_prd_info": ("dim_products", dim_products)}
 
 DAILY_SALES = "sls_prd_key string, sls_order_dt date, order_lines bigint, revenue bigint"
 REPORT = "customer_rows bigint, product_rows bigint, sales_rows bigint, matched_sales bigint, revenue bigint"
 
 
-def create_refresh_tables(wh: Warehouse) -> None:
-    """(Re)create the tables of the refresh, all empty."""
-    wh.create_silver_tables(REBUILT)
-    for name in REBUILT:
-        wh.create_table("bronze", name, BRONZE[name], partition=BATCH)
-    wh.create_table("silver", SALES, with_audit(SILVER[SALES]), partition=BATCH)
-    wh.create_table("gold", "fact_sales", SILVER[SALES], partition=BATCH)
+def create_refresh_tables(wh: Warehouse, buckets: int = BUCKETS) -> None:
+    """(Re)create the tables of the refresh, all empty.
+
+    ``buckets`` is kept with the tables.  Choose it so that a bucket of
+    customers holds a few files; more buckets than a batch has keys save nothing.
+    """
+    by_batch, by_bucket = {BATCH: "date"}, {BUCKET: "int"}
+    for name, (dimension, _) in DIMENSIONS.items():
+        stock = wh.create_table("bronze", name, BRONZE[name], by_batch | by_bucket)
+        wh.spark.sql(f"ALTER TABLE {stock} SET TBLPROPERTIES ('{BUCKET}' = '{buckets}')")
+        wh.create_table("silver", name, with_audit(SILVER[name]), by_bucket, by_partition=True)
+        wh.create_table("gold", dimension, SILVER[name], by_bucket, by_partition=True)
+    wh.create_table("silver", SALES, with_audit(SILVER[SALES]), by_batch)
+    wh.create_table("gold", "fact_sales", SILVER[SALES], by_batch)
     for name, columns in (("daily_sales", DAILY_SALES), ("refresh_report", REPORT)):
-        wh.create_table("gold", name, wh.spark.createDataFrame([], columns).schema, partition=BATCH)
+        wh.create_table("gold", name, wh.spark.createDataFrame([], columns).schema, by_batch)
 
 
 def _replace_batch(wh: Warehouse, layer: str, name: str, batch: dt.date, rows: DataFrame) -> DataFrame:
     """Make ``rows`` all that a table holds of a batch, and return them as stored."""
     table = wh.table(layer, name)
-    wh.spark.sql(
-        f"INSERT OVERWRITE TABLE {table} PARTITION ({BATCH} = DATE'{batch.isoformat()}') SELECT * FROM {{rows}}", rows=rows
-    )
+    own = f"{BATCH} = DATE'{batch.isoformat()}'" + (f", {BUCKET}" if BUCKET in rows.columns else "")
+    wh.spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({own}) SELECT * FROM {{rows}}", rows=rows)
     return wh.spark.table(table).where(F.col(BATCH) == F.lit(batch)).drop(BATCH)
 
 
+def _with_bucket(rows: DataFrame, key: Column, buckets: int) -> DataFrame:
+    """``rows`` with the bucket of their key last, gathered so that a bucket is written to few files."""
+    return rows.withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")).hint("rebalance", BUCKET)
+
+
+def _add_and_rebuild(wh: Warehouse, name: str, batch: dt.date, rows: DataFrame) -> None:
+    """Add a batch's customers or products to the stock and rebuild the buckets they fall into, in silver and gold.
+
+    Raw product keys can share a product number, which the dimension is keyed
+    by, so products are split by that number.
+    """
+    stock = wh.table("bronze", name)
+    buckets = int(wh.spark.sql(f"SHOW TBLPROPERTIES {stock} ('{BUCKET}')").first()["value"])
+    raw_key, key = (F.col("cst_id"),) * 2 if name == "crm_cust_info" else (product_key("prd_key"), F.col("prd_key"))
+    added = _replace_batch(wh, "bronze", name, batch, _with_bucket(rows, raw_key, buckets))
+    touched = F.col(BUCKET).isin([row[BUCKET] for row in added.select(BUCKET).distinct().collect()])
+    cleansed = CLEANSERS[name](wh.spark.table(stock).where(touched).drop(BATCH, BUCKET))
+    refresh(_with_bucket(with_audit_stamp(cleansed, F.current_timestamp()), key, buckets), wh.table("silver", name))
+    dimension, build = DIMENSIONS[name]
+    silver = wh.read("silver", name).where(touched).drop(AUDIT_COLUMN, BUCKET)
+    refresh(_with_bucket(build(silver), key, buckets), wh.table("gold", dimension))
+
+
 def apply_batch(wh: Warehouse, batch: dt.date, rows: Mapping[str, DataFrame]) -> None:
-    """Add a batch's raw rows, by bronze table name, to the warehouse; nothing happens if it was applied before."""
+    """Add a batch's raw rows, by bronze table name, to the warehouse; nothing happens if it was applied before.
+
+    A batch that is redone after a stop must still hold the rows it held then.
+    """
     if not wh.read("gold", "refresh_report").where(F.col(BATCH) == F.lit(batch)).isEmpty():
         return
-    for name in REBUILT:
-        _replace_batch(wh, "bronze", name, batch, rows[name])
-        write_stamped(CLEANSERS[name](wh.read("bronze", name).drop(BATCH)), wh.table("silver", name))
+    for name in DIMENSIONS:
+        _add_and_rebuild(wh, name, batch, rows[name])
     stamped = with_audit_stamp(clean_sales(rows[SALES]), F.current_timestamp())
     sales = _replace_batch(wh, "silver", SALES, batch, stamped).drop(AUDIT_COLUMN)
-    customers, products = (wh.read("silver", name).drop(AUDIT_COLUMN) for name in REBUILT)
-    write_dimensions(wh, customers, products)
     facts = _replace_batch(wh, "gold", "fact_sales", batch, sales)
     daily = facts.groupBy("sls_prd_key", "sls_order_dt").agg(F.count(F.lit(1)), F.coalesce(F.sum("sls_sales"), F.lit(0)))
     _replace_batch(wh, "gold", "daily_sales", batch, daily)
-    _replace_batch(wh, "gold", "refresh_report", batch, _state(wh, customers.count(), products.count()))
+    counts = [wh.read("silver", name).count() for name in DIMENSIONS]
+    _replace_batch(wh, "gold", "refresh_report", batch, _state(wh, *counts))
 
 
 def _state(wh: Warehouse, customer_rows: int, product_rows: int) -> DataFrame:

@@ -67,3 +67,30 @@ def test_no_rows_at_all(spark, small):
     assert weekly.refresh_by_batch(wh, opening, lines.limit(0)).isEmpty()
     headers = lines.where("line_no = 1")
     assert {tuple(r)[1:] for r in weekly.refresh_by_batch(wh, opening, headers).collect()} == {(0, 0, 0, 0, 0)}
+
+
+def _files(df):
+    """The table's files by bucket."""
+    rows = df.select(weekly.BUCKET, F.input_file_name().alias("file")).distinct().collect()
+    return {(row[0], row["file"]) for row in rows}
+
+
+def test_a_small_batch_leaves_the_files_of_other_buckets(spark, medium):
+    wh = jobs.new_warehouse(spark, bronze=(), silver=())
+    weekly.create_refresh_tables(wh, buckets=8)
+    stock = {name: jobs.read_table(spark, medium, name) for name in CRM_TABLES}
+    weekly.apply_batch(wh, weekly.OPENING, stock)
+    tables = [("silver", "crm_cust_info"), ("silver", "crm_prd_info"), ("gold", "dim_customers"), ("gold", "dim_products")]
+    before = {table: _files(wh.read(*table)) for table in tables}
+    customer = stock["crm_cust_info"].where("cst_id > 0").orderBy("cst_id").limit(1).withColumn("cst_create_date", F.lit(dt.date(2030, 1, 1)))
+    product = stock["crm_prd_info"].where("length(prd_key) > 6").orderBy("prd_id").limit(1).withColumn("prd_start_dt", F.lit(dt.date(2030, 1, 1)))
+    batch = {"crm_cust_info": customer, "crm_prd_info": product, "crm_sales_details": stock["crm_sales_details"].limit(0)}
+    weekly.apply_batch(wh, dt.date(2030, 1, 1), batch)
+    for table in tables:
+        changed = before[table] ^ _files(wh.read(*table))
+        assert len({bucket for bucket, _ in before[table]}) == 8
+        assert len({bucket for bucket, _ in changed}) == 1
+    for name, added in (("crm_cust_info", customer), ("crm_prd_info", product)):
+        whole = CLEANSERS[name](stock[name].unionByName(added))
+        silver = wh.read("silver", name).select(*whole.columns)
+        assert silver.exceptAll(whole).isEmpty() and whole.exceptAll(silver).isEmpty()
