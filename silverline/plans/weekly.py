@@ -82,8 +82,9 @@ def _add_and_rebuild(wh: Warehouse, name: str, batch: dt.date, rows: DataFrame)
     stock = wh.table("bronze", name)
     buckets = int(wh.spark.sql(f"SHOW TBLPROPERTIES {stock} ('{BUCKET}')").first()["value"])
     raw_key, key = (F.col("cst_id"),) * 2 if name == "crm_cust_info" else (product_key("prd_key"), F.col("prd_key"))
-    added = _replace_batch(wh, "bronze", name, batch, _with_bucket(rows, raw_key, buckets))
-    touched = F.col(BUCKET).isin([row[BUCKET] for row in added.select(BUCKET).distinct().collect()])
+    _replace_batch(wh, "bronze", name, batch, _with_bucket(rows, raw_key, buckets))
+    added = wh.spark.sql(f"SHOW PARTITIONS {stock} PARTITION ({BATCH} = DATE'{batch.isoformat()}')").collect()
+    touched = F.col(BUCKET).isin([int(row["partition"].rpartition("=")[2]) for row in added])
     cleansed = CLEANSERS[name](wh.spark.table(stock).where(touched).drop(BATCH, BUCKET))
     refresh(_with_bucket(with_audit_stamp(cleansed, F.current_timestamp()), key, buckets), wh.table("silver", name))
     dimension, build = DIMENSIONS[name]
