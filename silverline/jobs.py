@@ -514,6 +514,11 @@ def sales_active_customers(spark: SparkSession, folder: str) -> DataFrame:
     return reports.active_customers(_silver_sales(spark, folder))
 
 
+def sales_unusual_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which a product's revenue leaves its usual range."""
+    return reports.unusual_days(_silver_sales(spark, folder))
+
+
 def silver_column_links(spark: SparkSession, folder: str) -> DataFrame:
     """Which silver columns' values occur in which other silver columns."""
     crm = {

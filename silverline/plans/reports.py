@@ -15,6 +15,12 @@ from ..operators.ranking import rank_descending
 
 ACTIVE_DAYS = (1, 7, 30, 365)
 
+# A product's usual revenue on a day with sales: within this many spreads of the quartiles
+# over the days before, which must include a least number of days with sales.
+USUAL_DAYS = 90
+LEAST_DAYS = 10
+SPREADS = 3
+
 
 def customer_report(customers: DataFrame, sales: DataFrame) -> DataFrame:
     """One row per customer: master data, first and last order, orders, products, quantity, revenue and revenue rank.
@@ -89,3 +95,28 @@ def delivery_report(sales: DataFrame, customers: DataFrame) -> DataFrame:
     return counted.groupBy("order_month", "country").agg(
         F.sum("n").alias("order_lines"), F.sum("late").alias("late_lines"), least_days(50).alias("median_days"), least_days(95).alias("p95_days")
     )
+
+
+def unusual_days(sales: DataFrame) -> DataFrame:
+    """Days on which a product's revenue leaves its usual range, with that range and the median.
+
+    The range comes from the quartiles of the product's days with sales in the
+    90 days before, so earlier extreme days hardly widen it.  The spread is the
+    quartile range or the median, whichever is larger: a product that mostly
+    sells one piece a day may also sell two.  Products with
+    fewer than 10 such days have no usual range yet.  Lines without a product key
+    or order date are left out; NULL amounts count as 0.  Sales are added up per
+    day first, so a window holds at most one row per day of a product.
+    """
+    daily = sales.where((F.col("sls_prd_key") != "") & F.col("sls_order_dt").isNotNull()).groupBy("sls_prd_key", "sls_order_dt").agg(
+        F.coalesce(F.sum("sls_sales"), F.lit(0)).cast("bigint").alias("revenue")
+    )
+    before = Window.partitionBy("sls_prd_key").orderBy(F.unix_date("sls_order_dt")).rangeBetween(-USUAL_DAYS, -1)
+    quartiles = F.percentile("revenue", F.array(*[F.lit(q) for q in (0.25, 0.5, 0.75)])).over(before)
+    known = daily.withColumns({"q": quartiles, "days": F.count(F.lit(1)).over(before)}).where(F.col("days") >= LEAST_DAYS)
+    margin = F.greatest(F.col("q")[2] - F.col("q")[0], F.col("q")[1]) * SPREADS
+    ranged = known.select(
+        "sls_prd_key", "sls_order_dt", "revenue", (F.col("q")[0] - margin).alias("usual_from"),
+        F.col("q")[1].alias("median_revenue"), (F.col("q")[2] + margin).alias("usual_to"),
+    )
+    return ranged.where("revenue NOT BETWEEN usual_from AND usual_to")

@@ -393,6 +393,14 @@ SELECT day, count(DISTINCT c) FILTER (d = day), count(DISTINCT c) FILTER (d >= d
        count(DISTINCT c) FILTER (d >= day - 29), count(DISTINCT c)
 FROM t JOIN s ON s.d BETWEEN t.day - 364 AND t.day GROUP BY day
 """
+UNUSUAL_REVENUE_DAYS = f"""
+WITH d AS (SELECT sls_prd_key AS p, sls_order_dt AS d, CAST(coalesce(sum(sls_sales), 0) AS BIGINT) AS r FROM ({SILVER_SALES})
+           WHERE sls_prd_key <> '' AND sls_order_dt IS NOT NULL GROUP BY p, d),
+q AS (SELECT a.p, a.d, a.r, quantile_cont(b.r, 0.25) AS low, quantile_cont(b.r, 0.5) AS mid, quantile_cont(b.r, 0.75) AS high
+      FROM d a JOIN d b ON a.p = b.p AND b.d BETWEEN a.d - 90 AND a.d - 1 GROUP BY a.p, a.d, a.r HAVING count(*) >= 10)
+SELECT p, d, r, low - 3 * greatest(high - low, mid), mid, high + 3 * greatest(high - low, mid) FROM q
+WHERE r < low - 3 * greatest(high - low, mid) OR r > high + 3 * greatest(high - low, mid)
+"""
 
 
 def _column_values() -> str:

@@ -37,6 +37,7 @@ PAIRS = [
     (jobs.customer_duplicates, sql.SIMILAR_CUSTOMERS),
     (jobs.sales_delivery_report, sql.DELIVERY_REPORT),
     (jobs.sales_active_customers, sql.ACTIVE_CUSTOMERS),
+    (jobs.sales_unusual_days, sql.UNUSUAL_REVENUE_DAYS),
     (jobs.silver_column_links, sql.COLUMN_LINKS),
     (jobs.bronze_refresh_changes, sql.REFRESH_CHANGES),
     (jobs.filter_valid_customer_id, sql.VALID_CUSTOMER_IDS),
