@@ -92,14 +92,14 @@ def repair_unit_price(df: DataFrame) -> DataFrame:
     )
 
 
-def clean_customers(bronze: DataFrame) -> DataFrame:
+def clean_customers(bronze: DataFrame, clustered: bool = False) -> DataFrame:
     """Silver customers: valid ids, newest records per id (ties kept), trimmed and decoded.
 
     The id filter runs first, so the many records of a blank id (stored as 0)
-    are not shuffled.
+    are not shuffled.  Records from a table ``clustered`` by id are not shuffled at all.
     """
     valid = drop_missing_key(bronze, "cst_id")
-    return tidy_customers(latest_per_key(valid, ["cst_id"], "cst_create_date"))
+    return tidy_customers(latest_per_key(valid, ["cst_id"], "cst_create_date", clustered))
 
 
 def tidy_customers(records: DataFrame) -> DataFrame:

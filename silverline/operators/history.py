@@ -16,7 +16,7 @@ from ..functions.text import product_key
 from .joins import aggregate_for_join
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: Sequence[str], order: str, clustered: bool = False) -> DataFrame:
     """Rows whose ``order`` value is the newest of their key, ties included.
 
     NULL keys form one group.  A NULL ``order`` value ranks below every date,
@@ -27,21 +27,28 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     shuffle, so a hot key costs one row per task), joined back to the rows on
     the null-safe key.  Unlike a ranking window, which must hold a whole key
     in one task, the join lets adaptive execution split a hot key's rows.
+
+    Pass ``clustered`` for rows of a table clustered by the keys.  One task reads
+    a key's rows anyway, so they are compared in a window there, without a shuffle.
     """
+    keep = F.col(order).eqNullSafe(F.col("__newest"))
+    if clustered:
+        newest = F.max(order).over(Window.partitionBy(*keys))
+        return df.withColumn("__newest", newest).where(keep).select(*df.columns)
     renamed = [f"__key{i}" for i in range(len(keys))]
     newest = df.groupBy(*[F.col(k).alias(r) for k, r in zip(keys, renamed)]).agg(
         F.max(order).alias("__newest")
     )
     cond = [F.col(k).eqNullSafe(F.col(r)) for k, r in zip(keys, renamed)]
     joined = df.join(newest, cond, "inner")
-    keep = F.col(order).eqNullSafe(F.col("__newest"))
     return joined.where(keep).select(*df.columns)
 
 
 def greatest_row(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key: the greatest, comparing the columns from left to right (NULL lowest, text by code point)."""
     top = df.groupBy(*[F.col(k).alias(f"__{k}") for k in keys]).agg(F.max(F.struct(*df.columns)).alias("__row"))
-    return top.select("__row.*")
+    # The keys are taken from the grouping, so rows clustered by them are still known to be.
+    return top.select(*[F.col(f"__{c}" if c in keys else f"__row.{c}").alias(c) for c in df.columns])
 
 
 def close_intervals(

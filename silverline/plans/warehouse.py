@@ -53,11 +53,19 @@ class Warehouse:
             self.spark.sql(f"CREATE DATABASE {ns} LOCATION '{self.root}/{layer}'")
 
     def create_table(
-        self, layer: str, name: str, schema: T.StructType, partitions: Mapping[str, str] | None = None, by_partition: bool = False
+        self,
+        layer: str,
+        name: str,
+        schema: T.StructType,
+        partitions: Mapping[str, str] | None = None,
+        by_partition: bool = False,
+        clustered: tuple[str, int] | None = None,
     ) -> str:
         """(Re)create one empty parquet table with the declared columns, partitioned by the given columns (name -> type).
 
         With ``by_partition`` an overwrite replaces only the partitions it has rows for.
+        ``clustered`` is a column and a number of buckets: rows are kept together by
+        this column, so they are joined and grouped by it without a shuffle.
         """
         full = self.table(layer, name)
         self.spark.sql(f"DROP TABLE IF EXISTS {full}")
@@ -65,7 +73,8 @@ class Warehouse:
         columns = ", ".join(f"`{column}` {kind}" for column, kind in types.items())
         options = " OPTIONS (partitionOverwriteMode = 'dynamic')" if by_partition else ""
         partitioned = f" PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
-        self.spark.sql(f"CREATE TABLE {full} ({columns}) USING parquet{options}{partitioned}")
+        buckets = " CLUSTERED BY (`{}`) INTO {} BUCKETS".format(*clustered) if clustered else ""
+        self.spark.sql(f"CREATE TABLE {full} ({columns}) USING parquet{options}{partitioned}{buckets}")
         return full
 
     def create_bronze_tables(self, names: Iterable[str] = tuple(BRONZE)) -> list[str]:

@@ -7,6 +7,10 @@ number.  Raw rows are kept in bronze by batch and bucket, and a batch rebuilds
 only the buckets that its own rows fall into.  Sales only grow, so a batch
 cleanses and writes its own lines and never reads those of earlier batches.
 
+What every batch reads again, the customers and the sales per product and day,
+is also clustered by its key.  So a row is shuffled when it is first written,
+and later batches join and group it where it lies.
+
 What a batch adds to bronze and to the sales goes to partitions of its own,
 which a rerun replaces.  The batch's row in ``refresh_report`` is written last:
 a batch that has one is complete and is skipped, and a batch that was stopped
@@ -22,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import product_key
-from ..operators.cleanse import clean_sales
+from ..operators.cleanse import clean_customers, clean_sales
 from ..operators.history import version_at
 from ..schemas import AUDIT_COLUMN, BRONZE, CRM_TABLES, SILVER, SOURCE_BY_TABLE, with_audit
 from ..session import stored
@@ -35,8 +39,10 @@ BUCKET = "key_bucket"
 BUCKETS = 16
 # The stock that the warehouse starts with counts as a batch before all others.
 OPENING = dt.date(1900, 1, 1)
+CUSTOMERS = "crm_cust_info"
 SALES = "crm_sales_details"
-DIMENSIONS = {"crm_cust_info": ("dim_customers", dim_customers), "crm_prd_info": ("dim_products", dim_products)}
+SILVER_KEYS = {CUSTOMERS: "cst_id", "crm_prd_info": "prd_key"}
+DIMENSIONS = {CUSTOMERS: ("dim_customers", dim_customers), "crm_prd_info": ("dim_products", dim_products)}
 
 DAILY_SALES = "sls_prd_key string, sls_order_dt date, order_lines bigint, revenue bigint"
 REPORT = "customer_rows bigint, product_rows bigint, sales_rows bigint, matched_sales bigint, revenue bigint"
@@ -45,19 +51,21 @@ REPORT = "customer_rows bigint, product_rows bigint, sales_rows bigint, matched_
 def create_refresh_tables(wh: Warehouse, buckets: int = BUCKETS) -> None:
     """(Re)create the tables of the refresh, all empty.
 
-    ``buckets`` is kept with the tables.  Choose it so that a bucket of
-    customers holds a few files; more buckets than a batch has keys save nothing.
+    ``buckets`` is kept with the tables.  One task handles a bucket, so choose at
+    least the number of cores; more buckets than a batch has keys save nothing.
     """
     by_batch, by_bucket = {BATCH: "date"}, {BUCKET: "int"}
     for name, (dimension, _) in DIMENSIONS.items():
-        stock = wh.create_table("bronze", name, BRONZE[name], by_batch | by_bucket)
+        key = SILVER_KEYS[name], buckets
+        # Raw product keys only contain the product number.
+        stock = wh.create_table("bronze", name, BRONZE[name], by_batch | by_bucket, clustered=key if name == CUSTOMERS else None)
         wh.spark.sql(f"ALTER TABLE {stock} SET TBLPROPERTIES ('{BUCKET}' = '{buckets}')")
-        wh.create_table("silver", name, with_audit(SILVER[name]), by_bucket, by_partition=True)
-        wh.create_table("gold", dimension, SILVER[name], by_bucket, by_partition=True)
+        wh.create_table("silver", name, with_audit(SILVER[name]), by_bucket, by_partition=True, clustered=key)
+        wh.create_table("gold", dimension, SILVER[name], by_bucket, by_partition=True, clustered=key)
     wh.create_table("silver", SALES, with_audit(SILVER[SALES]), by_batch)
     wh.create_table("gold", "fact_sales", SILVER[SALES], by_batch)
-    for name, columns in (("daily_sales", DAILY_SALES), ("refresh_report", REPORT)):
-        wh.create_table("gold", name, wh.spark.createDataFrame([], columns).schema, by_batch)
+    for name, columns, key in (("daily_sales", DAILY_SALES, ("sls_prd_key", buckets)), ("refresh_report", REPORT, None)):
+        wh.create_table("gold", name, wh.spark.createDataFrame([], columns).schema, by_batch, clustered=key)
 
 
 def _replace_batch(wh: Warehouse, layer: str, name: str, batch: dt.date, rows: DataFrame) -> DataFrame:
@@ -69,8 +77,16 @@ def _replace_batch(wh: Warehouse, layer: str, name: str, batch: dt.date, rows: D
 
 
 def _with_bucket(rows: DataFrame, key: Column, buckets: int) -> DataFrame:
-    """``rows`` with the bucket of their key last, gathered so that a bucket is written to few files."""
-    return rows.withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")).hint("rebalance", BUCKET)
+    """``rows`` with the bucket of their key last, gathered so that a bucket is written to one file.
+
+    The bucket is the one in which Spark clusters the key, so rows read from a
+    clustered table are not moved.
+    """
+    return rows.withColumn(BUCKET, F.pmod(F.hash(key), F.lit(buckets))).repartition(buckets, key)
+
+
+def _buckets(wh: Warehouse) -> int:
+    return int(wh.spark.sql(f"SHOW TBLPROPERTIES {wh.table('bronze', CUSTOMERS)} ('{BUCKET}')").first()["value"])
 
 
 def _add_and_rebuild(wh: Warehouse, name: str, batch: dt.date, rows: DataFrame) -> None:
@@ -80,12 +96,13 @@ def _add_and_rebuild(wh: Warehouse, name: str, batch: dt.date, rows: DataFrame)
     by, so products are split by that number.
     """
     stock = wh.table("bronze", name)
-    buckets = int(wh.spark.sql(f"SHOW TBLPROPERTIES {stock} ('{BUCKET}')").first()["value"])
-    raw_key, key = (F.col("cst_id"),) * 2 if name == "crm_cust_info" else (product_key("prd_key"), F.col("prd_key"))
+    buckets, key = _buckets(wh), F.col(SILVER_KEYS[name])
+    raw_key = key if name == CUSTOMERS else product_key("prd_key")
     _replace_batch(wh, "bronze", name, batch, _with_bucket(rows, raw_key, buckets))
     added = wh.spark.sql(f"SHOW PARTITIONS {stock} PARTITION ({BATCH} = DATE'{batch.isoformat()}')").collect()
     touched = F.col(BUCKET).isin([int(row["partition"].rpartition("=")[2]) for row in added])
-    cleansed = CLEANSERS[name](wh.spark.table(stock).where(touched).drop(BATCH, BUCKET))
+    raw = wh.spark.table(stock).where(touched).drop(BATCH, BUCKET)
+    cleansed = clean_customers(raw, clustered=True) if name == CUSTOMERS else CLEANSERS[name](raw)
     refresh(_with_bucket(with_audit_stamp(cleansed, F.current_timestamp()), key, buckets), wh.table("silver", name))
     dimension, build = DIMENSIONS[name]
     silver = wh.read("silver", name).where(touched).drop(AUDIT_COLUMN, BUCKET)
@@ -105,14 +122,15 @@ def apply_batch(wh: Warehouse, batch: dt.date, rows: Mapping[str, DataFrame]) ->
     sales = _replace_batch(wh, "silver", SALES, batch, stamped).drop(AUDIT_COLUMN)
     facts = _replace_batch(wh, "gold", "fact_sales", batch, sales)
     daily = facts.groupBy("sls_prd_key", "sls_order_dt").agg(F.count(F.lit(1)), F.coalesce(F.sum("sls_sales"), F.lit(0)))
-    _replace_batch(wh, "gold", "daily_sales", batch, daily)
+    _replace_batch(wh, "gold", "daily_sales", batch, daily.repartition(_buckets(wh), "sls_prd_key"))
     counts = [wh.read("silver", name).count() for name in DIMENSIONS]
     _replace_batch(wh, "gold", "refresh_report", batch, _state(wh, *counts))
 
 
 def _state(wh: Warehouse, customer_rows: int, product_rows: int) -> DataFrame:
     """One row that describes the warehouse, from the sales per product and day."""
-    versions = wh.read("gold", "dim_products").select("prd_key", "prd_start_dt", "prd_end_dt")
+    # Versions are few beside the sales: hashed, they spare sorting these.
+    versions = wh.read("gold", "dim_products").select("prd_key", "prd_start_dt", "prd_end_dt").hint("shuffle_hash")
     dated = version_at(
         wh.read("gold", "daily_sales"), versions, "sls_prd_key", "prd_key", "sls_order_dt", "prd_start_dt", "prd_end_dt"
     )

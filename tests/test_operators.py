@@ -114,6 +114,14 @@ def test_repeated_rows_count_copies(spark):
     assert got == {(1, None): 2, (2, "b"): 3}
 
 
+def test_newest_records_of_a_clustered_table(spark):
+    rows = [(1, 5, "a"), (1, 5, "b"), (1, 4, "c"), (2, None, "d"), (None, 1, "e"), (None, None, "f")]
+    df = spark.createDataFrame(rows, "k int, d int, v string")
+    for clustered in (False, True):
+        kept = history.latest_per_key(df, ["k"], "d", clustered)
+        assert {r.v for r in kept.collect()} == {"a", "b", "d", "e"}
+
+
 def _brute_components(pairs):
     parent = {}
 

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from silverline import jobs
+from silverline.operators.cleanse import clean_customers
 from silverline.plans import gold, weekly
 from silverline.plans.warehouse import CLEANSERS
 from silverline.schemas import CRM_TABLES, SOURCE_BY_TABLE
@@ -94,3 +95,12 @@ def test_a_small_batch_leaves_the_files_of_other_buckets(spark, medium):
         whole = CLEANSERS[name](stock[name].unionByName(added))
         silver = wh.read("silver", name).select(*whole.columns)
         assert silver.exceptAll(whole).isEmpty() and whole.exceptAll(silver).isEmpty()
+
+
+def test_later_batches_do_not_shuffle_what_is_stored(spark, small):
+    wh = jobs.new_warehouse(spark, bronze=(), silver=())
+    weekly.create_refresh_tables(wh)
+    weekly.apply_batch(wh, weekly.OPENING, {name: jobs.read_table(spark, small, name) for name in CRM_TABLES})
+    raw, silver = wh.read("bronze", "crm_cust_info"), wh.read("silver", "crm_cust_info")
+    for df in (clean_customers(raw, clustered=True), gold.dim_customers(silver), weekly._state(wh, 0, 0)):
+        assert "hashpartitioning" not in df._jdf.queryExecution().executedPlan().toString()
