@@ -183,8 +183,16 @@ def not_matching(df: DataFrame, key: ColumnOrName, other: DataFrame, other_key:
 
 
 def repeated_rows(df: DataFrame, count_name: str = "copies") -> DataFrame:
-    """Groups of two or more rows identical in every column (NULLs equal), with their size."""
-    counts = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_name))
+    """Groups of two or more rows identical in every column (NULLs equal), with their size.
+
+    Most rows occur once, and a task that grouped them would hold nearly all it
+    reads.  So it holds only a hash of each, and whole rows are grouped where a
+    hash repeats.
+    """
+    hashed = df.withColumn("__hash", F.xxhash64(*df.columns))
+    repeated = hashed.groupBy("__hash").agg(F.count(F.lit(1)).alias("__rows")).where("__rows > 1")
+    candidates = hashed.join(repeated, "__hash", "left_semi")
+    counts = candidates.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_name))
     return counts.where(F.col(count_name) > 1)
 
 

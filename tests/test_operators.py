@@ -114,6 +114,13 @@ def test_repeated_rows_count_copies(spark):
     assert got == {(1, None): 2, (2, "b"): 3}
 
 
+def test_repeated_rows_tell_apart_rows_with_equal_hashes(spark):
+    # Hashing skips NULL, so both rows have the same hash.
+    df = spark.createDataFrame([(1, None), (None, 1)], "a int, b int")
+    assert checks.repeated_rows(df).isEmpty()
+    assert [tuple(r) for r in checks.repeated_rows(df.union(df.limit(1))).collect()] == [(1, None, 2)]
+
+
 def test_newest_records_of_a_clustered_table(spark):
     rows = [(1, 5, "a"), (1, 5, "b"), (1, 4, "c"), (2, None, "d"), (None, 1, "e"), (None, None, "f")]
     df = spark.createDataFrame(rows, "k int, d int, v string")

@@ -73,3 +73,9 @@ def test_customer_cleansing_filters_before_its_shuffle(spark, small):
 
     plan = _plan(clean_customers(jobs.read_table(spark, small, "crm_cust_info")))
     assert "PushedFilters: [IsNotNull(cst_id), Not(EqualTo(cst_id,0))]" in plan
+
+
+def test_single_order_lines_are_held_as_hashes(spark, small):
+    plan = _plan(jobs.check_repeated_sales_lines(spark, small))
+    scanned = [line for line in plan.splitlines() if "HashAggregate" in line][-1]
+    assert "keys=[__hash" in scanned
