Join late order lines with their customers once per micro-batch

Symptom: sales_late_customers_stream joined the order lines with the known customers twice per micro-batch, once to write the released lines and once to write the state, and read the stored state five times.
Evidence: on 5.0 million order lines and 475,000 customers it read 20.7 million rows, shuffled 518 MB, took 491 CPU seconds per GB of input, and an executor peaked at 2,260 MB, much of it for a cache of all order lines.
Fix: the known customers and the few late lines are worked out once and cached for both writes, the first version reads its order lines without a cache, and the join can now split a customer with very many lines.
Effect: at 1 GB of input CPU 1167 -> 1245 s, shuffle 5.23 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 43.43 -> 4.41 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 377 -> 118 MB; at 6 GB of input CPU 4072 -> 2821 s, shuffle 32.09 -> 19.17 GB, spill 0.17 -> 0.00 GB, read 139.13 -> 26.66 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 1040 -> 373 MB; with hot keys, at 1 GB of input CPU 1156 -> 1252 s, shuffle 5.18 -> 3.11 GB, spill 0.46 -> 0.00 GB, read 43.49 -> 4.28 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 1042 -> 337 MB.

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.joins import aggregate_for_join
 from ..schemas import BRONZE
 from ..sources.extracts import source_lines
 from .landing import run_stateful
@@ -54,17 +55,23 @@ class HeldLines:
         new_lines = lines.where("sls_cust_id != 0").select(
             F.col("sls_cust_id").cast("long").alias("customer"), F.struct(*WAITING.fieldNames()).cast(WAITING).alias("line")
         )
-        fresh = new_customers.unionByName(new_lines, allowMissingColumns=True).select(*STATE.fieldNames()).persist()
-        buckets = self.state.touched(fresh)
-        if buckets:
+        fresh = new_customers.unionByName(new_lines, allowMissingColumns=True).select(*STATE.fieldNames())
+        # Before the first version there are no buckets to look up, so its rows are read once and need no cache.
+        started = bool(self.state.current(before=version))
+        buckets = self.state.touched(fresh.persist()) if started else []
+        if buckets or not started:
             rows = self.state.read(before=version, buckets=buckets).unionByName(fresh)
-            known = rows.where("line is null").groupBy("customer").agg(F.min("known_since").alias("known_since"))
+            known = aggregate_for_join(rows.where("line is null"), "customer", F.min("known_since").alias("known_since")).persist()
             waiting = rows.where("line is not null").select("customer", "line").join(known, "customer", "left")
-            released = waiting.where(F.col("known_since") > F.coalesce("line.arrived_at", opening))
+            # Lines to release or to hold, few beside those whose customer was known; both writes take them from here.
+            late = waiting.where(F.col("known_since").isNull() | (F.col("known_since") > F.coalesce("line.arrived_at", opening))).persist()
+            released = late.where("known_since is not null")
             released.select("line.*", F.col("known_since").alias("released_at")).write.mode("overwrite").parquet(self._released_path(version))
-            held = waiting.where("known_since is null").select(*STATE.fieldNames())
+            held = late.where("known_since is null").select(*STATE.fieldNames())
             # A bucket with new rows keeps at least one: a line leaves only when its customer is there.
             self.state.commit(known.withColumn("line", F.lit(None).cast(WAITING)).unionByName(held), version)
+            late.unpersist()
+            known.unpersist()
         fresh.unpersist()
 
     def read(self) -> DataFrame:
